@@ -162,6 +162,8 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be parsed by a few tasks. Large inputs already arrive in many
     partitions and are left alone.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
