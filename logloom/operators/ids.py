@@ -39,17 +39,43 @@ def block_offsets(
     )
 
 
+def block_of(line_no, block_size: int = DEFAULT_BLOCK_SIZE):
+    """The block number of a line number."""
+    return F.floor(F.col(line_no) / F.lit(block_size)) if isinstance(line_no, str) else F.floor(line_no / F.lit(block_size))
+
+
 def assign_ids(
     df: DataFrame, path: str = "source", line_no: str = "line_no", id_col: str = "id",
-    block_size: int = DEFAULT_BLOCK_SIZE, start: int = 0,
+    block_size: int = DEFAULT_BLOCK_SIZE, start: int = 0, block_col: str | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = ``start`` + dense 1-based rank of (path, line_no); keys must be unique."""
-    offsets = block_offsets(df, path, line_no, block_size, start)
-    keyed = df.withColumn("__path", F.col(path)).withColumn(
-        "__block", F.floor(F.col(line_no) / F.lit(block_size))
-    )
-    in_block = Window.partitionBy("__path", "__block").orderBy(F.col(line_no))
-    numbered = keyed.join(offsets, ["__path", "__block"], "inner").withColumn(
-        id_col, (F.col("__offset") + F.row_number().over(in_block)).cast("bigint")
+    """Add ``id_col`` = ``start`` + dense 1-based rank of (path, line_no); keys must be unique.
+
+    ``block_col`` names an existing column holding ``block_of(line_no)``;
+    when ``df`` is already hash-partitioned on (path, block_col), the block
+    counts and the numbering window reuse that partitioning and add no
+    shuffle of their own.
+    """
+    if block_col is None:
+        keyed = df.withColumn("__block", block_of(line_no, block_size))
+        block_col = "__block"
+    else:
+        keyed = df
+    counts = keyed.groupBy(path, block_col).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(path, block_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per block of up to block_size lines. It grows with the number
+    # of files, so it is joined without a forced broadcast: the lines are
+    # already partitioned on the join keys and only this side moves, and AQE
+    # broadcasts it when its measured size is small.
+    offsets = counts.select(
+        F.col(path).alias("__opath"), F.col(block_col).alias("__oblock"),
+        (F.sum("__n").over(running) - F.col("__n") + F.lit(start)).alias("__offset"),
     )
-    return numbered.drop("__path", "__block", "__offset")
+    in_block = Window.partitionBy(path, block_col).orderBy(F.col(line_no))
+    numbered = keyed.withColumn("__rn", F.row_number().over(in_block))
+    joined = numbered.join(
+        offsets,
+        (F.col(path) == F.col("__opath")) & (F.col(block_col) == F.col("__oblock")),
+        "inner",
+    ).withColumn(id_col, (F.col("__offset") + F.col("__rn")).cast("bigint"))
+    drop = ["__opath", "__oblock", "__offset", "__rn"] + (["__block"] if block_col == "__block" else [])
+    return joined.drop(*drop)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.json import record_kind_checks, variant_kind, variant_text
 from ..functions.time import parse_rfc3339
-from ..operators.ids import assign_ids
+from ..operators.ids import assign_ids, block_of
 from ..session import configure
 
 LOG_COLUMNS = ["id", "source", "line_no", "timestamp", "level", "message", "raw"]
@@ -170,23 +170,25 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def classify_lines(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
+def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each non-blank line once and classify it.
 
-    Output: source, line_no, timestamp, level, message, raw, reason, line.
-    ``reason`` is NULL for valid object lines, else ``not_json``,
-    ``trailing_text`` or ``not_object``.
+    Output: source, line_no, timestamp, level, message, raw, reason, line,
+    then the ``keep`` columns. ``reason`` is NULL for valid object lines,
+    else ``not_json``, ``trailing_text`` or ``not_object``.
     """
-    cleaned = spread(lines).select(
+    source = lines if keep else spread(lines)
+    cleaned = source.select(
         F.col("path").alias("source"),
         F.col("line_no"),
         F.col("line"),
         clean_line(F.col("line")).alias("__text"),
+        *[F.col(k) for k in keep],
     ).where(F.col("__text") != "")
     text = F.col("__text")
     wrapped, keyed_ok = record_kind_checks(text)
     checked = cleaned.select(
-        "source", "line_no", "line", "__text",
+        "source", "line_no", "line", "__text", *keep,
         wrapped.alias("__wrapped"), keyed_ok.alias("__keyed_ok"),
         service_of(F.col("source")).alias("__service"),
     )
@@ -213,9 +215,24 @@ def classify_lines(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
         F.when(F.col("__is_object"), text).alias("raw"),
         reason.alias("reason"),
         "line",
+        *keep,
     )
 
 
+def partition_by_block(lines: DataFrame) -> DataFrame:
+    """Hash-partition lines on (path, block of line numbers).
+
+    This is the one shuffle of ingest: it spreads parsing over the cluster,
+    and the id assignment (block counts and per-block numbering) runs on
+    the same partitioning without shuffling the lines again. A block holds
+    at most ``DEFAULT_BLOCK_SIZE`` lines, so no key is larger than that.
+    """
+    spark = lines.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = lines.select("path", "line_no", "line").withColumn("__block", block_of("line_no"))
+    return keyed.repartition(n, "path", "__block")
+
+
 @dataclass
 class IngestResult:
     logs: DataFrame
@@ -241,7 +258,7 @@ def ingest_log_lines(
     if lines.limit(1).count() == 0:
         raise ValueError("no input lines: nothing to ingest")
     mappings = read_field_mappings(field_mappings)
-    classified = classify_lines(lines.select("path", "line_no", "line"), mappings)
+    classified = classify_lines(partition_by_block(lines), mappings, keep=("__block",))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
@@ -250,7 +267,7 @@ def ingest_log_lines(
             .write.mode(mode).parquet(quarantine_path)
         )
         valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
-        assign_ids(valid).select(*LOG_COLUMNS).write.mode(mode).parquet(table_path)
+        assign_ids(valid, block_col="__block").select(*LOG_COLUMNS).write.mode(mode).parquet(table_path)
     finally:
         classified.unpersist()
     return IngestResult(
