@@ -268,6 +268,11 @@ def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top:
     return chosen
 
 
+def extract_json_fields(spark: SparkSession, tables_dir: str, keys=("request_id", "user_id", "duration_ms", "endpoint")) -> DataFrame:
+    """``id`` and unpromoted JSON fields as text; the stored table is unchanged."""
+    return fields.extract_fields(_logs(spark, tables_dir), list(keys))
+
+
 def field_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct queries referencing each field."""
     return analytics.field_usage(read_table(spark, tables_dir, "query_log"))
