@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +15,8 @@ from .filters import Filter, apply_filter, parse_filter
 
 CORE_COLUMNS = ("id", "source", "line_no", "timestamp", "level", "message", "raw")
 
+log = logging.getLogger(__name__)
+
 
 def correlate_traces(logs: DataFrame, seed: Filter | str | dict | None = None, key: str = "trace_id") -> DataFrame:
     """Per trace id: line count, distinct services, first and last time and the span.
@@ -77,61 +81,69 @@ def request_response_spans(logs: DataFrame) -> DataFrame:
 
 def correlate_linked_ids(
     logs: DataFrame, keys: tuple[str, ...] = ("request_id", "trace_id"),
-    checkpoint_every: int = 4, max_rounds: int = 10_000,
+    checkpoint_every: int = 3, max_rounds: int = 10_000,
 ) -> DataFrame:
     """Clusters of lines linked transitively by any shared key value.
 
     Lines are nodes; two lines are linked when they share a non-NULL value of
-    any key. The connected components are found on the much smaller graph of
-    key values: a line with several keys links them with an edge, and each
-    value starts with the smallest line id that carries it. Minimum labels
-    are then propagated along distinct edges until nothing changes; each
-    round is a join and an aggregation, and lineage is cut with a reliable
-    checkpoint every few rounds. No group of lines is ever gathered into
-    one task, and no pairs of lines are formed.
+    any key. Components are found on the much smaller graph of key values: a
+    line with several keys links them by an edge. Every value gets a numeric
+    node id, and labels start as the node's own id. Each round takes the
+    smallest label among a node's neighbours and then jumps each label to
+    its own label's label (pointer jumping), so long chains collapse in few
+    rounds. Each round is joins and aggregations over the edge and label
+    tables; lineage is cut with a reliable checkpoint every few rounds. No
+    group of lines is gathered into one task and no pairs of lines are formed.
 
     Output: one row per line with at least one key, ``id`` and ``cluster``
-    (the smallest id of its component).
+    (the smallest line id of its component).
     """
     parsed, fields = with_json_fields(logs.select("id", "raw"), list(keys))
     tagged = [F.when(fields.text(k).isNotNull(), F.concat(F.lit(f"{i}:"), fields.text(k))) for i, k in enumerate(keys)]
-    nodes = parsed.select("id", F.filter(F.array(*tagged), lambda x: x.isNotNull()).alias("vals")).where(
+    lines = parsed.select("id", F.filter(F.array(*tagged), lambda x: x.isNotNull()).alias("vals")).where(
         F.size("vals") > 0
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    values = (
+        lines.select(F.explode("vals").alias("v")).distinct()
+        .withColumn("node", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-    memberships = nodes.select("id", F.explode("vals").alias("v"))
-    labels = memberships.groupBy("v").agg(F.min("id").alias("label"))
-    first = F.col("vals")[0]
-    edges = (
-        nodes.where(F.size("vals") > 1)
-        .select(first.alias("a"), F.explode(F.slice("vals", 2, len(keys))).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    memberships = lines.select("id", F.explode("vals").alias("v")).join(values, "v").select("id", "node")
+    first = lines.where(F.size("vals") > 1).select(
+        F.col("vals")[0].alias("a"), F.explode(F.slice("vals", 2, len(keys))).alias("b")
+    ).where(F.col("a") != F.col("b")).distinct()
+    named = values.select(F.col("v").alias("a"), F.col("node").alias("na"))
+    other = values.select(F.col("v").alias("b"), F.col("node").alias("nb"))
+    edges = first.join(named, "a").join(other, "b").select("na", "nb")
+    both = edges.unionByName(edges.select(F.col("nb").alias("na"), F.col("na").alias("nb"))).checkpoint()
+    labels = values.select("node", F.col("node").alias("label"))
     rounds = 0
     while True:
         rounds += 1
-        offers = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+        offers = both.join(labels.withColumnRenamed("node", "nb"), "nb").groupBy("na").agg(
+            F.min("label").alias("offer")
+        )
+        spread_ = labels.join(offers.withColumnRenamed("na", "node"), "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        parents = spread_.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = spread_.join(parents, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("v", "label")
+        changed_rows = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+            F.col("label") != F.col("old")
+        )
+        jumped = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        started = time.time()
+        changed = changed_rows.limit(1).count()
+        log.info("label round %d: %.2fs, changed=%s", rounds, time.time() - started, bool(changed))
+        labels = jumped
         if changed == 0:
             break
         if rounds >= max_rounds:
             raise RuntimeError("label propagation did not converge")
-    clusters = memberships.join(labels, "v").groupBy("id").agg(F.min("label").alias("cluster"))
-    return clusters
+    smallest = memberships.join(labels, "node").groupBy("label").agg(F.min("id").alias("cluster"))
+    return memberships.join(labels, "node").join(smallest, "label").groupBy("id").agg(F.min("cluster").alias("cluster"))
 
 
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
@@ -169,6 +181,38 @@ def search_messages(logs: DataFrame, terms=("cache", "miss", "timeout"), mode: s
     return matched.join(F.broadcast(ranked), "hits").select("id", "message", "hits", "rank")
 
 
+# Field usage stated in SQL over the query-log table, as an independent check.
+FIELD_USAGE_SQL = """
+SELECT field, count(*) AS n
+FROM (
+  SELECT DISTINCT query_id, f AS field
+  FROM (SELECT query_id, unnest(fields) AS f FROM query_log)
+  WHERE f IS NOT NULL
+)
+GROUP BY field
+"""
+
+# The automatic promotion choice in SQL: used at least 100 times, the ten most used.
+AUTO_PROMOTE_SQL = """
+WITH usage AS (
+  SELECT field, count(*) AS n
+  FROM (
+    SELECT DISTINCT query_id, f AS field
+    FROM (SELECT query_id, unnest(fields) AS f FROM query_log)
+    WHERE f IS NOT NULL
+  )
+  GROUP BY field
+),
+chosen AS (
+  SELECT field, n FROM usage
+  WHERE n >= 100 AND field NOT IN ('id', 'source', 'line_no', 'timestamp', 'level', 'message', 'raw')
+  ORDER BY n DESC, field
+  LIMIT 10
+)
+SELECT field, n, CAST(row_number() OVER (ORDER BY n DESC, field) AS INTEGER) AS rank FROM chosen
+"""
+
+
 def field_usage(query_log: DataFrame) -> DataFrame:
     """How many distinct queries reference each field (NULL names ignored, repeats counted once)."""
     pairs = (
