@@ -227,10 +227,9 @@ def partition_by_block(lines: DataFrame) -> DataFrame:
     the same partitioning without shuffling the lines again. A block holds
     at most ``DEFAULT_BLOCK_SIZE`` lines, so no key is larger than that.
     """
-    spark = lines.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = lines.select("path", "line_no", "line").withColumn("__block", block_of("line_no"))
-    return keyed.repartition(n, "path", "__block")
+    # By columns only, so adaptive execution may merge small partitions.
+    return keyed.repartition("path", "__block")
 
 
 @dataclass
@@ -290,22 +289,14 @@ def build_log_frame(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame
     return assign_ids(valid).select(*LOG_COLUMNS)
 
 
-def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read NDJSON files as (path, line_no, line), with 1-based line numbers per file.
+def number_split_lines(tagged: DataFrame) -> DataFrame:
+    """(path, line_no, line) from rows tagged with path, split start, a monotonic id and the line.
 
-    Lines split on LF only, so CRs stay in the text for ``clean_line``. Line
-    numbers come from per-split counts: each split's rows are tagged with a
-    monotonically increasing id, splits are counted, and a running sum per
-    file gives each split's first line number. No file is read by one task.
+    Each split's rows are contiguous in one partition and in file order, so
+    a line's position in its split is its id minus the split's first id. A
+    running sum of split counts per file gives each split's first line
+    number; the split table has one row per file split.
     """
-    configure(spark)
-    raw = spark.read.option("lineSep", "\n").text(paths)
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("__split"),
-        F.monotonically_increasing_id().alias("__m"),
-        F.col("value").alias("line"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
     splits = tagged.groupBy("path", "__split").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__m0")
     )
@@ -321,3 +312,21 @@ def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         (F.col("__before") + F.col("__m") - F.col("__m0") + 1).alias("line_no"),
         "line",
     )
+
+
+def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Read NDJSON files as (path, line_no, line), with 1-based line numbers per file.
+
+    Lines split on LF only, so CRs stay in the text for ``clean_line``. Line
+    numbers come from per-split counts (``number_split_lines``); no file is
+    read by one task.
+    """
+    configure(spark)
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__m"),
+        F.col("value").alias("line"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return number_split_lines(tagged)

@@ -142,3 +142,25 @@ def test_rotating_files_match_replay(spark, scratch):
     got = sorted(tuple(r) for r in rotating.emitted_lines(spark, f"{scratch}/sink").collect())
     assert got == brute_rotation([(o[0], o[1], o[2], o[3], o[4]) for o in ops])
     assert ("/tail/s/a.log", "three") in {(g[2], g[3]) for g in got}
+
+
+def test_follow_text_files_equals_batch(spark, scratch):
+    configure(spark)
+    os.makedirs(f"{scratch}/in")
+    # Made-up NDJSON files: CRLF endings, a blank line, a junk line and an unfinished last line.
+    texts = {
+        "b.log": '{"msg":"b1"}\r\n\n{"msg":"b3"}\n',
+        "a.log": '{"msg":"a1"}\njunk\n{"msg":"a3","level":"error"}\n{"msg":"cut',
+    }
+    for name, text in texts.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as fh:
+            fh.write(text)
+    table = follow.FollowedLogTable(spark, f"{scratch}/t")
+    q = follow.follow_files(spark, follow.read_text_stream(spark, f"{scratch}/in", 1), table, f"{scratch}/ck", [])
+    q.awaitTermination()
+    batch = ndjson.build_log_frame(ndjson.read_ndjson_files(spark, f"{scratch}/in"), [])
+    assert sorted(map(tuple, table.table().collect())) == sorted(map(tuple, batch.collect()))
+    got = sorted((r.source.rsplit("/", 1)[-1], r.line_no, r.message) for r in table.table().collect())
+    assert got == [("a.log", 1, "a1"), ("a.log", 3, "a3"), ("b.log", 1, "b1"), ("b.log", 3, "b3")]
+    assert sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.reason) for r in table.quarantine().collect()) == [
+        ("a.log", 2, "not_json"), ("a.log", 4, "not_json")]
