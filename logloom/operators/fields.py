@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import fields_struct, variant_kind, variant_text, with_json_fields
+from ..functions.json import variant_kind, variant_text, with_json_fields
 from ..functions.text import fixed_width, format_timestamp, value_to_string
 
 CORE_FIELDS = ("id", "source", "line_no", "timestamp", "level", "message", "raw")

@@ -9,7 +9,6 @@ sum over the partition counts gives every partition's first position.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window

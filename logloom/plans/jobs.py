@@ -21,7 +21,6 @@ from ..functions.text import fixed_width, format_timestamp, value_to_string
 from ..functions.time import DEFAULT_NOW, as_timestamp_literal
 from ..operators import analytics, fields, filters, reports, views
 from ..operators.filters import And, Contains, Eq, Filter, Gt, Gte, Lt, Lte, Match, Ne, Not, Or
-from ..operators.ids import assign_ids
 from ..session import configure, new_work_dir
 from ..sinks import files as sink_files
 from ..sinks.tiers import IncrementalLogTable, TieredLogTable

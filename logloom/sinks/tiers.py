@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from ..functions.time import as_timestamp_literal
 from ..operators.ids import assign_ids
-from ..sources.ndjson import LOG_COLUMNS, LOG_SCHEMA, classify_lines, read_field_mappings
-from .tables import BatchTable, list_names, path_exists, read_small_text, touch
+from ..sources.ndjson import LOG_COLUMNS, LOG_SCHEMA, classify_lines, partition_by_block, read_field_mappings
+from .tables import BatchTable, list_names, read_small_text, touch
 
 
 class TieredLogTable:
@@ -112,9 +112,9 @@ class IncrementalLogTable:
         top = current.agg(F.max("id")).collect()[0][0] or 0
         mappings = read_field_mappings(field_mappings)
         fresh = lines.join(new_files, "path", "left_semi")
-        classified = classify_lines(fresh, mappings)
+        classified = classify_lines(partition_by_block(fresh), mappings, keep=("__block",))
         valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
-        numbered = assign_ids(valid, start=int(top)).select(*LOG_COLUMNS)
+        numbered = assign_ids(valid, start=int(top), block_col="__block").select(*LOG_COLUMNS)
         batch = uuid.uuid4().hex[:12]
         # Rows first, then the file list; a batch counts only when both are committed.
         self.rows.write(numbered, batch)

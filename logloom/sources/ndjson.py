@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import record_kind_checks, variant_kind, variant_text
+from ..functions.json import record_kind_checks, variant_text
 from ..functions.time import parse_rfc3339
 from ..operators.ids import assign_ids, block_of
 from ..session import configure
@@ -284,9 +284,9 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 
 def build_log_frame(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
     """The log table as a lazy DataFrame, without writing it (for small inputs and tests)."""
-    classified = classify_lines(lines.select("path", "line_no", "line"), mappings)
+    classified = classify_lines(partition_by_block(lines), mappings, keep=("__block",))
     valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
-    return assign_ids(valid).select(*LOG_COLUMNS)
+    return assign_ids(valid, block_col="__block").select(*LOG_COLUMNS)
 
 
 def number_split_lines(tagged: DataFrame) -> DataFrame:

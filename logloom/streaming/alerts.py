@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.json import with_json_fields
-from ..operators.filters import Filter, FilterError, compile_filter, parse_filter, prepare
+from ..operators.filters import Filter, compile_filter, parse_filter, prepare
 from ..session import configure
 from ..sinks.tables import BatchTable
 from ..sources.ndjson import FieldMapping, classify_lines
