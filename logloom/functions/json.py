@@ -116,11 +116,13 @@ def record_kind_checks(text: Column) -> tuple[Column, Column]:
     """Strict checks that ``text`` is exactly one JSON value.
 
     Spark's JSON-to-variant parser is strict about syntax but stops after the
-    first value, ignoring anything behind it. Wrapping the text as ``[s]`` and
-    as ``{"v":s}`` makes trailing text fail at least one of the two parses: a
-    second value breaks the object form and an early closing bracket breaks
-    whichever form it does not match. Returns (array-wrapped variant, object-form ok).
+    first value, ignoring anything behind it. Wrapping the text as ``[s]``
+    gives the strict parse; the object form ``{"v":s}`` then fails whenever
+    the text holds a second value or closes a bracket early, whichever way
+    the array form let it through. That second form only guards structure,
+    so it uses the cheaper streaming parser behind ``json_object_keys``.
+    Returns (array-wrapped variant, object-form ok).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    keyed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return wrapped, keyed.isNotNull()

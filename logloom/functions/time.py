@@ -20,7 +20,8 @@ def parse_rfc3339(text: Column) -> Column:
     Relies on the session time zone being UTC (see ``session.configure``).
     """
     ok = text.rlike(RFC3339_PATTERN)
-    as_ltz = F.upper(text).try_cast("timestamp")
+    lower_case = text.contains("t") | text.contains("z")
+    as_ltz = F.when(lower_case, F.upper(text)).otherwise(text).try_cast("timestamp")
     return F.when(ok, as_ltz.cast("timestamp_ntz"))
 
 

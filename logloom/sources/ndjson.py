@@ -90,11 +90,11 @@ def clean_line(line: Column) -> Column:
     return F.trim(no_cr, F.lit(WHITESPACE))
 
 
-def _variant_path(key: str) -> str:
+def _variant_path(key: str, prefix: str = "$") -> str:
     if "'" not in key and "\\" not in key:
-        return f"$['{key}']"
+        return f"{prefix}['{key}']"
     if '"' not in key and "\\" not in key:
-        return f'$["{key}"]'
+        return f'{prefix}["{key}"]'
     raise ValueError(f"unsupported key name for a core field: {key!r}")
 
 
@@ -116,12 +116,16 @@ def _pick(values: dict[str, Column], service: Column, mappings: list[FieldMappin
     return values[default] if expr is None else expr.otherwise(values[default])
 
 
-def with_core_columns(df: DataFrame, obj: str, service: str, mappings: list[FieldMapping]) -> DataFrame:
+def with_core_columns(
+    df: DataFrame, obj: str, service: str, mappings: list[FieldMapping], prefix: str = "$",
+) -> DataFrame:
     """Add timestamp, level and message read from the parsed record ``obj``.
 
-    Each step is its own projection so that every value is computed once.
+    ``prefix`` is the path of the record inside ``obj`` (``$[0]`` when the
+    record is the first element of an array). Each step is its own
+    projection so that every value is computed once.
     """
-    values = {k: F.variant_get(F.col(obj), _variant_path(k), "variant") for k in core_key_names(mappings)}
+    values = {k: F.variant_get(F.col(obj), _variant_path(k, prefix), "variant") for k in core_key_names(mappings)}
     svc = F.col(service)
     picked = df.withColumns(
         {
@@ -196,16 +200,14 @@ def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[s
     flagged = checked.withColumns(
         {"__single": single_value, "__is_object": single_value & text.startswith("{")}
     )
-    with_obj = flagged.withColumn(
-        "__obj", F.when(F.col("__is_object"), F.variant_get(F.col("__wrapped"), "$[0]", "variant"))
-    )
+    with_obj = flagged.withColumn("__obj", F.when(F.col("__is_object"), F.col("__wrapped")))
     reason = (
         F.when(F.col("__is_object"), F.lit(None).cast("string"))
         .when(F.col("__single"), F.lit("not_object"))
         .when(F.try_parse_json(text).isNotNull(), F.lit("trailing_text"))
         .otherwise(F.lit("not_json"))
     )
-    core = with_core_columns(with_obj, "__obj", "__service", mappings)
+    core = with_core_columns(with_obj, "__obj", "__service", mappings, prefix="$[0]")
     return core.select(
         "source",
         "line_no",
