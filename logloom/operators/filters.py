@@ -170,11 +170,16 @@ def _from_obj(obj) -> Filter:
 
 
 class FieldResolver:
-    """Columns for field names: stored columns first, else JSON keys of ``raw``."""
+    """Columns for field names: stored columns first, else JSON keys of ``raw``.
 
-    def __init__(self, schema: T.StructType, fields: JsonFields):
+    ``texts`` maps JSON keys to columns already holding their text, so that
+    many leaves on one field share one conversion.
+    """
+
+    def __init__(self, schema: T.StructType, fields: JsonFields, texts: dict[str, str] | None = None):
         self.types = {f.name: f.dataType for f in schema.fields}
         self.fields = fields
+        self.texts = texts or {}
 
     def is_column(self, name: str) -> bool:
         return name in self.types
@@ -189,6 +194,8 @@ class FieldResolver:
         if self.is_column(name):
             c = self.column(name)
             return c if isinstance(self.types[name], T.StringType) else c.cast("string")
+        if name in self.texts:
+            return F.col(self.texts[name])
         return self.fields.text(name)
 
     def boolean(self, name: str) -> Column:
@@ -264,10 +271,17 @@ def compile_filter(f: Filter, r: FieldResolver) -> Column:
 
 
 def prepare(df: DataFrame, names) -> tuple[DataFrame, FieldResolver]:
-    """Attach the JSON fields among ``names`` (one parse) and return a resolver for all of them."""
+    """Attach the JSON fields among ``names`` (one parse) and return a resolver for all of them.
+
+    Each field's text is added as its own column, computed once per row and
+    shared by every leaf and sort key that uses it.
+    """
     keys = json_keys_needed(df.schema, names)
     parsed, fields = with_json_fields(df, keys)
-    return parsed, FieldResolver(df.schema, fields)
+    texts = {k: f"__json_text{i}" for i, k in enumerate(fields.keys)}
+    if texts:
+        parsed = parsed.withColumns({c: fields.text(k) for k, c in texts.items()})
+    return parsed, FieldResolver(df.schema, fields, texts)
 
 
 def apply_filter(df: DataFrame, f: Filter | str | dict | None) -> DataFrame:
