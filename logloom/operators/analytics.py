@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import with_json_fields
 from .filters import Filter, apply_filter, parse_filter
+from .graph import connected_components
 
 CORE_COLUMNS = ("id", "source", "line_no", "timestamp", "level", "message", "raw")
 
@@ -79,24 +80,18 @@ def request_response_spans(logs: DataFrame) -> DataFrame:
     )
 
 
-def correlate_linked_ids(
-    logs: DataFrame, keys: tuple[str, ...] = ("request_id", "trace_id"),
-    checkpoint_every: int = 3, max_rounds: int = 10_000,
-) -> DataFrame:
+def correlate_linked_ids(logs: DataFrame, keys: tuple[str, ...] = ("request_id", "trace_id")) -> DataFrame:
     """Clusters of lines linked transitively by any shared key value.
 
     Lines are nodes; two lines are linked when they share a non-NULL value of
-    any key. Components are found on the much smaller graph of key values: a
-    line with several keys links them by an edge. Every value gets a numeric
-    node id, and labels start as the node's own id. Each round takes the
-    smallest label among a node's neighbours and then jumps each label to
-    its own label's label (pointer jumping), so long chains collapse in few
-    rounds. Each round is joins and aggregations over the edge and label
-    tables; lineage is cut with a reliable checkpoint every few rounds. No
-    group of lines is gathered into one task and no pairs of lines are formed.
-
-    Output: one row per line with at least one key, ``id`` and ``cluster``
-    (the smallest line id of its component).
+    any key. Components are found on the much smaller graph of key values:
+    every distinct value gets a numeric node id, and a line with several
+    keys links its values by an edge. ``graph.connected_components`` finds
+    the components in O(log^2 n) rounds of joins and aggregations. Each
+    line's cluster is then the smallest line id in its component. No group
+    of lines is gathered into one task and no pairs of lines are formed.
+
+    Output: one row per line with at least one key, ``id`` and ``cluster``.
     """
     parsed, fields = with_json_fields(logs.select("id", "raw"), list(keys))
     tagged = [F.when(fields.text(k).isNotNull(), F.concat(F.lit(f"{i}:"), fields.text(k))) for i, k in enumerate(keys)]
@@ -109,41 +104,20 @@ def correlate_linked_ids(
         .checkpoint()
     )
     memberships = lines.select("id", F.explode("vals").alias("v")).join(values, "v").select("id", "node")
-    first = lines.where(F.size("vals") > 1).select(
-        F.col("vals")[0].alias("a"), F.explode(F.slice("vals", 2, len(keys))).alias("b")
-    ).where(F.col("a") != F.col("b")).distinct()
-    named = values.select(F.col("v").alias("a"), F.col("node").alias("na"))
-    other = values.select(F.col("v").alias("b"), F.col("node").alias("nb"))
-    edges = first.join(named, "a").join(other, "b").select("na", "nb")
-    both = edges.unionByName(edges.select(F.col("nb").alias("na"), F.col("na").alias("nb"))).checkpoint()
-    labels = values.select("node", F.col("node").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        offers = both.join(labels.withColumnRenamed("node", "nb"), "nb").groupBy("na").agg(
-            F.min("label").alias("offer")
-        )
-        spread_ = labels.join(offers.withColumnRenamed("na", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parents = spread_.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread_.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        changed_rows = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        jumped = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        started = time.time()
-        changed = changed_rows.limit(1).count()
-        log.info("label round %d: %.2fs, changed=%s", rounds, time.time() - started, bool(changed))
-        labels = jumped
-        if changed == 0:
-            break
-        if rounds >= max_rounds:
-            raise RuntimeError("label propagation did not converge")
-    smallest = memberships.join(labels, "node").groupBy("label").agg(F.min("id").alias("cluster"))
-    return memberships.join(labels, "node").join(smallest, "label").groupBy("id").agg(F.min("cluster").alias("cluster"))
+    pairs = lines.where(F.size("vals") > 1).select(
+        F.col("vals")[0].alias("va"), F.explode(F.slice("vals", 2, len(keys))).alias("vb")
+    ).where(F.col("va") != F.col("vb")).distinct()
+    edges = (
+        pairs.join(values.select(F.col("v").alias("va"), F.col("node").alias("a")), "va")
+        .join(values.select(F.col("v").alias("vb"), F.col("node").alias("b")), "vb")
+        .select("a", "b")
+    )
+    components = connected_components(edges)
+    labelled = memberships.join(components, "node", "left").select(
+        "id", F.coalesce("component", "node").alias("component")
+    )
+    smallest = labelled.groupBy("component").agg(F.min("id").alias("cluster"))
+    return labelled.join(smallest, "component").groupBy("id").agg(F.min("cluster").alias("cluster"))
 
 
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
