@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,3 +231,72 @@ def evaluate_views(logs: DataFrame, views: list[SavedView]) -> DataFrame:
         [(v.view_id, v.name, err) for v, flt, err in compiled], "view_id BIGINT, name STRING, error STRING"
     )
     return meta.join(counts, "view_id", "left").select("view_id", "name", "n_rows", "error")
+
+
+def pages_of_views(logs: DataFrame, saved: list[SavedView]) -> DataFrame:
+    """(view_id, pos, id) of every saved view's page, from one scan of the table.
+
+    One projection computes, per row, the match flag of every view and the
+    text of every sort field, with a single parse of ``raw``; it is kept
+    (memory, then disk) and every view's count and page are computed on that
+    narrow table. Pages ending within ``TOP_K_LIMIT`` rows are bounded
+    top-k; deeper pages use the parallel position numbering.
+    """
+    spark = logs.sparkSession
+    parsed_views: list[tuple[SavedView, View]] = []
+    for sv in saved:
+        try:
+            parsed_views.append((sv, View.of(sv.filter_text, sv.sorts)))
+        except FilterError:
+            continue
+    names: list[str] = []
+    for _, v in parsed_views:
+        for n in v.fields():
+            if n not in names:
+                names.append(n)
+    parsed, r = prepare(logs, names)
+    sort_fields: list[str] = []
+    for _, v in parsed_views:
+        for s in v.sorts:
+            if s.field not in sort_fields:
+                sort_fields.append(s.field)
+    key_cols = {}
+    for i, f in enumerate(sort_fields):
+        if r.is_column(f) and f in ("timestamp", "id"):
+            key_cols[f] = r.column(f)
+        else:
+            key_cols[f] = r.text(f)
+    flags = {f"__m{i}": F.coalesce(compile_filter(v.filter, r), F.lit(False)) for i, (_, v) in enumerate(parsed_views)}
+    narrow = parsed.select(
+        "id", *[c.alias(f"__s{i}") for i, c in enumerate(key_cols.values())], *[c.alias(n) for n, c in flags.items()]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts_row = narrow.agg(*[F.count_if(F.col(n)).alias(n) for n in flags]).collect()[0] if flags else {}
+        index = {f: f"__s{i}" for i, f in enumerate(sort_fields)}
+        parts = []
+        for i, (sv, v) in enumerate(parsed_views):
+            total = counts_row[f"__m{i}"]
+            if sv.page_size == 0 or sv.page_offset >= total:
+                continue
+            rows = narrow.where(F.col(f"__m{i}"))
+            order = [
+                (F.col(index[s.field]).desc_nulls_last() if s.desc else F.col(index[s.field]).asc_nulls_last())
+                for s in v.sorts
+            ] + [F.col("id").asc()]
+            lo, hi = sv.page_offset, sv.page_offset + sv.page_size
+            if hi <= TOP_K_LIMIT:
+                top = rows.orderBy(*order).limit(hi)
+                page = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+            else:
+                page = with_position(rows, order)
+            page = page.where((F.col("pos") > lo) & (F.col("pos") <= hi))
+            parts.append(page.select(F.lit(sv.view_id).cast("bigint").alias("view_id"), "pos", "id"))
+        if not parts:
+            return spark.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        # Written out before the narrow table is released.
+        return out.checkpoint()
+    finally:
+        narrow.unpersist()

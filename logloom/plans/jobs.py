@@ -393,35 +393,12 @@ def sort_view(spark, tables_dir, sorts=(("status", True), ("timestamp", False)))
     return views.sort_view(_logs(spark, tables_dir), sorts)
 
 
-def _pages(spark, tables_dir, saved):
-    logs = _logs(spark, tables_dir)
-    counts = {r["view_id"]: r["n_rows"] for r in views.evaluate_views(logs, saved).collect()}
-    out = []
-    for sv in saved:
-        try:
-            _, view = views.saved_view(saved, sv.view_id)
-        except filters.FilterError:
-            continue
-        total = counts.get(sv.view_id) or 0
-        if sv.page_size == 0 or sv.page_offset >= total:
-            continue
-        out.append((sv, views.get_page(logs, view, sv.page_offset, sv.page_size)))
-    return logs, out
-
-
 def get_page(spark, tables_dir, view_ids=None):
-    """Pages of saved views (by default every view with its own offset and size)."""
+    """Pages of saved views (by default every view with its own offset and size), from one scan."""
     saved = _saved(spark, tables_dir)
     if view_ids is not None:
         saved = [v for v in saved if v.view_id in set(view_ids)]
-    _, pages = _pages(spark, tables_dir, saved)
-    parts = [p.select(F.lit(sv.view_id).cast("bigint").alias("view_id"), "pos", "id") for sv, p in pages]
-    if not parts:
-        return spark.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return views.pages_of_views(_logs(spark, tables_dir), saved)
 
 
 def page_keyset(spark, tables_dir, last_id: int = 0, size: int = 20):
@@ -469,29 +446,27 @@ def render_layout_report(spark, tables_dir, layout: str = "default"):
 def export_view_page(spark, tables_dir, layout: str = "default"):
     """Each saved view's page rendered with a layout and written as one CSV per view; read back."""
     saved = _saved(spark, tables_dir)
-    logs, pages = _pages(spark, tables_dir, saved)
+    logs = _logs(spark, tables_dir)
+    pages = views.pages_of_views(logs, saved)
     cols = fields.read_layout(read_table(spark, tables_dir, "layouts"), layout)
     visible = [c.field for c in fields.visible_columns(cols)]
-    schema_cols = ", ".join(f"`{c}` STRING" for c in visible)
+    rows = logs.join(pages, "id")
+    rendered = fields.render_layout_report(rows, cols, keep=["view_id", "pos"])
     base = new_work_dir(spark, "view-pages")
-    parts = []
-    for sv, page in pages:
-        rendered = fields.render_layout_report(page, cols, keep=["pos"])
-        ordered = rendered.select(F.col("pos").cast("string").alias("pos"), *[F.col(f"`{c}`") for c in visible])
-        path = f"{base}/view_id={sv.view_id}"
-        ordered.coalesce(1).write.options(**sink_files.CSV_OPTIONS).csv(path)
-        parts.append(
-            spark.read.schema(f"pos STRING, {schema_cols}").options(**sink_files.CSV_OPTIONS)
-            .option("multiLine", "true").csv(path)
-            .select(F.lit(sv.view_id).cast("bigint").alias("view_id"), F.col("pos").cast("bigint").alias("pos"),
-                    *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in visible])
-        )
-    if not parts:
-        return spark.createDataFrame([], f"view_id BIGINT, pos BIGINT, {schema_cols}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    (
+        rendered.select("view_id", F.col("pos").cast("string").alias("pos"), *[F.col(f"`{c}`") for c in visible])
+        .repartition("view_id").sortWithinPartitions("view_id", "pos")
+        .write.partitionBy("view_id").options(**sink_files.CSV_OPTIONS).csv(base)
+    )
+    schema_cols = ", ".join(f"`{c}` STRING" for c in visible)
+    back = (
+        spark.read.schema(f"pos STRING, {schema_cols}, view_id BIGINT").options(**sink_files.CSV_OPTIONS)
+        .option("multiLine", "true").csv(base)
+    )
+    return back.select(
+        "view_id", F.col("pos").cast("bigint").alias("pos"),
+        *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in visible],
+    )
 
 
 # ---------------------------------------------------------------- correlation

@@ -407,3 +407,15 @@ def test_field_usage(spark):
             c[f] += 1
     got = {r.field: r.n for r in analytics.field_usage(spark.read.parquet(f"{folder}/query_log.parquet")).collect()}
     assert got == dict(c)
+
+
+def test_pages_of_views_match_single_view_pages(table, spark):
+    logs, _ = table
+    saved = views.read_saved_views(spark.read.parquet(f"{data_dir('sf0.01')}/view_specs.parquet"))
+    got = sorted(tuple(r) for r in views.pages_of_views(logs, saved).collect())
+    expected = []
+    for sv in saved:
+        _, view = views.saved_view(saved, sv.view_id)
+        for r in views.get_page(logs, view, sv.page_offset, sv.page_size).collect():
+            expected.append((sv.view_id, r.pos, r.id))
+    assert got == sorted(expected)
