@@ -230,8 +230,10 @@ def partition_by_block(lines: DataFrame) -> DataFrame:
     at most ``DEFAULT_BLOCK_SIZE`` lines, so no key is larger than that.
     """
     keyed = lines.select("path", "line_no", "line").withColumn("__block", block_of("line_no"))
-    # By columns only, so adaptive execution may merge small partitions.
-    return keyed.repartition("path", "__block")
+    # A fixed count, not left to adaptive coalescing: the partitions become
+    # the stored table's files, and later scans are only as parallel as those.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartition(n, "path", "__block")
 
 
 @dataclass
