@@ -419,3 +419,17 @@ def test_pages_of_views_match_single_view_pages(table, spark):
         for r in views.get_page(logs, view, sv.page_offset, sv.page_size).collect():
             expected.append((sv.view_id, r.pos, r.id))
     assert got == sorted(expected)
+
+
+def test_exact_percentile_matches_spark_percentile(spark):
+    import random as _r
+    rng = _r.Random(3)
+    # Made-up latencies: one hot endpoint, ties, a NULL endpoint and NULL values.
+    rows = [(i, "hot" if i % 3 else rng.choice(["a", "b", None]), float(rng.randint(0, 50)) if i % 11 else None)
+            for i in range(1, 3000)]
+    df = spark.createDataFrame(rows, "id BIGINT, endpoint STRING, d DOUBLE")
+    got = {r.endpoint: r.percentile for r in reports.exact_percentile(df, "endpoint", "d", 0.95).collect()}
+    expected = {r.endpoint: r.p for r in df.groupBy("endpoint").agg(F.percentile("d", 0.95).alias("p")).collect()}
+    assert got.keys() == expected.keys()
+    for k in got:
+        assert abs(got[k] - expected[k]) < 1e-9
