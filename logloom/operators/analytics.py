@@ -6,7 +6,6 @@ import logging
 import re
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +96,7 @@ def correlate_linked_ids(logs: DataFrame, keys: tuple[str, ...] = ("request_id",
     tagged = [F.when(fields.text(k).isNotNull(), F.concat(F.lit(f"{i}:"), fields.text(k))) for i, k in enumerate(keys)]
     lines = parsed.select("id", F.filter(F.array(*tagged), lambda x: x.isNotNull()).alias("vals")).where(
         F.size("vals") > 0
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     values = (
         lines.select(F.explode("vals").alias("v")).distinct()
         .withColumn("node", F.monotonically_increasing_id())

@@ -323,7 +323,8 @@ def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
     Lines split on LF only, so CRs stay in the text for ``clean_line``. Line
     numbers come from per-split counts (``number_split_lines``); no file is
-    read by one task.
+    read by one task. The scan is read twice (counts, then lines); a
+    recomputed scan partition yields the same ids, so nothing is cached.
     """
     configure(spark)
     raw = spark.read.option("lineSep", "\n").text(paths)
@@ -332,5 +333,5 @@ def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__m"),
         F.col("value").alias("line"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return number_split_lines(tagged)
