@@ -127,11 +127,20 @@ def read_layout(layouts: DataFrame, name: str) -> list[LayoutColumn]:
 
 
 def layout_promotions(layout: list[LayoutColumn], existing: list[str]) -> list[str]:
-    """Fields a layout promotes: not demoted, not timestamp or message, not already columns."""
-    out = []
+    """Fields a layout promotes: not demoted, not timestamp or message, not already columns.
+
+    A field that differs from a column (or an earlier field) only by case
+    cannot become a column of its own; it is left unpromoted, and layouts
+    still show it read from ``raw``.
+    """
+    out: list[str] = []
+    taken = {c.lower() for c in existing}
     for c in layout:
         if c.demote or c.field in ("timestamp", "message") or c.field in existing or c.field in out:
             continue
+        if c.field.lower() in taken:
+            continue
+        taken.add(c.field.lower())
         out.append(c.field)
     return out
 

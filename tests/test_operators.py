@@ -433,3 +433,12 @@ def test_exact_percentile_matches_spark_percentile(spark):
     assert got.keys() == expected.keys()
     for k in got:
         assert abs(got[k] - expected[k]) < 1e-9
+
+
+def test_layout_promotion_skips_case_twins(table):
+    logs, _ = table
+    layout = [fields.LayoutColumn("Message"), fields.LayoutColumn("worker_id"), fields.LayoutColumn("Worker_ID"),
+              fields.LayoutColumn("body", demote=True), fields.LayoutColumn("timestamp")]
+    assert fields.layout_promotions(layout, logs.columns) == ["worker_id"]
+    projected = fields.layout_project(logs, layout)
+    assert projected.columns == ["id", "Message", "worker_id", "Worker_ID", "timestamp"]
