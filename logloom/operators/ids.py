@@ -60,7 +60,11 @@ def assign_ids(
         block_col = "__block"
     else:
         keyed = df
-    counts = keyed.groupBy(path, block_col).agg(F.count(F.lit(1)).alias("__n"))
+    in_block = Window.partitionBy(path, block_col).orderBy(F.col(line_no))
+    numbered = keyed.withColumn("__rn", F.row_number().over(in_block))
+    # Block sizes are the last row numbers, so both branches share the numbering
+    # and its shuffle.
+    counts = numbered.groupBy(path, block_col).agg(F.max("__rn").alias("__n"))
     running = Window.orderBy(path, block_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per block of up to block_size lines. It grows with the number
     # of files, so it is joined without a forced broadcast: the lines are
@@ -70,8 +74,6 @@ def assign_ids(
         F.col(path).alias("__opath"), F.col(block_col).alias("__oblock"),
         (F.sum("__n").over(running) - F.col("__n") + F.lit(start)).alias("__offset"),
     )
-    in_block = Window.partitionBy(path, block_col).orderBy(F.col(line_no))
-    numbered = keyed.withColumn("__rn", F.row_number().over(in_block))
     joined = numbered.join(
         offsets,
         (F.col(path) == F.col("__opath")) & (F.col(block_col) == F.col("__oblock")),

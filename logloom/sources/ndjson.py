@@ -221,19 +221,26 @@ def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[s
     )
 
 
-def partition_by_block(lines: DataFrame) -> DataFrame:
-    """Hash-partition lines on (path, block of line numbers).
-
-    This is the one shuffle of ingest: it spreads parsing over the cluster,
-    and the id assignment (block counts and per-block numbering) runs on
-    the same partitioning without shuffling the lines again. A block holds
-    at most ``DEFAULT_BLOCK_SIZE`` lines, so no key is larger than that.
+def partition_by_block(rows: DataFrame, path: str = "source") -> DataFrame:
+    """Hash-partition rows on (path, block of line numbers), adding ``__block``.
+
+    This is the one shuffle of ingest, done after parsing, so only valid
+    rows move and each line is parsed once. The id assignment (block counts
+    and per-block numbering) runs on this partitioning without shuffling the
+    rows again. A block holds at most ``DEFAULT_BLOCK_SIZE`` lines, so no key
+    is larger than that.
     """
-    keyed = lines.select("path", "line_no", "line").withColumn("__block", block_of("line_no"))
+    keyed = rows.withColumn("__block", block_of("line_no"))
     # A fixed count, not left to adaptive coalescing: the partitions become
     # the stored table's files, and later scans are only as parallel as those.
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartition(n, "path", "__block")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartition(n, path, "__block")
+
+
+def number_valid(classified: DataFrame, start: int = 0) -> DataFrame:
+    """The log table from classified lines: valid rows, partitioned by block and numbered."""
+    valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
+    return assign_ids(partition_by_block(valid), block_col="__block", start=start).select(*LOG_COLUMNS)
 
 
 @dataclass
@@ -261,7 +268,7 @@ def ingest_log_lines(
     if lines.limit(1).count() == 0:
         raise ValueError("no input lines: nothing to ingest")
     mappings = read_field_mappings(field_mappings)
-    classified = classify_lines(partition_by_block(lines), mappings, keep=("__block",))
+    classified = classify_lines(lines.select("path", "line_no", "line"), mappings)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
@@ -269,8 +276,7 @@ def ingest_log_lines(
             .select(F.col("source").alias("path"), "line_no", "reason", "line")
             .write.mode(mode).parquet(quarantine_path)
         )
-        valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
-        assign_ids(valid, block_col="__block").select(*LOG_COLUMNS).write.mode(mode).parquet(table_path)
+        number_valid(classified).write.mode(mode).parquet(table_path)
     finally:
         classified.unpersist()
     return IngestResult(
@@ -288,9 +294,7 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 
 def build_log_frame(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
     """The log table as a lazy DataFrame, without writing it (for small inputs and tests)."""
-    classified = classify_lines(partition_by_block(lines), mappings, keep=("__block",))
-    valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
-    return assign_ids(valid, block_col="__block").select(*LOG_COLUMNS)
+    return number_valid(classify_lines(lines.select("path", "line_no", "line"), mappings))
 
 
 def number_split_lines(tagged: DataFrame) -> DataFrame:
