@@ -55,6 +55,9 @@ WHITESPACE = " \t\n\r\x0b\x0c"
 
 DEFAULT_KEYS = ("ts", "level", "msg")
 
+# The longest JSON number at the start of a text (RFC 8259 number grammar).
+JSON_NUMBER_PREFIX = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
 # A cap on the configuration table of per-service key names; it is read on the driver.
 MAX_FIELD_MAPPINGS = 100_000
 
@@ -201,10 +204,14 @@ def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[s
         {"__single": single_value, "__is_object": single_value & text.startswith("{")}
     )
     with_obj = flagged.withColumn("__obj", F.when(F.col("__is_object"), F.col("__wrapped")))
+    # A number or literal directly followed by other characters ("123]",
+    # "truex") is a whole JSON value with text behind it, but the parser
+    # rejects the token outright; these prefixes name that case.
+    value_then_text = text.rlike(JSON_NUMBER_PREFIX + ".") | text.rlike(r"^(true|false|null).")
     reason = (
         F.when(F.col("__is_object"), F.lit(None).cast("string"))
         .when(F.col("__single"), F.lit("not_object"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("trailing_text"))
+        .when(F.try_parse_json(text).isNotNull() | value_then_text, F.lit("trailing_text"))
         .otherwise(F.lit("not_json"))
     )
     core = with_core_columns(with_obj, "__obj", "__service", mappings, prefix="$[0]")
