@@ -240,8 +240,33 @@ def partition_by_block(rows: DataFrame, path: str = "source") -> DataFrame:
     keyed = rows.withColumn("__block", block_of("line_no"))
     # A fixed count, not left to adaptive coalescing: the partitions become
     # the stored table's files, and later scans are only as parallel as those.
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartition(n, path, "__block")
+    return keyed.repartition(partition_count(rows), path, "__block")
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
+def partition_count(df: DataFrame) -> int:
+    """Partitions for a table of ``df``'s estimated size.
+
+    About one adaptive advisory size (64 MiB by default) per partition, at
+    least one per core and at most ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    wanted = -(-size // max(advisory, 1))
+    return max(min(cores, cap), min(cap, wanted))
 
 
 def number_valid(classified: DataFrame, start: int = 0) -> DataFrame:
