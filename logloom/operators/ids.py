@@ -2,9 +2,10 @@
 
 A single ``row_number() OVER (ORDER BY path, line_no)`` would run in one
 task. Instead lines are grouped into blocks of at most ``block_size``
-consecutive line numbers of one file. The block table (one row per block) is
-small: its running sum gives each block's first id, and a window partitioned
-by block numbers the lines inside it. A block never holds more than
+consecutive line numbers of one file. The block table (one row per block)
+is small; its running sum, computed in parallel by ``running_totals``, gives
+each block's first id, and a window partitioned by block numbers the lines
+inside it. A block never holds more than
 ``block_size`` lines, so even a file holding a third of all rows is spread
 over many tasks. The result depends only on (path, line_no), not on file
 splits, partitioning or read order.
@@ -18,25 +19,25 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 20
 
 
-def block_offsets(
-    df: DataFrame, path: str = "source", line_no: str = "line_no",
-    block_size: int = DEFAULT_BLOCK_SIZE, start: int = 0,
-) -> DataFrame:
-    """Per (path, block): the id just before the block's first line."""
-    counts = df.groupBy(
-        F.col(path).alias("__path"),
-        F.floor(F.col(line_no) / F.lit(block_size)).alias("__block"),
-    ).agg(F.count(F.lit(1)).alias("__n"))
-    # The block table has one row per block of up to block_size lines: a few per
-    # file. Its running sum is the only global step.
-    running = Window.orderBy("__path", "__block").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return counts.select(
-        "__path",
-        "__block",
-        (F.sum("__n").over(running) - F.col("__n") + F.lit(start)).alias("__offset"),
-    )
+def running_totals(df: DataFrame, order: list[str], weight: str, name: str = "__before") -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows before this one in ``order`` (a total order).
+
+    Computed in parallel: ``orderBy`` range-partitions the rows; a running sum
+    inside each sort partition (a window over one partition's rows) and a
+    prefix over the per-partition totals (one row per partition) give the
+    global running total. No step holds more than one sort partition.
+    """
+    tagged = df.orderBy(*order).withColumn("__m", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("__p", F.shiftright(F.col("__m"), 33))
+    local = Window.partitionBy("__p").orderBy("__m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = tagged.withColumn("__local", F.sum(weight).over(local) - F.col(weight))
+    totals = tagged.groupBy("__p").agg(F.sum(weight).alias("__total"))
+    across = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per sort partition.
+    starts = totals.select("__p", (F.sum("__total").over(across) - F.col("__total")).alias("__start"))
+    return within.join(F.broadcast(starts), "__p").withColumn(
+        name, F.col("__start") + F.col("__local")
+    ).drop("__m", "__p", "__local", "__start")
 
 
 def block_of(line_no, block_size: int = DEFAULT_BLOCK_SIZE):
@@ -65,14 +66,14 @@ def assign_ids(
     # Block sizes are the last row numbers, so both branches share the numbering
     # and its shuffle.
     counts = numbered.groupBy(path, block_col).agg(F.max("__rn").alias("__n"))
-    running = Window.orderBy(path, block_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per block of up to block_size lines. It grows with the number
-    # of files, so it is joined without a forced broadcast: the lines are
-    # already partitioned on the join keys and only this side moves, and AQE
-    # broadcasts it when its measured size is small.
-    offsets = counts.select(
+    # of files, so its running sum is computed in parallel, and it is joined
+    # without a forced broadcast: the lines are already partitioned on the
+    # join keys and only this side moves, and AQE broadcasts it when its
+    # measured size is small.
+    offsets = running_totals(counts, [path, block_col], "__n").select(
         F.col(path).alias("__opath"), F.col(block_col).alias("__oblock"),
-        (F.sum("__n").over(running) - F.col("__n") + F.lit(start)).alias("__offset"),
+        (F.col("__before") + F.lit(start)).alias("__offset"),
     )
     joined = numbered.join(
         offsets,
