@@ -41,7 +41,8 @@ def test_ingest_parses_once_and_shuffles_valid_rows_once(spark):
     classified.unpersist()
     assert "EvalPython" not in physical
     shuffles = [l for l in physical.splitlines() if "Exchange hashpartitioning" in l]
-    assert all("__block" in l for l in shuffles)
+    # Rows move by (source, block); the small block table moves by sort partition for its running sum.
+    assert all("__block" in l or "__p" in l for l in shuffles)
     scans = [l.split("InMemoryTableScan")[1] for l in physical.splitlines() if "InMemoryTableScan" in l]
     # One branch reads whole rows, the block counts read only the keys.
     assert any("raw" in s.split("]")[0] for s in scans)
