@@ -72,3 +72,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder that no earlier call has used."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:8]}")
+
+
+def start_with_partitions(spark: SparkSession, partitions: int | None, start):
+    """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+
+    A stateful streaming query fixes its number of state partitions from
+    this setting when it first starts and keeps it in its checkpoint; the
+    session's own value is restored afterwards.
+    """
+    if not partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)

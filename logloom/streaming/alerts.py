@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.filters import Filter, compile_filter, parse_filter, prepare
-from ..session import configure
+from ..session import configure, start_with_partitions
 from ..sinks.tables import BatchTable
 from ..sources.ndjson import FieldMapping, classify_lines
 
@@ -115,8 +115,13 @@ def run_alerts(
     checkpoint: str,
     lateness: dt.timedelta = dt.timedelta(hours=6),
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the counting job over a stream of line records."""
+    """Start the counting job over a stream of line records.
+
+    ``state_partitions`` sets how many partitions hold the window state
+    (default: the session's ``spark.sql.shuffle.partitions``).
+    """
     configure(spark)
     valid = classify_lines(stream, mappings).where(F.col("reason").isNull()).drop("reason", "line")
     counts = alert_counts(valid, rules, lateness)
@@ -125,12 +130,12 @@ def run_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{batch_id:012d}")
 
-    return (
+    writer = (
         counts.writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_with_partitions(spark, state_partitions, writer.start)
 
 
 def latest_counts(spark: SparkSession, sink_root: str) -> DataFrame:

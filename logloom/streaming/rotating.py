@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..session import configure
+from ..session import configure, start_with_partitions
 from ..sinks.tables import BatchTable
 
 FILE_OPS_SCHEMA = T.StructType(
@@ -115,8 +115,13 @@ def read_file_ops_stream(spark: SparkSession, landing: str, max_files_per_trigge
 
 def follow_rotating_files(
     spark: SparkSession, ops: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the job that turns a stream of file operations into emitted lines."""
+    """Start the job that turns a stream of file operations into emitted lines.
+
+    ``state_partitions`` sets how many partitions hold the per-inode state
+    (default: the session's ``spark.sql.shuffle.partitions``).
+    """
     configure(spark)
     lines = ops.groupBy("inode").applyInPandasWithState(
         follow_inode, LINES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -126,12 +131,12 @@ def follow_rotating_files(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, f"{batch_id:012d}")
 
-    return (
+    writer = (
         lines.writeStream.outputMode("append").foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_with_partitions(spark, state_partitions, writer.start)
 
 
 def emitted_lines(spark: SparkSession, sink_root: str) -> DataFrame:
