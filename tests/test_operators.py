@@ -442,3 +442,22 @@ def test_layout_promotion_skips_case_twins(table):
     assert fields.layout_promotions(layout, logs.columns) == ["worker_id"]
     projected = fields.layout_project(logs, layout)
     assert projected.columns == ["id", "Message", "worker_id", "Worker_ID", "timestamp"]
+
+
+def test_unreadable_views_and_summary(table):
+    logs, model = table
+    saved = [
+        views.SavedView(1, "bad json", "{", (), 0, 1),
+        views.SavedView(2, "bad op", '{"op": "between", "field": "a", "value": 1}', (), 0, 1),
+        views.SavedView(3, "none", "{}", (), 0, 1),
+        views.SavedView(4, "errors", '{"op": "eq", "field": "level", "value": "error"}', (), 0, 1),
+    ]
+    got = {r.view_id: (r.n_rows, r.error) for r in views.evaluate_views(logs, saved).collect()}
+    assert got[1][0] is None and got[1][1] and got[2][0] is None and "between" in got[2][1]
+    assert got[3] == (len(model), None)
+    assert got[4] == (sum(1 for r in model if r[4] == "error"), None)
+    summary = views.view_summary(logs, views.View.of(saved[3].filter_text)).orderBy("position").collect()
+    assert [(r.position, r.name, r.type) for r in summary] == [
+        (1, "id", "bigint"), (2, "source", "string"), (3, "line_no", "bigint"), (4, "timestamp", "timestamp_ntz"),
+        (5, "level", "string"), (6, "message", "string")]
+    assert {r.row_count for r in summary} == {got[4][0]}
