@@ -8,13 +8,14 @@ case. Two documents link when 100 * |intersection| >= 100 * threshold *
    comparison. Nodes that can link share at least one of each other's rarest
    shingles (the prefix filter), and those shared shingles form blocks. Only
    the order of shingles depends on which are frequent, never the result.
-2. Each block names one member as its hub, and members travel to their hubs.
-   A hub with many members is split into cells of bounded size.
-3. In a cell, shingles are hashed into groups and a node's count per group is
-   its point in an R-tree. The summed minima of two points, or of a point and
-   a tree node's upper corner, bound the overlap from above, which prunes
-   subtrees. Surviving pairs are verified on their exact sets, except pairs
-   that other links have already joined.
+2. Shingles are hashed into groups, and a node's count per group is its point.
+   Each block names one member as its hub; members' points meet at the hub in
+   an R-tree. The summed minima of two points, or of a point and a tree node's
+   upper corner, bound the overlap from above. Nodes without a partner within
+   the bound drop out; points are small, so few shingle sets travel at all.
+3. The remaining nodes bring their sets to their hub, in cells of bounded size.
+   There the tree is searched again, and surviving pairs are verified on the
+   exact sets, except pairs that other links have already joined.
 4. Members of a split hub that did not join the hub's own group are compared
    with the hub's other cells too, so no link between groups is lost.
 
@@ -38,10 +39,11 @@ from logloom.llm.components import components
 
 #: Frequent shingles put last in the order of shingles; more only makes blocks smaller.
 FREQUENT = 100_000
-#: Members of a hub compared in one cell.
+#: Members of a hub whose sets, or whose points, are compared in one cell.
 CELL = 64
+POINTS_CELL = 4096
 _LEAF = 16
-_SKETCH = "doc_id bigint, n_shingles bigint, node bigint, check bigint, shingle bigint, times bigint"
+_SKETCH = "doc_id bigint, n_shingles bigint, node bigint, check bigint, counts binary, shingle bigint, times bigint"
 
 
 def _sets(batch: pa.RecordBatch, column: str, size: int) -> list[np.ndarray]:
@@ -53,6 +55,15 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64))[0].astype(np.int64)) if len(shingles) else 0
 
 
+def _groups(size: int) -> int:
+    """Groups for a set of ``size`` shingles: about eight in each, so that sets by chance alike stay below the bound."""
+    return max(16, 1 << (size // 8).bit_length())
+
+
+def _counts(shingles: np.ndarray, groups: int) -> np.ndarray:
+    return np.bincount((shingles >> np.uint64(65 - groups.bit_length())).astype(np.int64), minlength=groups)
+
+
 def _sketch(column: str, size: int):
     """A row for each document, and a row for each shingle that is frequent within its batch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +73,15 @@ def _sketch(column: str, size: int):
             often = times >= 4
             n, more = len(sets), int(often.sum())
             check = [int(np.bitwise_xor.reduce(mix(s ^ np.uint64(77)), initial=0).astype(np.int64)) for s in sets]
+            counts = [_counts(s, _groups(len(s))).astype(np.uint16).tobytes() for s in sets]
             gap, blank = pa.nulls(more, pa.int64()), pa.nulls(n, pa.int64())
             columns = [
                 (batch["doc_id"], gap), (pa.array([len(s) for s in sets], pa.int64()), gap),
                 (pa.array([_node(s) for s in sets], pa.int64()), gap), (pa.array(check, pa.int64()), gap),
+                (pa.array(counts, pa.binary()), pa.nulls(more, pa.binary())),
                 (blank, pa.array(found[often].astype(np.int64))), (blank, pa.array(times[often].astype(np.int64))),
             ]
-            names = ["doc_id", "n_shingles", "node", "check", "shingle", "times"]
+            names = ["doc_id", "n_shingles", "node", "check", "counts", "shingle", "times"]
             yield pa.record_batch([pa.concat_arrays(list(c)) for c in columns], names)
 
     return sketch
@@ -183,6 +196,11 @@ class CountTree:
         return at
 
 
+def _needed(percent: int, sizes: np.ndarray, size: int) -> np.ndarray:
+    """The least overlap with which sets of these sizes link."""
+    return -(-percent * (sizes + size) // (100 + percent))
+
+
 def linked(sets: list[np.ndarray], percent: int, guests: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the sets into their groups, as pairs of positions in ``sets``.
 
@@ -190,10 +208,9 @@ def linked(sets: list[np.ndarray], percent: int, guests: np.ndarray, label: np.n
     only pairs with a guest are compared.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    groups = max(16, 1 << int(np.median(sizes) / 8).bit_length())
-    shift = np.uint64(64 - groups.bit_length() + 1)
+    groups = _groups(int(np.median(sizes)))
     order = np.argsort(sizes, kind="stable")
-    points = np.stack([np.bincount((sets[i] >> shift).astype(np.int64), minlength=groups) for i in order]).astype(np.int32)
+    points = np.stack([_counts(sets[i], groups) for i in order]).astype(np.int32)
     tree, group, found = CountTree(points), label.copy(), []
     turns = np.flatnonzero(guests) if guests.any() else np.arange(len(sets))
     place = np.empty(len(sets), np.int64)
@@ -201,8 +218,7 @@ def linked(sets: list[np.ndarray], percent: int, guests: np.ndarray, label: np.n
     for i in turns.tolist():
         if (group == group[i]).all():
             continue
-        needed = -(-percent * (sizes[i] + sizes[order]) // (100 + percent))
-        for j in order[tree.search(points[place[i]], needed)].tolist():
+        for j in order[tree.search(points[place[i]], _needed(percent, sizes[order], sizes[i]))].tolist():
             if group[i] != group[j]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= percent * (sizes[i] + sizes[j] - common):
@@ -211,6 +227,59 @@ def linked(sets: list[np.ndarray], percent: int, guests: np.ndarray, label: np.n
     return found
 
 
+def partners(counts: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """For each point, the others whose summed minima with it allow a link."""
+    sizes = np.array([c.sum() for c in counts], np.int64)
+    order = np.argsort(sizes, kind="stable")
+    found: list[np.ndarray] = [order[:0]] * len(counts)
+    low = 0
+    # Sets that can link have about the same size, so each run of sizes has a tree with fitting groups.
+    while low < len(order):
+        high = int(np.searchsorted(sizes[order], 2 * sizes[order[low]], "right"))
+        reach = int(np.searchsorted(sizes[order], 2 * sizes[order[low]] * 100 // percent + 1, "right"))
+        some = order[low:reach]
+        groups = min(len(counts[i]) for i in some)
+        points = np.stack([counts[i].reshape(groups, -1).sum(1, dtype=np.int32) for i in some])
+        tree = CountTree(points)
+        for k in range(high - low):
+            near = some[tree.search(points[k], _needed(percent, sizes[some], sizes[some[k]]))]
+            near = near[near != some[k]]
+            found[some[k]] = np.union1d(found[some[k]], near)
+            for j in near[sizes[near] >= sizes[order[high]]].tolist() if high < len(order) else []:
+                found[j] = np.union1d(found[j], some[k : k + 1])
+        low = high
+    return found
+
+
+def _prune(percent: int):
+    """Members with a possible partner; a hub in one cell is replaced by the hubs of the groups that partners form."""
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hubs, nodes = [], []
+        for table in grouped(batches, ["hub", "cell"]):
+            hub, node, cells = table["hub"][0].as_py(), table["node"].to_numpy(), table["cells"][0].as_py()
+            if cells > 1:
+                hubs += [hub] * len(node)
+                nodes += node.tolist()
+                continue
+            near = partners([np.frombuffer(c, np.uint16) for c in table["counts"].to_pylist()], percent)
+            group = np.full(len(node), -1)
+            for i in sorted(range(len(node)), key=lambda i: (-len(near[i]), node[i])):
+                if group[i] < 0 and len(near[i]):
+                    # All that partners reach from here; the start has the most partners and becomes the hub.
+                    group[i], ahead = i, [i]
+                    while ahead:
+                        new = near[ahead.pop()]
+                        new = new[group[new] < 0]
+                        group[new] = i
+                        ahead += new.tolist()
+            kept = np.flatnonzero(group >= 0)
+            hubs += node[group[kept]].tolist()
+            nodes += node[kept].tolist()
+        yield pa.record_batch([pa.array(hubs, pa.int64()), pa.array(nodes, pa.int64())], ["hub", "node"])
+
+    return prune
+
+
 def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = [], []
@@ -246,7 +315,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", column: str = "text"
 
     sketch = sketch.where("shingle is null").drop("shingle", "times")
     full = sketch.where("n_shingles > 0 and doc_id is not null")
-    named = stored(full.groupBy("node", "check", "n_shingles").agg(F.min("doc_id").alias("first_id")), "sets")
+    named = stored(full.groupBy("node", "check", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("counts").alias("counts")), "sets")
 
     packed = rows.where("doc_id is not null").mapInArrow(
         _prefixes("text", size, percent, frequent, buckets), "bucket int, keys binary, nodes binary, sizes binary, many binary"
@@ -255,6 +324,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", column: str = "text"
     weight = shared.groupBy("node").agg(F.count("*").alias("weight"))
     hubs = shared.join(weight, "node").groupBy("block").agg(F.max(F.struct("weight", "node")).alias("hub"))
     members = stored(shared.join(hubs, "block").select(F.col("hub.node").alias("hub"), "node").distinct(), "members")
+    cells = members.groupBy("hub").agg(F.ceil(F.count("*") / POINTS_CELL).cast("int").alias("cells"))
+    points = members.join(cells, "hub").join(named.select("node", "counts"), "node")
+    points = points.withColumn("cell", F.pmod(F.xxhash64("node"), "cells").cast("int"))
+    met = points.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "hub", "cell").sortWithinPartitions("hub", "cell")
+    members = stored(met.mapInArrow(_prune(percent), "hub bigint, node bigint").distinct(), "near")
 
     needed = named.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("first_id").alias("doc_id"))
     texts = rows.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
