@@ -8,10 +8,10 @@ load in parallel. Row indexes (smallest and largest value per row group) and
 Bloom filters on the document id let a reader that looks for few documents
 skip the rest.
 
-Synthetic and natural text alike repeat most of their words, so each task
-encodes a distinct word once. Cutting before a single space between two
-visible characters is safe for byte-level BPE, whose patterns always start a
-new piece there.
+Texts repeat most of their words, so a task encodes each distinct word of a
+batch once. Cutting before a mark that follows a letter,
+after a line end, and before a single space between two visible characters is
+safe for byte-level BPE, whose patterns always start a new piece there.
 
 Odd input: a NULL text is empty and yields only the end id; rows that repeat
 an id are all written, ordered by text; a NULL id sorts first.
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,26 +31,39 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import bucket_count, slices, text_bytes
 
-#: Distinct words a task remembers at a time.
-REMEMBERED = 400_000
+#: Letters are 1, other visible ASCII characters 2.
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = 2
+_KIND[65:91] = _KIND[97:123] = 1
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, the kind of visible character that ends there, and of the one that begins there."""
+    ends, begins = _KIND[data], _KIND[data]
+    # Letters from U+00C0 to U+00FF take two bytes; other characters beyond ASCII are left alone.
+    latin = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    ends[1:][latin] = begins[:-1][latin] = 1
+    return ends, begins
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Offsets at which texts may be cut without changing their ids, text bounds included."""
-    visible = (data > 32) & (data < 127)
-    # Two-byte characters from U+00C0 on are never white space; longer ones may be.
-    lead = (data >= 0xC3) & (data <= 0xDF)
-    last = visible.copy()
-    last[1:] |= lead[:-1]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1 : len(data) - 1] = (data[1:-1] == 32) & last[:-2] & (visible | lead)[2:]
-    cut[np.clip(bounds - 1, 0, None)] = False
+    # A word ends before a mark, and every visible character before a line end.
+    cut[1:-1] = ((ends[:-1] == 1) & (begins[1:] == 2)) | ((ends[:-1] > 0) & (data[1:] == 10))
+    # One space or line end between two visible characters: the space belongs to the second.
+    around = (ends[:-2] > 0) & (begins[2:] > 0)
+    cut[1:-2] |= (data[1:-1] == 32) & around
+    cut[2:-1] |= (data[1:-1] == 10) & around
+    # Near a text's bounds, the neighbours are not all its own.
+    for near in (-1, 1):
+        cut[np.clip(bounds + near, 0, len(data))] = False
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
 class Encoder:
-    """Encodes batches of texts with the text of a tokenizer file."""
+    """Encodes batches of texts, each distinct word once, with the tokenizer that a file's text describes."""
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -60,27 +72,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # A marker's text inside a document is ordinary text, not a marker.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
-        for low in range(0, len(new), 20_000):
-            some = new[low : low + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded, strict=True))
-        return [self.known[w] for w in words]
+        # A token of a byte-level vocabulary has one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of all words, each word's first position in them, each word's number of ids)."""
+        data, bounds = text_bytes(words)
+        ends, begins = _edges(data)
+        # Words that start with a space can stand in one text, which is encoded at once.
+        first = bounds[:-1]
+        joined = (data[first] == 32) & (begins[np.minimum(first + 1, len(data) - 1)] > 0) & (ends[bounds[1:] - 1] > 0)
+        listed, parts, sizes = words.to_pylist(), [], np.zeros(len(words), np.int64)
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        for low in range(0, int(joined.sum()), 20_000):
+            some = order[low : min(low + 20_000, int(joined.sum()))]
+            text = b"".join([listed[i] for i in some.tolist()]).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            reached = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(np.diff(bounds)[some])) + 1
+            sizes[some] = np.diff(reached, prepend=0)
+            parts.append(ids)
+        rest = [listed[i].decode() for i in np.flatnonzero(~joined).tolist()]
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        sizes[~joined] = list(map(len, alone))
+        parts += [np.array(ids, np.uint32) for ids in alone]
+        at = np.zeros(len(words), np.int64)
+        at[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate([*parts, np.zeros(0, np.uint32)]), at, sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, offset of each text's ids and the end); each text ends with ``end_id``."""
         data, bounds = text_bytes(texts)
-        cuts = _word_cuts(data, bounds)
+        if not len(data):
+            return np.full(len(texts), end_id, np.uint32), np.arange(len(texts) + 1)
+        cuts = _word_cuts(data, bounds, *_edges(data))
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        found = self._ids(coded.dictionary.to_pylist())
-        own = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, at = np.frombuffer(b"".join(found), np.uint32), np.cumsum(own) - own
+        flat, at, own = self._words(coded.dictionary)
         which = coded.indices.to_numpy()
         sizes = own[which]
         before = np.concatenate([[0], np.cumsum(sizes)])
@@ -95,7 +124,7 @@ class Encoder:
 def _encode(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 8 << 20):
             ids, offsets = encoder.encode(batch["text"], end_id)
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))
             columns = [pa.array(np.full(len(batch), part, np.int32)), batch["doc_id"], pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)), lists]
