@@ -49,20 +49,21 @@ def go_layout_to_spark(layout: str) -> str:
             out.append(f"'{text}'")
             literal.clear()
 
+    supported = dict(GO_TOKENS)
+    tokens = sorted([*supported, *UNSUPPORTED_GO_TOKENS], key=len, reverse=True)
     i = 0
     while i < len(layout):
-        for token, pattern in GO_TOKENS:
-            if layout.startswith(token, i):
-                flush()
-                out.append(pattern)
-                i += len(token)
-                break
-        else:
-            for token in UNSUPPORTED_GO_TOKENS:
-                if layout.startswith(token, i):
-                    raise LayoutFormatError(f"unsupported time layout token {token!r} in {layout!r}")
+        # The longest token decides, so that January is not read as Jan and some text.
+        token = next((t for t in tokens if layout.startswith(t, i)), None)
+        if token is None:
             literal.append(layout[i])
             i += 1
+        elif token in supported:
+            flush()
+            out.append(supported[token])
+            i += len(token)
+        else:
+            raise LayoutFormatError(f"unsupported time layout token {token!r} in {layout!r}")
     flush()
     return "".join(out)
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import with_json_fields
+from ..sources.ndjson import service_of
 from .filters import Filter, apply_filter, parse_filter
 from .graph import connected_components
+from .views import with_position
 
 CORE_COLUMNS = ("id", "source", "line_no", "timestamp", "level", "message", "raw")
 
@@ -233,3 +235,41 @@ def run_saved_query(spark: SparkSession, logs: DataFrame, name: str, templates=N
     if name not in table:
         raise KeyError(f"no saved query {name!r}")
     return spark.sql(table[name], args=params, logs=logs)
+
+
+def message_templates(logs: DataFrame) -> DataFrame:
+    """Messages reduced to templates: words with a digit become ``<*>``, and one space joins words."""
+    words = F.filter(F.split("message", r"[ \t\r\n]+"), lambda w: w != "")
+    template = F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w)), " ")
+    return logs.where(F.col("message").isNotNull()).groupBy(template.alias("template")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("message").alias("n_messages"),
+        F.countDistinct(service_of(F.col("source"))).alias("n_services"),
+        F.count_if(F.coalesce(F.lower("level") == "error", F.lit(False))).alias("n_errors"),
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), F.min("id").alias("example_id"),
+    )
+
+
+def trace_service_graph(logs: DataFrame) -> DataFrame:
+    """How often one service follows another within a trace, with traces, errors and the mean gap.
+
+    All lines are numbered in (trace, time, id) order by one parallel sort,
+    and each line meets the next by its number, so a trace of any size is
+    spread over many tasks.
+    """
+    parsed, r = with_json_fields(logs.where(F.col("timestamp").isNotNull()), ["trace_id", "app_id"])
+    lines = parsed.select(
+        "id", "timestamp", r.text("trace_id").alias("trace"), r.text("app_id").alias("service"),
+        F.coalesce(F.lower("level") == "error", F.lit(False)).alias("failed"),
+    ).where("trace is not null and service is not null")
+    placed = with_position(lines, [F.col("trace"), F.col("timestamp"), F.col("id")])
+    later = placed.select(
+        (F.col("pos") - 1).alias("pos"), F.col("trace").alias("later_trace"), F.col("service").alias("to_service"),
+        F.col("timestamp").alias("later"), F.col("failed").alias("later_failed"),
+    )
+    hops = placed.join(later, "pos").where("trace = later_trace and service != to_service")
+    gap = F.unix_micros(F.col("later").cast("timestamp")) - F.unix_micros(F.col("timestamp").cast("timestamp"))
+    return hops.groupBy(F.col("service").alias("from_service"), "to_service").agg(
+        F.count(F.lit(1)).alias("n_hops"), F.countDistinct("trace").alias("n_traces"),
+        F.count_if("later_failed").alias("n_errors"), F.avg(gap).alias("avg_gap_us"),
+    )

@@ -24,13 +24,14 @@ neither ``ne`` nor ``not eq``.
 from __future__ import annotations
 
 import json
+import math
 import operator
 from dataclasses import dataclass
 from dataclasses import field as dc_field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +129,16 @@ def Not(child: Filter) -> Filter:
     return Filter("not", children=(child,))
 
 
+def check_pattern(pattern: str) -> None:
+    """Raise FilterError for a regular expression that the session's SQL functions cannot use."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        try:
+            spark.range(1).select(F.lit("").rlike(pattern)).collect()
+        except Exception as e:
+            raise FilterError(f"unreadable pattern {pattern!r}") from e
+
+
 def parse_filter(spec: str | dict | None) -> Filter:
     """Read a filter tree from its JSON form; raises FilterError when it cannot."""
     if spec is None:
@@ -157,6 +168,8 @@ def _from_obj(obj) -> Filter:
             raise FilterError(f"{op} on {name!r}: value must be a string, number or boolean")
         if op in ("contains", "match") and not isinstance(value, str):
             raise FilterError(f"{op} on {name!r} needs a string value")
+        if op == "match":
+            check_pattern(value)
         return Filter(op, name, value)
     if op in NODE_OPS:
         children = obj.get("children", [])
@@ -226,6 +239,9 @@ def _leaf(f: Filter, r: FieldResolver) -> Column:
     if op == "match":
         return r.text(name).rlike(v)
     cmp = _COMPARE[op]
+    if isinstance(v, int) and not -(1 << 63) <= v < 1 << 63:
+        # Beyond 64 bits, values compare as floating-point numbers.
+        v = float(v) if abs(v) < 1 << 1023 else math.inf if v > 0 else -math.inf
     if isinstance(v, bool):
         return cmp(r.boolean(name), F.lit(v))
     if isinstance(v, int):

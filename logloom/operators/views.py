@@ -11,17 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_work_dir
 from .filters import Filter, FilterError, FieldResolver, compile_filter, parse_filter, prepare
 
-# Pages that end within this many rows are cut with a bounded top-k; deeper
-# pages use the parallel position numbering instead of a per-task heap.
-TOP_K_LIMIT = 100_000
-
 
 @dataclass(frozen=True)
 class Sort:
@@ -95,26 +91,26 @@ def filtered_with_keys(logs: DataFrame, view: View) -> tuple[DataFrame, list[Col
     return staged, order + [F.col("id").asc()]
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "pos", keep: list[str] | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order), in parallel.
 
     ``orderBy`` range-partitions on sampled bounds and sorts each partition;
     a monotonically increasing id then numbers rows inside each partition.
-    Partition counts (one row per partition) are summed into offsets and
-    joined back. Ties are impossible because the order ends with a unique key.
+    The sorted rows are stored once, because another run of the sort may draw
+    other bounds; the partition counts (one row per partition) and the result
+    are both read from that copy. ``keep`` names the columns to store.
     """
-    tagged = df.orderBy(*order).withColumn("__m", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("__m"), 33)
-    counts = tagged.groupBy(part.alias("__p")).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__m0")
-    )
-    running = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select("__p", "__m0", (F.sum("__n").over(running) - F.col("__n")).alias("__before"))
-    # One row per partition of the sort: small by construction.
-    joined = tagged.withColumn("__p", part).join(F.broadcast(offsets), "__p")
-    return joined.withColumn(
-        name, (F.col("__before") + F.col("__m") - F.col("__m0") + F.lit(1)).cast("bigint")
-    ).drop("__p", "__m", "__m0", "__before")
+    spark = df.sparkSession
+    columns = [F.col(f"`{c}`") for c in (keep or df.columns)]
+    ordered = df.orderBy(*order).select(*columns, F.monotonically_increasing_id().alias("__row"))
+    path = new_work_dir(spark, "sorted")
+    ordered.write.parquet(path)
+    rows = spark.read.schema(ordered.schema).parquet(path).withColumn("__part", F.shiftright("__row", 33))
+    counts = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__row").alias("__first"))
+    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shifts = counts.select("__part", (F.sum("__size").over(running) - F.col("__size") - F.col("__first") + 1).alias("__shift"))
+    # One row per partition of the sort.
+    return rows.join(F.broadcast(shifts), "__part").select(*columns, (F.col("__row") + F.col("__shift")).cast("bigint").alias(name))
 
 
 def set_view(logs: DataFrame, view: View) -> DataFrame:
@@ -137,12 +133,8 @@ def get_page(logs: DataFrame, view: View, offset: int, size: int) -> DataFrame:
     staged, order = filtered_with_keys(logs, view)
     if size == 0:
         return staged.select(*cols, F.lit(None).cast("bigint").alias("pos")).limit(0)
-    if offset + size <= TOP_K_LIMIT:
-        top = staged.orderBy(*order).limit(offset + size)
-        numbered = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.where(F.col("pos") > offset).select(*cols, "pos")
-    positioned = with_position(staged, order)
-    return positioned.where((F.col("pos") > offset) & (F.col("pos") <= offset + size)).select(*cols, "pos")
+    page = with_position(staged, order, keep=["id"]).where((F.col("pos") > offset) & (F.col("pos") <= offset + size))
+    return logs.join(page, "id").select(*cols, "pos")
 
 
 def page_keyset(logs: DataFrame, last_id: int = 0, size: int = 20) -> DataFrame:
@@ -233,70 +225,56 @@ def evaluate_views(logs: DataFrame, views: list[SavedView]) -> DataFrame:
     return meta.join(counts, "view_id", "left").select("view_id", "name", "n_rows", "error")
 
 
+def _sort_text(r: FieldResolver, s: Sort) -> Column:
+    """A sort value as text that sorts as the value does, so that keys of all views fit one column.
+
+    Values are written in hexadecimal, with the digits reversed for a
+    descending key. A closing mark makes shorter values sort before longer
+    ones that start alike (after them if descending). NULL comes last.
+    """
+    if r.is_column(s.field) and s.field in ("timestamp", "id"):
+        value = r.column(s.field)
+        number = F.unix_micros(value.cast("timestamp")) if s.field == "timestamp" else value.cast("bigint")
+        digits = F.lpad(F.hex(number.bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    else:
+        digits = F.hex(r.text(s.field))
+    if s.desc:
+        digits = F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.coalesce(F.concat(F.lit("0"), digits, F.lit("~" if s.desc else " ")), F.lit("1"))
+
+
 def pages_of_views(logs: DataFrame, saved: list[SavedView]) -> DataFrame:
-    """(view_id, pos, id) of every saved view's page, from one scan of the table.
+    """(view_id, pos, id) of every saved view's page, from one scan and one sort.
 
-    One projection computes, per row, the match flag of every view and the
-    text of every sort field, with a single parse of ``raw``; it is kept
-    (memory, then disk) and every view's count and page are computed on that
-    narrow table. Pages ending within ``TOP_K_LIMIT`` rows are bounded
-    top-k; deeper pages use the parallel position numbering.
+    Each row of the table gives one row for every view that it matches, with
+    that view's sort key as text. One parallel sort by view and key numbers
+    them all; a view's positions count from its own first row.
     """
-    spark = logs.sparkSession
-    parsed_views: list[tuple[SavedView, View]] = []
+    pages, names = [], []
     for sv in saved:
         try:
-            parsed_views.append((sv, View.of(sv.filter_text, sv.sorts)))
+            view = View.of(sv.filter_text, sv.sorts)
         except FilterError:
             continue
-    names: list[str] = []
-    for _, v in parsed_views:
-        for n in v.fields():
-            if n not in names:
-                names.append(n)
+        if sv.page_size:
+            pages.append((sv, view))
+            names += [n for n in view.fields() if n not in names]
+    if not pages:
+        return logs.sparkSession.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
     parsed, r = prepare(logs, names)
-    sort_fields: list[str] = []
-    for _, v in parsed_views:
-        for s in v.sorts:
-            if s.field not in sort_fields:
-                sort_fields.append(s.field)
-    key_cols = {}
-    for i, f in enumerate(sort_fields):
-        if r.is_column(f) and f in ("timestamp", "id"):
-            key_cols[f] = r.column(f)
-        else:
-            key_cols[f] = r.text(f)
-    flags = {f"__m{i}": F.coalesce(compile_filter(v.filter, r), F.lit(False)) for i, (_, v) in enumerate(parsed_views)}
-    narrow = parsed.select(
-        "id", *[c.alias(f"__s{i}") for i, c in enumerate(key_cols.values())], *[c.alias(n) for n, c in flags.items()]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts_row = narrow.agg(*[F.count_if(F.col(n)).alias(n) for n in flags]).collect()[0] if flags else {}
-        index = {f: f"__s{i}" for i, f in enumerate(sort_fields)}
-        parts = []
-        for i, (sv, v) in enumerate(parsed_views):
-            total = counts_row[f"__m{i}"]
-            if sv.page_size == 0 or sv.page_offset >= total:
-                continue
-            rows = narrow.where(F.col(f"__m{i}"))
-            order = [
-                (F.col(index[s.field]).desc_nulls_last() if s.desc else F.col(index[s.field]).asc_nulls_last())
-                for s in v.sorts
-            ] + [F.col("id").asc()]
-            lo, hi = sv.page_offset, sv.page_offset + sv.page_size
-            if hi <= TOP_K_LIMIT:
-                top = rows.orderBy(*order).limit(hi)
-                page = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-            else:
-                page = with_position(rows, order)
-            page = page.where((F.col("pos") > lo) & (F.col("pos") <= hi))
-            parts.append(page.select(F.lit(sv.view_id).cast("bigint").alias("view_id"), "pos", "id"))
-        if not parts:
-            return spark.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        # Written out before the narrow table is released.
-        return out.checkpoint()
-    finally:
-        narrow.unpersist()
+    matches = [
+        F.when(compile_filter(v.filter, r), F.struct(
+            F.lit(sv.view_id).cast("bigint").alias("view_id"), F.concat(F.lit(""), *[_sort_text(r, s) for s in v.sorts]).alias("key")
+        ))
+        for sv, v in pages
+    ]
+    rows = parsed.select("id", F.explode(F.array_compact(F.array(*matches))).alias("match")).select("id", "match.view_id", "match.key")
+    placed = with_position(rows, [F.col("view_id"), F.col("key"), F.col("id")], "__at", keep=["view_id", "id"])
+    # One row per saved view.
+    first = placed.groupBy("view_id").agg(F.min("__at").alias("__start"))
+    bounds = logs.sparkSession.createDataFrame(
+        [(sv.view_id, sv.page_offset, sv.page_size) for sv, _ in pages], "view_id BIGINT, __offset BIGINT, __size BIGINT"
+    )
+    wanted = placed.join(F.broadcast(first.join(bounds, "view_id")), "view_id")
+    wanted = wanted.withColumn("pos", F.col("__at") - F.col("__start") + 1)
+    return wanted.where((F.col("pos") > F.col("__offset")) & (F.col("pos") - F.col("__offset") <= F.col("__size"))).select("view_id", "pos", "id")

@@ -91,10 +91,12 @@ def load_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log table from JSON-array export files."""
+    """The log table from JSON-array export files; what is rejected is written to a quarantine table."""
     configure(spark)
     files = read_table(spark, tables_dir, "array_files")
-    return json_array.load_json_array(spark, files, _mappings(spark, tables_dir)).logs
+    loaded = json_array.load_json_array(spark, files, _mappings(spark, tables_dir))
+    loaded.quarantine.write.parquet(new_work_dir(spark, "array-quarantine"))
+    return loaded.logs
 
 
 def json_array_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +208,7 @@ def _every_97th(logs: DataFrame) -> DataFrame:
 
 
 def get_record(spark: SparkSession, tables_dir: str, ids: DataFrame | list[int] | None = None) -> DataFrame:
-    """Full records of the requested ids (by default every 97th id)."""
+    """Full records of the requested ids (by default every 97th id); unknown ids are written to a table of errors."""
     logs = _logs(spark, tables_dir)
     if ids is None:
         wanted = _every_97th(logs)
@@ -214,15 +216,18 @@ def get_record(spark: SparkSession, tables_dir: str, ids: DataFrame | list[int]
         wanted = ids
     else:
         wanted = spark.createDataFrame([(int(i),) for i in ids], "id BIGINT")
-    found, _missing = fields.get_record(logs, wanted)
+    found, missing = fields.get_record(logs, wanted)
+    missing.write.parquet(new_work_dir(spark, "unknown-ids"))
     return found
 
 
-def get_record_errors(spark: SparkSession, tables_dir: str, ids: list[int]) -> DataFrame:
-    """Requested ids that are not in the log table."""
-    logs = _logs(spark, tables_dir)
-    wanted = spark.createDataFrame([(int(i),) for i in ids], "id BIGINT")
-    return fields.get_record(logs, wanted)[1]
+def get_record_errors(spark: SparkSession, tables_dir: str, ids: DataFrame | list[int] | None = None) -> DataFrame:
+    """Requested ids (by default all of ``record_requests``) that are not in the log table."""
+    if ids is None:
+        ids = read_table(spark, tables_dir, "record_requests").select("line_id")
+    elif not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(int(i),) for i in ids], "id BIGINT")
+    return fields.get_record(_logs(spark, tables_dir), ids)[1].select("id")
 
 
 def typed_values(spark: SparkSession, tables_dir: str, field: str = "mixed", kind: str = "int") -> DataFrame:
@@ -370,6 +375,16 @@ def search_messages(spark, tables_dir, terms=("cache", "miss", "timeout"), mode=
     return analytics.search_messages(_logs(spark, tables_dir), terms, mode)
 
 
+def message_templates(spark, tables_dir):
+    """Log messages grouped by template, so that messages that differ only in numbers and ids count as one."""
+    return analytics.message_templates(_logs(spark, tables_dir))
+
+
+def trace_service_graph(spark, tables_dir):
+    """Which service follows which within a trace."""
+    return analytics.trace_service_graph(_logs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- views
 
 

@@ -44,7 +44,7 @@ def explode_array_files(files: DataFrame, mappings: list[FieldMapping]) -> tuple
     is_array = F.col("__wrapped").isNotNull() & F.col("__keyed_ok") & F.col("__text").startswith("[")
     flagged = checked.withColumn("__ok", is_array)
     rejected = flagged.where(~F.col("__ok")).select(
-        "path", F.lit(None).cast("bigint").alias("line_no"), F.lit("not_json_array").alias("reason"),
+        "path", F.lit(None).cast("bigint").alias("line_no"), F.lit("not_array").alias("reason"),
         F.lit(None).cast("string").alias("element"),
     )
     accepted = flagged.where(F.col("__ok")).select(

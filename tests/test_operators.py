@@ -190,13 +190,44 @@ def test_pages_concatenate_to_view(table):
     assert views.get_page(logs, view, 0, 0).count() == 0
 
 
-def test_deep_page_uses_parallel_positions(table, monkeypatch):
-    logs, _ = table
+def test_view_over_many_partitions_keeps_every_row(spark):
+    # Made-up records; their texts make the sort's own copy differ in width from the counts'.
+    raw = F.concat(F.lit('{"k": "'), F.xxhash64("id").cast("string"), F.lit('"}'))
+    logs = spark.range(1, 120_001, numPartitions=16).select(
+        "id", F.lit("/logs/a/b.log").alias("source"), F.col("id").alias("line_no"), F.lit(None).cast("timestamp_ntz").alias("timestamp"),
+        F.lit("info").alias("level"), F.xxhash64("id").cast("string").alias("message"), raw.alias("raw"),
+    )
     view = views.View.of("{}", [("message", False)])
-    shallow = [r.id for r in views.get_page(logs, view, 5000, 30).orderBy("pos").collect()]
-    monkeypatch.setattr(views, "TOP_K_LIMIT", 10)
-    deep = [r.id for r in views.get_page(logs, view, 5000, 30).orderBy("pos").collect()]
-    assert shallow == deep
+    whole = {r.pos: r.id for r in views.set_view(logs, view).select("pos", "id").collect()}
+    assert sorted(whole) == list(range(1, 120_001)) and len(set(whole.values())) == 120_000
+    page = {r.pos: r.id for r in views.get_page(logs, view, 110_000, 30).collect()}
+    assert page == {p: whole[p] for p in range(110_001, 110_031)}
+
+
+def test_patterns_and_long_numbers_in_filters(spark, table):
+    logs, _ = table
+    with pytest.raises(filters.FilterError):
+        filters.parse_filter('{"op": "match", "field": "message", "value": "("}')
+    assert filters.apply_filter(logs, filters.Lt("id", 10**30)).count() == logs.count()
+    assert filters.apply_filter(logs, filters.Gt("user_id", 10**400)).count() == 0
+
+
+@pytest.mark.parametrize("layout", ["January 2006", "Monday", "15:04:05.000000000", "MST"])
+def test_unsupported_time_tokens_fail(layout):
+    with pytest.raises(ValueError):
+        go_layout_to_spark(layout)
+
+
+def test_message_templates_and_service_graph(spark):
+    # Made-up lines of one trace through two services.
+    rows = [(i, "/logs/a/x.log", i, f"2025-03-01 00:00:0{i}", level, message, f'{{"trace_id": "t", "app_id": "{app}"}}')
+            for i, level, message, app in [(1, "info", "took 5 ms", "a"), (2, "ERROR", "took  7 ms", "b"), (3, None, None, "a")]]
+    logs = spark.createDataFrame(rows, "id BIGINT, source STRING, line_no BIGINT, timestamp STRING, level STRING, message STRING, raw STRING")
+    logs = logs.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    found = analytics.message_templates(logs).collect()
+    assert [(r.template, r.n_lines, r.n_messages, r.n_services, r.n_errors, r.example_id) for r in found] == [("took <*> ms", 2, 2, 1, 1, 1)]
+    hops = sorted(tuple(r) for r in analytics.trace_service_graph(logs).collect())
+    assert hops == [("a", "b", 1, 1, 1, 1e6), ("b", "a", 1, 1, 0, 1e6)]
 
 
 def test_evaluate_views_counts(table, spark):
