@@ -124,7 +124,7 @@ class Encoder:
 def _encode(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 16 << 20):
             ids, offsets = encoder.encode(batch["text"], end_id)
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))
             columns = [pa.array(np.full(len(batch), part, np.int32)), batch["doc_id"], pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)), lists]
