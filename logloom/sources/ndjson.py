@@ -252,21 +252,23 @@ def _bytes(text: str) -> int:
 
 
 def partition_count(df: DataFrame) -> int:
-    """Partitions for a table of ``df``'s estimated size.
+    """Partitions for a table made from the inputs of ``df``.
 
-    About one adaptive advisory size (64 MiB by default) per partition, at
-    least one per core and at most ``spark.sql.shuffle.partitions``.
+    About one adaptive advisory size (64 MiB by default) per partition, and at
+    least one per core, so partitions keep their size however much there is.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        # The sizes of what is read; estimates of joins multiply those of their sides.
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
-        return cap
-    wanted = -(-size // max(advisory, 1))
-    return max(min(cores, cap), min(cap, wanted))
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if any(size >= 1 << 60 for size in sizes):
+        # Spark's mark for an input of unknown size.
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, -(-sum(sizes) // max(advisory, 1)))
 
 
 def number_valid(classified: DataFrame, start: int = 0) -> DataFrame:
