@@ -121,8 +121,11 @@ def record_kind_checks(text: Column) -> tuple[Column, Column]:
     the text holds a second value or closes a bracket early, whichever way
     the array form let it through. That second form only guards structure,
     so it uses the cheaper streaming parser behind ``json_object_keys``.
-    Returns (array-wrapped variant, object-form ok).
+    Where the text starts with an object, the array form lets something
+    through only if a ``]`` or ``,`` follows a ``}``, so most records are
+    parsed once. Returns (array-wrapped variant, object-form ok).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     keyed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return wrapped, keyed.isNotNull()
+    plain_object = text.startswith("{") & ~text.rlike(r"\}[ \t\r\n]*[\],]")
+    return wrapped, F.when(plain_object, F.lit(True)).otherwise(keyed.isNotNull())

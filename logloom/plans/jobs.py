@@ -25,12 +25,17 @@ from ..session import configure, new_work_dir
 from ..sinks import files as sink_files
 from ..sinks.tiers import IncrementalLogTable, TieredLogTable
 from ..sources import inferred, json_array, ndjson
-from .tables import log_table, read_table, stored_logs
+from .tables import log_table, read_table, replace_log_table, stored_logs
 
 
-def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _logs(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     configure(spark)
-    return log_table(spark, tables_dir)
+    return log_table(spark, tables_dir, since, until)
+
+
+def _recent_days(spark: SparkSession, tables_dir: str, now, interval: dt.timedelta) -> DataFrame:
+    """The log table from the day on that holds the time ``interval`` before ``now``."""
+    return _logs(spark, tables_dir, since=as_timestamp_literal(now) - interval)
 
 
 def _mappings(spark: SparkSession, tables_dir: str):
@@ -133,12 +138,12 @@ def incremental_load(spark: SparkSession, tables_dir: str, cutoff=dt.datetime(20
 
 def top_error_messages(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours: float = 24, k: int = 20) -> DataFrame:
     """The most frequent error messages of the last day."""
-    return reports.top_error_messages(_logs(spark, tables_dir), now=now, hours=hours, k=k)
+    return reports.top_error_messages(_recent_days(spark, tables_dir, now, dt.timedelta(hours=hours)), now=now, hours=hours, k=k)
 
 
 def recent_errors(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, interval=dt.timedelta(hours=1), k: int = 100) -> DataFrame:
     """The latest error lines of the last hour with request context."""
-    return reports.recent_errors(_logs(spark, tables_dir), now=now, interval=interval, k=k)
+    return reports.recent_errors(_recent_days(spark, tables_dir, now, interval), now=now, interval=interval, k=k)
 
 
 def level_counts_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def slow_requests(spark: SparkSession, tables_dir: str, ms: float = 250) -> Data
 
 def p95_latency_by_endpoint(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, interval=dt.timedelta(hours=1)) -> DataFrame:
     """Exact P95 request duration per endpoint over the last hour."""
-    return reports.p95_latency_by_endpoint(_logs(spark, tables_dir), now=now, interval=interval)
+    return reports.p95_latency_by_endpoint(_recent_days(spark, tables_dir, now, interval), now=now, interval=interval)
 
 
 # ---------------------------------------------------------------- fields
@@ -256,7 +261,7 @@ def open_with_layout(spark: SparkSession, tables_dir: str, layout: str = "defaul
 
 
 def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top: int = 10) -> DataFrame:
-    """Fields to promote by query usage; the stored table is rewritten with them promoted."""
+    """Fields to promote by query usage; the stored log table gets a new version with them promoted."""
     usage = analytics.field_usage(read_table(spark, tables_dir, "query_log"))
     chosen = analytics.auto_promote(usage, min_uses=min_uses, top=top)
     names = [r["field"] for r in chosen.collect()]
@@ -268,7 +273,7 @@ def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top:
             safe.append(n)
         except fields.PromotionError:
             continue
-    fields.promote_fields(logs, safe).write.parquet(new_work_dir(spark, "auto-promoted"))
+    replace_log_table(spark, tables_dir, fields.promote_fields(logs, safe))
     return chosen
 
 
@@ -356,7 +361,7 @@ def filter_json_field(spark, tables_dir, key="deployment_id", value="dep-002"):
 
 def filter_time_range(spark, tables_dir, lo=dt.datetime(2025, 3, 5), hi=dt.datetime(2025, 3, 6)):
     """Rows with lo < timestamp (<= hi when given)."""
-    logs = _logs(spark, tables_dir)
+    logs = _logs(spark, tables_dir, as_timestamp_literal(lo), None if hi is None else as_timestamp_literal(hi))
     cond = F.col("timestamp") > F.lit(as_timestamp_literal(lo)).cast("timestamp_ntz")
     if hi is not None:
         cond = cond & (F.col("timestamp") <= F.lit(as_timestamp_literal(hi)).cast("timestamp_ntz"))
@@ -365,7 +370,7 @@ def filter_time_range(spark, tables_dir, lo=dt.datetime(2025, 3, 5), hi=dt.datet
 
 def filter_recent(spark, tables_dir, now=DEFAULT_NOW, interval=dt.timedelta(hours=1)):
     """Rows of the last ``interval`` before ``now`` (later timestamps match too)."""
-    logs = _logs(spark, tables_dir)
+    logs = _recent_days(spark, tables_dir, now, interval)
     since = as_timestamp_literal(now) - interval
     return logs.where(F.col("timestamp") > F.lit(since).cast("timestamp_ntz"))
 

@@ -8,13 +8,14 @@ that needs it, so that parsing and id assignment are paid for once.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import configure, work_dir
-from ..sources.ndjson import LOG_LINES_SCHEMA, IngestResult, ingest_log_lines, read_log_table
+from ..session import configure, new_work_dir, work_dir
+from ..sources.ndjson import LOG_LINES_SCHEMA, IngestResult, ingest_log_lines, read_log_table, write_by_day
 
 _LOCK = threading.Lock()
 _STORED: dict[tuple[str, str], IngestResult] = {}
@@ -56,6 +57,27 @@ def stored_logs(spark: SparkSession, tables_dir: str) -> IngestResult:
     return found
 
 
-def log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The canonical log table of a folder (stored once, read back)."""
-    return read_log_table(spark, stored_logs(spark, tables_dir).table_path)
+def log_table(
+    spark: SparkSession, tables_dir: str, since: dt.datetime | None = None, until: dt.datetime | None = None,
+) -> DataFrame:
+    """The canonical log table of a folder (stored once, read back), or only its days from ``since`` to ``until``."""
+    return read_log_table(spark, stored_logs(spark, tables_dir).table_path, since, until)
+
+
+def promoted_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log table with the columns that have been promoted in storage."""
+    found = stored_logs(spark, tables_dir)
+    return read_log_table(spark, found.table_path, schema=found.schema)
+
+
+def replace_log_table(spark: SparkSession, tables_dir: str, logs: DataFrame) -> None:
+    """Make ``logs``, the log table with more columns, the stored version.
+
+    It is written in full beside the old version before readers are pointed
+    to it, so a failed write changes nothing and running readers finish.
+    """
+    found = stored_logs(spark, tables_dir)
+    path = new_work_dir(spark, "logs")
+    write_by_day(logs, path)
+    with _LOCK:
+        found.table_path, found.schema = path, logs.schema

@@ -13,7 +13,8 @@ to a quarantine table with the reason.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -283,6 +284,18 @@ class IngestResult:
     quarantine: DataFrame
     table_path: str
     quarantine_path: str
+    #: The stored table's columns; promoted fields come after the core ones.
+    schema: T.StructType = field(default_factory=lambda: LOG_SCHEMA)
+
+
+def write_by_day(logs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store a log table partitioned by ``log_date`` (UTC day; NULL timestamps in a NULL day).
+
+    Rows are gathered by day first, and adaptive execution splits large days
+    and joins small ones, so a day has as many files as its size needs.
+    """
+    dated = logs.withColumn("log_date", F.to_date("timestamp"))
+    dated.hint("rebalance", F.col("log_date")).write.mode(mode).partitionBy("log_date").parquet(path)
 
 
 def ingest_log_lines(
@@ -295,7 +308,8 @@ def ingest_log_lines(
 ) -> IngestResult:
     """Parse ``lines`` (path, line_no, line) into the log table and the quarantine table.
 
-    Both are written as Parquet; the written tables are returned read back.
+    Both are written as Parquet, the log table by day; the written tables are
+    returned read back.
     Fails when the input holds no line.
     """
     configure(spark)
@@ -310,7 +324,7 @@ def ingest_log_lines(
             .select(F.col("source").alias("path"), "line_no", "reason", "line")
             .write.mode(mode).parquet(quarantine_path)
         )
-        number_valid(classified).write.mode(mode).parquet(table_path)
+        write_by_day(number_valid(classified), table_path, mode)
     finally:
         classified.unpersist()
     return IngestResult(
@@ -321,9 +335,22 @@ def ingest_log_lines(
     )
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """Open a stored log table."""
-    return spark.read.parquet(path)
+def read_log_table(
+    spark: SparkSession, path: str, since: dt.datetime | None = None, until: dt.datetime | None = None,
+    schema: T.StructType = LOG_SCHEMA,
+) -> DataFrame:
+    """Open a stored log table.
+
+    With ``since`` or ``until`` only the days between them are read: whole
+    days, so the caller still filters by time, and no line without a timestamp.
+    Parquet statistics skip nothing for TIMESTAMP_NTZ columns; days do.
+    """
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("log_date", T.DateType())])).parquet(path)
+    if since is not None:
+        stored = stored.where(F.col("log_date") >= F.lit(since.date()))
+    if until is not None:
+        stored = stored.where(F.col("log_date") <= F.lit(until.date()))
+    return stored.drop("log_date")
 
 
 def build_log_frame(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
@@ -356,9 +383,12 @@ def number_split_lines(tagged: DataFrame) -> DataFrame:
     )
 
 
-def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_ndjson_files(spark: SparkSession, paths: list[str] | str, log: Column | None = None) -> DataFrame:
     """Read NDJSON files as (path, line_no, line), with 1-based line numbers per file.
 
+    Where one log is kept in several files, ``log`` gives the log's path from
+    the file's ``path``; lines are then numbered through its files in name order.
+
     Lines split on LF only, so CRs stay in the text for ``clean_line``. Line
     numbers come from per-split counts (``number_split_lines``); no file is
     read by one task. The scan is read twice (counts, then lines); a
@@ -366,9 +396,10 @@ def read_ndjson_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     configure(spark)
     raw = spark.read.option("lineSep", "\n").text(paths)
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("__split"),
+    files = raw.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    tagged = files.select(
+        (F.col("path") if log is None else log).alias("path"),
+        F.struct("path", "start").alias("__split"),
         F.monotonically_increasing_id().alias("__m"),
         F.col("value").alias("line"),
     )

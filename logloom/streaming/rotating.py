@@ -12,7 +12,9 @@ never emitted.
 The state per inode (its path, the unfinished fragment, the next line
 number and the last operation applied) lives in Spark's state store, keyed
 by inode, so a restarted query resumes from stored positions. Operations at
-or below the last applied ``op_id`` are duplicates and are ignored.
+or below the last applied ``op_id`` are duplicates and are ignored. That
+number outlives a delete, so an operation delivered again later is still
+known; file systems use inodes again, which bounds what is remembered.
 """
 
 from __future__ import annotations
@@ -69,8 +71,7 @@ def follow_inode(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     else:
         path, followed, fragment, next_seq, last_op = None, False, "", 1, -1
     ops = pd.concat(list(batches), ignore_index=True).sort_values("op_id", kind="stable")
-    out_seq, out_line = [], []
-    deleted = False
+    out_seq, out_path, out_line = [], [], []
     for op_id, op, op_path, data in zip(ops["op_id"], ops["op"], ops["path"], ops["data"]):
         op_id = int(op_id)
         if op_id <= last_op:
@@ -88,22 +89,17 @@ def follow_inode(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             if followed:
                 for line in lines:
                     out_seq.append(next_seq)
+                    out_path.append(path)
                     out_line.append(line)
                     next_seq += 1
         elif op == "truncate":
             fragment = ""
         elif op == "delete":
-            fragment = ""
-            deleted = True
+            path, followed, fragment, next_seq = None, False, "", 1
         # A rename keeps the inode and what has been read of it.
-    if deleted:
-        state.remove()
-    else:
-        state.update((path, bool(followed), fragment, int(next_seq), int(last_op)))
+    state.update((path, bool(followed), fragment, int(next_seq), int(last_op)))
     if out_seq:
-        yield pd.DataFrame(
-            {"inode": [inode] * len(out_seq), "seq": out_seq, "path": [path] * len(out_seq), "line": out_line}
-        )
+        yield pd.DataFrame({"inode": [inode] * len(out_seq), "seq": out_seq, "path": out_path, "line": out_line})
 
 
 def read_file_ops_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:

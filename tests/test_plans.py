@@ -72,3 +72,27 @@ def test_column_pruning_for_reports(stored):
 def test_json_filters_stay_in_the_jvm(stored):
     plan = plan_of(filters.apply_filter(stored, Eq("user_id", 42)))
     assert "EvalPython" not in plan and "from_json" in plan
+
+
+def test_time_range_reads_only_its_days(spark):
+    from logloom.plans import jobs
+
+    folder = data_dir("sf0.001")
+    lo, hi = dt.datetime(2025, 3, 5, 10), dt.datetime(2025, 3, 5, 11)
+    hour = jobs.filter_time_range(spark, folder, lo, hi)
+    assert "PartitionFilters: [isnotnull(log_date" in plan_of(hour)
+    every = jobs.ingest_log_files(spark, folder)
+    inside = every.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)) & (F.col("timestamp") != F.lit(lo)))
+    assert sorted(r.id for r in hour.collect()) == sorted(r.id for r in inside.collect())
+
+
+def test_promoted_fields_are_stored_and_core_readers_do_not_change(spark):
+    from logloom.plans import jobs, tables
+
+    folder = data_dir("sf0.001")
+    before = jobs.ingest_log_files(spark, folder)
+    chosen = [r.field for r in jobs.auto_promote(spark, folder, min_uses=1, top=3).collect()]
+    after, promoted = jobs.ingest_log_files(spark, folder), tables.promoted_log_table(spark, folder)
+    assert after.columns == before.columns and after.exceptAll(before).isEmpty() and after.count() == before.count()
+    assert chosen and set(promoted.columns) - set(after.columns) <= set(chosen)
+    assert promoted.count() == after.count()

@@ -136,9 +136,11 @@ def test_rotating_files_match_replay(spark, scratch):
     frame.iloc[:8].to_parquet(f"{scratch}/in/c000.parquet")
     q = rotating.follow_rotating_files(spark, rotating.read_file_ops_stream(spark, f"{scratch}/in", 1), f"{scratch}/sink", f"{scratch}/ck")
     q.awaitTermination()
-    frame.iloc[8:].to_parquet(f"{scratch}/in/c001.parquet")
-    q = rotating.follow_rotating_files(spark, rotating.read_file_ops_stream(spark, f"{scratch}/in", 1), f"{scratch}/sink", f"{scratch}/ck")
-    q.awaitTermination()
+    # The last file delivers an append again whose file has been deleted since.
+    for name, part in (("c001", frame.iloc[8:]), ("c002", frame.iloc[11:12])):
+        part.to_parquet(f"{scratch}/in/{name}.parquet")
+        q = rotating.follow_rotating_files(spark, rotating.read_file_ops_stream(spark, f"{scratch}/in", 1), f"{scratch}/sink", f"{scratch}/ck")
+        q.awaitTermination()
     got = sorted(tuple(r) for r in rotating.emitted_lines(spark, f"{scratch}/sink").collect())
     assert got == brute_rotation([(o[0], o[1], o[2], o[3], o[4]) for o in ops])
     assert ("/tail/s/a.log", "three") in {(g[2], g[3]) for g in got}
