@@ -16,7 +16,9 @@ Texts are encoded once into blocks of a few megabytes, stored by block. Each
 block sends its distinct words, then its distinct pairs, to the hash partition
 that counts them, and gets the totals back; a frequent context is split over
 several partitions. So counts cover all training texts, no table of them is
-broadcast or gathered, and only sums travel for very frequent words.
+broadcast or gathered, and only sums travel for very frequent words. The first
+answer also numbers the words, frequent ones low, so that pairs travel as short
+numbers instead of hashes.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case;
 an end mark follows each text and counts as a token. Odd input: a NULL or
@@ -31,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +44,27 @@ from logloom.session import new_work_dir
 #: The largest count with a Good-Turing discount of its own.
 MOST = 5
 _BEGIN, _END = np.uint64(1), np.uint64(2)
+#: Bytes of text in a block; words and pairs that repeat within it travel once.
+BLOCK_BYTES = 16 << 20
 _BLOCK = "block bigint, doc_ids array<bigint>, train binary, bounds binary, tokens binary, vocabulary binary"
-_ANSWER = "block bigint, bucket int, counts binary, kinds binary, mass binary, stats array<bigint>"
+_ANSWER = "block bigint, bucket int, counts binary, ids binary, kinds binary, mass binary, stats array<bigint>"
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second bytes, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as positions in their block's vocabulary, each between a begin and an end mark."""
     part = TaskContext.get().partitionId()
-    for i, batch in enumerate(slices(batches, "text", 8 << 20)):
+    for i, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
         words = Words(*text_bytes(batch["text"], lower=True))
         bounds = words.first + 2 * np.arange(len(words.first))
         hashes = np.full(bounds[-1], _BEGIN, np.uint64)
@@ -56,9 +72,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside = np.ones(len(hashes), bool)
         inside[bounds[1:] - 1] = inside[bounds[:-1]] = False
         hashes[inside] = words.hashes
-        vocabulary, tokens = np.unique(hashes, return_inverse=True)
+        vocabulary, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        # Frequent words come first, which makes the positions short.
+        order = np.argsort(-counts, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
         train = batch["train"].to_numpy(zero_copy_only=False).astype(bool)
-        values = [(part << 32) + i, batch["doc_id"].to_pylist(), train.tobytes(), bounds.tobytes(), tokens.astype(np.int32).tobytes(), vocabulary.tobytes()]
+        values = [(part << 32) + i, batch["doc_id"].to_pylist(), train.tobytes(), bounds.tobytes(), packed(place[tokens]), vocabulary[order].tobytes()]
         types = [pa.int64(), pa.list_(pa.int64())] + [pa.binary()] * 4
         yield pa.record_batch([pa.array([v], t) for v, t in zip(values, types, strict=True)], ["block", "doc_ids", "train", "bounds", "tokens", "vocabulary"])
 
@@ -69,7 +89,7 @@ class Block:
     def __init__(self, row: dict) -> None:
         self.doc_ids = row["doc_ids"]
         self.bounds = np.frombuffer(row["bounds"], np.int64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32)
+        self.tokens = unpacked(row["tokens"], np.int32)
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
         self.train = np.repeat(np.frombuffer(row["train"], bool), np.diff(self.bounds))
 
@@ -80,12 +100,13 @@ class Block:
         counts = np.bincount(self.tokens[self.train], minlength=len(self.vocabulary)).astype(np.int32)
         return order, np.searchsorted(target[order], np.arange(buckets + 1)), counts
 
-    def word_counts(self, answers: list[dict], buckets: int) -> np.ndarray:
+    def word_answers(self, answers: list[dict], buckets: int, name: str) -> np.ndarray:
+        """What the answers say of each word of the vocabulary: its training ``counts`` or its number in ``ids``."""
         order, cuts, _ = self.word_request(buckets)
-        totals = np.zeros(len(order), np.int64)
+        found = np.zeros(len(order), np.int64)
         for a in answers:
-            totals[order[cuts[a["bucket"]] : cuts[a["bucket"] + 1]]] = np.frombuffer(a["counts"], np.int64)
-        return totals
+            found[order[cuts[a["bucket"]] : cuts[a["bucket"] + 1]]] = unpacked(a[name], np.int64)
+        return found
 
     def pairs(self) -> None:
         """Find the distinct pairs; ``which`` is the pair that ends at each token but a text's first."""
@@ -155,7 +176,7 @@ def _record(rows: list[dict], schema: list[tuple[str, pa.DataType]]) -> pa.Recor
 
 
 _ASK = [("bucket", pa.int32()), ("block", pa.int64()), ("heads", pa.binary()), ("sizes", pa.binary()), ("words", pa.binary()), ("totals", pa.binary()), ("counts", pa.binary())]
-_REPLY = [("block", pa.int64()), ("bucket", pa.int32()), ("counts", pa.binary()), ("kinds", pa.binary()), ("mass", pa.binary()), ("stats", pa.list_(pa.int64()))]
+_REPLY = [("block", pa.int64()), ("bucket", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary()), ("kinds", pa.binary()), ("mass", pa.binary()), ("stats", pa.list_(pa.int64()))]
 _REQUEST = "bucket int, block bigint, heads binary, sizes binary, words binary, totals binary, counts binary"
 
 
@@ -168,27 +189,33 @@ def _ask_words(buckets: int):
                 rows = []
                 for bucket in np.flatnonzero(np.diff(cuts)).tolist():
                     own = order[cuts[bucket] : cuts[bucket + 1]]
-                    rows.append({"bucket": bucket, "block": row["block"], "words": block.vocabulary[own].tobytes(), "counts": counts[own].tobytes()})
+                    rows.append({"bucket": bucket, "block": row["block"], "words": block.vocabulary[own].tobytes(), "counts": packed(counts[own])})
                 yield _record(rows, _ASK)
 
     return ask
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    asked = [row for batch in batches for row in batch.to_pylist()]
-    if not asked:
-        return
-    words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in asked])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int32) for r in asked])
-    kinds, which = np.unique(words, return_inverse=True)
-    totals = np.bincount(which, counts, len(kinds)).astype(np.int64)
-    replies, at = totals[which], 0
-    for r in asked:
-        size = len(r["words"]) // 8
-        yield _record([{"block": r["block"], "bucket": r["bucket"], "counts": replies[at : at + size].tobytes()}], _REPLY)
-        at += size
-    # The begin mark is a context, never a token.
-    yield _record([{"stats": _stats(totals[kinds != _BEGIN])}], _REPLY)
+def _count_words(buckets: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = [row for batch in batches for row in batch.to_pylist()]
+        if not asked:
+            return
+        words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in asked])
+        counts = np.concatenate([unpacked(r["counts"], np.int32) for r in asked])
+        kinds, which = np.unique(words, return_inverse=True)
+        totals = np.bincount(which, counts, len(kinds)).astype(np.int64)
+        # Buckets take turns in the numbering, so no two words get the same number.
+        ids = np.empty(len(kinds), np.int64)
+        ids[np.argsort(-totals, kind="stable")] = np.arange(len(kinds)) * buckets + asked[0]["bucket"]
+        at = 0
+        for r in asked:
+            own = which[at : at + len(r["words"]) // 8]
+            yield _record([{"block": r["block"], "bucket": r["bucket"], "counts": packed(totals[own]), "ids": packed(ids[own])}], _REPLY)
+            at += len(own)
+        # The begin mark is a context, never a token.
+        yield _record([{"stats": _stats(totals[kinds != _BEGIN])}], _REPLY)
+
+    return count
 
 
 def _ask_pairs(buckets: int, unigrams: Unigrams):
@@ -196,7 +223,7 @@ def _ask_pairs(buckets: int, unigrams: Unigrams):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                totals = block.word_counts(row["word_answers"], buckets)
+                totals, ids = (block.word_answers(row["word_answers"], buckets, name) for name in ("counts", "ids"))
                 block.pairs()
                 heads, head_cuts, order, cuts = block.pair_request(totals, buckets, unigrams.tokens)
                 for bucket in np.flatnonzero(np.diff(head_cuts)).tolist():
@@ -205,10 +232,9 @@ def _ask_pairs(buckets: int, unigrams: Unigrams):
                     place = np.searchsorted(head, block.context[own])
                     words = block.word[own]
                     yield _record([{
-                        "bucket": bucket, "block": row["block"], "heads": block.vocabulary[head].tobytes(),
-                        "sizes": np.bincount(place, minlength=len(head)).astype(np.int32).tobytes(),
-                        "words": block.vocabulary[words].tobytes(), "totals": totals[words].astype(np.int64).tobytes(),
-                        "counts": block.pair_train[own].tobytes(),
+                        "bucket": bucket, "block": row["block"], "heads": packed(ids[head]),
+                        "sizes": packed(np.bincount(place, minlength=len(head)).astype(np.int32)),
+                        "words": packed(ids[words]), "totals": packed(totals[words]), "counts": packed(block.pair_train[own]),
                     }], _ASK)
 
     return ask
@@ -219,26 +245,26 @@ def _count_pairs(unigrams: Unigrams):
         asked = [row for batch in batches for row in batch.to_pylist()]
         if not asked:
             return
-        heads = np.concatenate([np.frombuffer(r["heads"], np.uint64) for r in asked])
-        sizes = np.concatenate([np.frombuffer(r["sizes"], np.int32) for r in asked])
-        contexts, head = np.unique(heads, return_inverse=True)
-        context = np.repeat(head, sizes)
-        words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in asked])
+        heads = [unpacked(r["heads"], np.int64) for r in asked]
+        sizes = [unpacked(r["sizes"], np.int32) for r in asked]
+        contexts, head = np.unique(np.concatenate(heads), return_inverse=True)
+        context = np.repeat(head, np.concatenate(sizes))
+        words = np.concatenate([unpacked(r["words"], np.int64) for r in asked]).astype(np.uint64)
         kinds, first, which = np.unique(mix(words + mix(context.astype(np.uint64))), return_index=True, return_inverse=True)
         del words
-        totals = np.bincount(which, np.concatenate([np.frombuffer(r["counts"], np.int32) for r in asked]), len(kinds)).astype(np.int64)
+        totals = np.bincount(which, np.concatenate([unpacked(r["counts"], np.int32) for r in asked]), len(kinds)).astype(np.int64)
         seen = np.flatnonzero(totals)
         after, share = context[first[seen]], np.minimum(totals[seen], MOST + 1) - 1
         table = np.bincount(after * (MOST + 1) + share, minlength=len(contexts) * (MOST + 1)).reshape(-1, MOST + 1).astype(np.int32)
-        word_totals = np.concatenate([np.frombuffer(r["totals"], np.int64) for r in asked])[first[seen]]
+        word_totals = np.concatenate([unpacked(r["totals"], np.int64) for r in asked])[first[seen]]
         mass = np.bincount(after, unigrams.probability(word_totals), len(contexts))
         at = head_at = 0
-        for r in asked:
-            size, many = len(r["words"]) // 8, len(r["heads"]) // 8
+        for r, own_heads, own_sizes in zip(asked, heads, sizes, strict=True):
+            size, many = int(own_sizes.sum()), len(own_heads)
             own = head[head_at : head_at + many]
             yield _record([{
-                "block": r["block"], "bucket": r["bucket"], "counts": totals[which[at : at + size]].astype(np.int32).tobytes(),
-                "kinds": table[own].tobytes(), "mass": mass[own].tobytes(),
+                "block": r["block"], "bucket": r["bucket"], "counts": packed(totals[which[at : at + size]]),
+                "kinds": packed(table[own]), "mass": packed(mass[own]),
             }], _REPLY)
             at, head_at = at + size, head_at + many
         yield _record([{"stats": _stats(totals)}], _REPLY)
@@ -251,19 +277,19 @@ def _score(buckets: int, unigrams: Unigrams, discounts: Discounts):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                totals = block.word_counts(row["word_answers"], buckets)
+                totals = block.word_answers(row["word_answers"], buckets, "counts")
                 block.pairs()
                 heads, head_cuts, order, cuts = block.pair_request(totals, buckets, unigrams.tokens)
                 pair = np.zeros(len(order), np.int64)
                 kinds, mass = np.zeros((len(totals), MOST + 1)), np.zeros(len(totals))
                 for a in row["pair_answers"]:
                     b = a["bucket"]
-                    pair[order[cuts[b] : cuts[b + 1]]] = np.frombuffer(a["counts"], np.int32)
+                    pair[order[cuts[b] : cuts[b + 1]]] = unpacked(a["counts"], np.int64)
                     head = heads[head_cuts[b] : head_cuts[b + 1]]
                     # One bucket may hold two parts of a context; they get the same sums once.
                     head, once = np.unique(head, return_index=True)
-                    kinds[head] += np.frombuffer(a["kinds"], np.int32).reshape(-1, MOST + 1)[once]
-                    mass[head] += np.frombuffer(a["mass"])[once]
+                    kinds[head] += unpacked(a["kinds"], np.int32).reshape(-1, MOST + 1)[once]
+                    mass[head] += unpacked(a["mass"], np.float64)[once]
                 freed = kinds @ discounts.lost[1:]
                 with np.errstate(divide="ignore", invalid="ignore"):
                     alpha = np.where(totals > 0, freed / totals / np.maximum(1 - mass, 1e-12), 1.0)
@@ -285,12 +311,15 @@ def _score(buckets: int, unigrams: Unigrams, discounts: Discounts):
     return score
 
 
-def _answers(df: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
-    """(each block's answers, summed statistics)."""
-    answers = stored(df, name)
+def _sums(answers: DataFrame) -> list[int]:
     sums = answers.where("stats is not null").agg(*[F.sum(F.get("stats", F.lit(i))) for i in range(MOST + 3)]).first()
-    packed = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "kinds", "mass")).alias(name))
-    return packed, [int(x or 0) for x in sums]
+    return [int(x or 0) for x in sums]
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame, name: str, *fields: str) -> DataFrame:
+    """The blocks, each with the list of its answers."""
+    of_block = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", *fields)).alias(name))
+    return blocks.join(of_block.hint("merge"), "block")
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -310,11 +339,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column:
     blocks = spark.table(table)
 
     asked = blocks.mapInArrow(_ask_words(buckets), _REQUEST).repartitionById(buckets, "bucket")
-    words, stats = _answers(asked.mapInArrow(_count_words, _ANSWER), "word_answers")
-    unigrams = Unigrams(stats)
-    known = blocks.join(words.hint("merge"), "block")
+    words = stored(asked.mapInArrow(_count_words(buckets), _ANSWER), "words")
+    unigrams = Unigrams(_sums(words))
+    known = _with_answers(blocks, words, "word_answers", "counts", "ids")
     asked = known.mapInArrow(_ask_pairs(buckets, unigrams), _REQUEST).repartitionById(buckets, "bucket")
-    pairs, stats = _answers(asked.mapInArrow(_count_pairs(unigrams), _ANSWER), "pair_answers")
+    pairs = stored(asked.mapInArrow(_count_pairs(unigrams), _ANSWER), "pairs")
+    discounts = Discounts(_sums(pairs)[2:])
+    known = _with_answers(_with_answers(blocks, words, "word_answers", "counts"), pairs, "pair_answers", "counts", "kinds", "mass")
     schema = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = known.join(pairs.hint("merge"), "block").mapInArrow(_score(buckets, unigrams, Discounts(stats[2:])), schema)
+    scored = known.mapInArrow(_score(buckets, unigrams, discounts), schema)
     return scored.withColumnRenamed("doc_id", key)
