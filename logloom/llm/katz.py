@@ -316,9 +316,10 @@ def _sums(answers: DataFrame) -> list[int]:
     return [int(x or 0) for x in sums]
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, name: str, *fields: str) -> DataFrame:
-    """The blocks, each with the list of its answers."""
-    of_block = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", *fields)).alias(name))
+def _with_answers(blocks: DataFrame, buckets: int, answers: DataFrame, name: str, *fields: str) -> DataFrame:
+    """The blocks, each with the list of its answers, which travel once: straight to the bucket that holds the block."""
+    own = answers.where("block is not null").select("block", "bucket", *fields).repartition(buckets, "block")
+    of_block = own.groupBy("block").agg(F.collect_list(F.struct("bucket", *fields)).alias(name))
     return blocks.join(of_block.hint("merge"), "block")
 
 
@@ -341,11 +342,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column:
     asked = blocks.mapInArrow(_ask_words(buckets), _REQUEST).repartitionById(buckets, "bucket")
     words = stored(asked.mapInArrow(_count_words(buckets), _ANSWER), "words")
     unigrams = Unigrams(_sums(words))
-    known = _with_answers(blocks, words, "word_answers", "counts", "ids")
+    known = _with_answers(blocks, buckets, words, "word_answers", "counts", "ids")
     asked = known.mapInArrow(_ask_pairs(buckets, unigrams), _REQUEST).repartitionById(buckets, "bucket")
     pairs = stored(asked.mapInArrow(_count_pairs(unigrams), _ANSWER), "pairs")
     discounts = Discounts(_sums(pairs)[2:])
-    known = _with_answers(_with_answers(blocks, words, "word_answers", "counts"), pairs, "pair_answers", "counts", "kinds", "mass")
+    known = _with_answers(blocks, buckets, words, "word_answers", "counts")
+    known = _with_answers(known, buckets, pairs, "pair_answers", "counts", "kinds", "mass")
     schema = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = known.mapInArrow(_score(buckets, unigrams, discounts), schema)
     return scored.withColumnRenamed("doc_id", key)
