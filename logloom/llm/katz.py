@@ -45,7 +45,7 @@ from logloom.session import new_work_dir
 MOST = 5
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 #: Bytes of text in a block; words and pairs that repeat within it travel once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _BLOCK = "block bigint, doc_ids array<bigint>, train binary, bounds binary, tokens binary, vocabulary binary"
 _ANSWER = "block bigint, bucket int, counts binary, ids binary, kinds binary, mass binary, stats array<bigint>"
 
