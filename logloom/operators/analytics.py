@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.json import with_json_fields
 from ..sources.ndjson import service_of
 from .filters import Filter, apply_filter, parse_filter
-from .graph import connected_components
+from .graph import connected_components, dealt
 from .views import with_position
 
 CORE_COLUMNS = ("id", "source", "line_no", "timestamp", "level", "message", "raw")
@@ -118,7 +118,7 @@ def correlate_linked_ids(logs: DataFrame, keys: tuple[str, ...] = ("request_id",
         "id", F.coalesce("component", "node").alias("component")
     )
     smallest = labelled.groupBy("component").agg(F.min("id").alias("cluster"))
-    return labelled.join(smallest, "component").groupBy("id").agg(F.min("cluster").alias("cluster"))
+    return labelled.join(dealt(smallest), "component").groupBy("id").agg(F.min("cluster").alias("cluster"))
 
 
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"

@@ -30,11 +30,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def dealt(per_key: DataFrame) -> DataFrame:
+    """Deal out an aggregate, one row per key, before a join on that key.
+
+    An aggregate that is joined where it was computed keeps adaptive execution
+    from splitting a key with very many rows on the other side.
+    """
+    return per_key.repartition(int(per_key.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     adj = _both_ways(edges)
     smallest = adj.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("mv", "u").alias("m"))
-    linked = adj.where(F.col("v") > F.col("u")).join(smallest, "u")
+    linked = adj.where(F.col("v") > F.col("u")).join(dealt(smallest), "u")
     return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
@@ -42,7 +51,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     adj = _both_ways(edges).where(F.col("v") < F.col("u"))
     smallest = adj.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = adj.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    neighbours = adj.join(dealt(smallest), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     selves = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return neighbours.unionByName(selves).where(F.col("a") != F.col("b")).distinct()
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from logloom.operators.graph import connected_components
+from logloom.operators.graph import connected_components, large_star
 
 
 def union_find(edges):
@@ -29,7 +29,29 @@ def union_find(edges):
     return {n: min(ns) for ns in comp.values() for n in ns}
 
 
-@pytest.mark.parametrize("case", ["chain", "shuffled_chain", "random", "self_loops"])
+def test_edges_of_a_hub_are_split(spark, capsys):
+    """A node with most of the edges is spread over several tasks of the join."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hub = spark.range(2, 200_000, 1, 8).selectExpr("id AS a", "1L AS b")
+        linked = large_star(hub)
+        assert len(linked.collect()) == 199_998
+        linked.explain()
+        assert "skew=true" in capsys.readouterr().out
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("case",["chain", "shuffled_chain", "random", "self_loops"])
 def test_components_match_union_find(spark, case):
     rng = random.Random(7)
     if case == "chain":
