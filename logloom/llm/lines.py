@@ -1,19 +1,22 @@
 """Delete runs of lines that repeat an earlier text.
 
-A run of ``min_lines`` consecutive lines, or one line of at least
-``long_line`` characters, is a later copy when the same lines also start
-earlier: in a document with a smaller id, or earlier in the same document.
-Every line that a later copy covers is deleted. Longer repeated runs are
-unions of overlapping shorter ones, so maximal runs go whole.
-
-The lines of all documents form one sequence of line ids, and its suffixes are
-sorted by prefix doubling: suffixes ranked by their first h lines are ranked
-by their first 2h from the pair of ranks at a position and h lines further
-on. Equal ranks mean a common prefix of at least that length, so each rank is
-a longest-common-prefix interval, whose earliest suffix is the original.
-Suffixes that are alone in their interval drop out at once; what is left is
-only the repeated part of the corpus. The sort ends at depth ``min_lines``,
-because deeper intervals delete no further line.
+A run of consecutive lines is a later copy when the same lines also start
+earlier: in a document with a smaller id, or earlier in the same document. It
+is deleted if it has at least ``min_words`` words, however many lines they
+stand on, so one short sentence is enough. Blank lines count for nothing: runs
+are compared without them, and those inside a deleted run go with it. What
+stays of the copies are blank lines and runs of fewer words.
+
+A word is at most 20 characters long, or two characters in scripts written
+without spaces, so long strings and such scripts are judged by their length.
+
+The lines of all documents form one sequence of line ids. Runs of one line are
+ranked by their text, and runs of h + 1 lines by the ranks of the two runs of h
+lines in them. Equal ranks mean equal lines, so each rank is an interval of the
+sorted suffixes, whose earliest one is the original. Runs that are alone in
+their interval drop out at once; what is left is only the repeated part of the
+corpus. The sort ends at ``min_words`` lines: every line that is not blank has
+a word, so longer runs are unions of runs that are long enough themselves.
 
 All steps are DataFrame operations. A line that very many documents share is
 one row of the rank table, and joins to it are split by adaptive execution.
@@ -31,7 +34,11 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import stored
 
-_PLACE = ["doc_id", "version", "line"]
+#: ``at`` counts the lines of a document that are not blank.
+_PLACE = ["doc_id", "version", "at"]
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+WORD = rf"[^\s{_UNSPACED}]{{1,20}}|[{_UNSPACED}]{{1,2}}"
 
 
 def _intervals(suffixes: DataFrame, by: list[str]) -> DataFrame:
@@ -39,40 +46,46 @@ def _intervals(suffixes: DataFrame, by: list[str]) -> DataFrame:
     groups = suffixes.groupBy(*by).agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1").drop("n")
     # After a sort the generated ids rise with the sort order; storing them fixes the ranks.
     ranks = stored(groups.orderBy(*by).withColumn("rank", F.monotonically_increasing_id()), "ranks")
-    return stored(suffixes.join(ranks, by).select(*_PLACE, "long", "rank", "first"), "suffixes")
+    return stored(suffixes.join(ranks, by).select(*_PLACE, "line", "end", "head", "words", "rank", "first"), "suffixes")
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int = 100) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
     """(doc_id, version, line): the lines that later copies cover; ``docs`` has doc_id, version and text."""
-    lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    numbered = F.transform(F.split("text", "\n"), lambda text, i: F.struct(i.alias("line"), text.alias("text")))
+    solid = F.filter(numbered, lambda x: x["text"].rlike(r"\S"))
+    lines = docs.select("doc_id", "version", F.posexplode(solid).alias("at", "own")).select(*_PLACE, "own.*")
+    words = F.regexp_count("text", F.lit(WORD))
     lines = lines.select(
-        *_PLACE, F.xxhash64("words").alias("id"), F.hash("words").alias("check"), (F.length("words") >= long_line).alias("long")
-    ).distinct()
+        *_PLACE, "line", F.col("line").alias("end"), words.alias("head"), F.xxhash64("text").alias("id"), F.hash("text").alias("check")
+    ).distinct().withColumn("words", F.col("head"))
+    # Both the ranks and the runs are made from these rows; the texts are split only once.
+    lines = stored(lines, "lines")
     suffixes = _intervals(lines, ["id", "check"])
-    copied = F.struct(*_PLACE) > F.col("first")
-    found = suffixes.where(copied & F.col("long")).select(*_PLACE)
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        further = suffixes.select("doc_id", "version", (F.col("line") - step).alias("line"), F.col("rank").alias("next"))
-        pairs = suffixes.drop("first").withColumnRenamed("rank", "own").join(further, _PLACE)
-        suffixes = _intervals(pairs, ["own", "next"])
-        depth += step
-    covered = F.explode(F.sequence(F.col("line"), F.col("line") + (min_lines - 1)))
-    runs = suffixes.where(copied & F.lit(min_lines > 1)).select("doc_id", "version", covered.alias("line"))
-    return found.unionByName(runs).distinct()
-
-
-def delete_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", column: str = "text", min_lines: int = 3, long_line: int = 100
-) -> DataFrame:
+    found = _copies(suffixes, min_words)
+    for _ in range(1, min_words):
+        further = suffixes.select(
+            "doc_id", "version", (F.col("at") - 1).alias("at"), "end", F.col("words").alias("rest"), F.col("rank").alias("next")
+        )
+        pairs = suffixes.select(*_PLACE, "line", "head", F.col("rank").alias("own")).join(further, _PLACE)
+        suffixes = _intervals(pairs.withColumn("words", F.col("head") + F.col("rest")), ["own", "next"])
+        found = found.unionByName(_copies(suffixes, min_words))
+    return found.distinct()
+
+
+def _copies(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """The lines of runs that start earlier too and have enough words, with the blank lines between them."""
+    later = suffixes.where((F.struct(*_PLACE) > F.col("first")) & (F.col("words") >= min_words))
+    return later.select("doc_id", "version", F.explode(F.sequence("line", "end")).alias("line"))
+
+
+def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", column: str = "text", min_words: int = 3) -> DataFrame:
     """(key, n_lines, n_removed, n_runs, kept_text) for every row; ``n_runs`` counts the maximal runs deleted."""
     least = F.lit(-(1 << 63))
     rows = docs.select(
         F.coalesce(F.col(key).cast("bigint"), least).alias("doc_id"), F.xxhash64(column).alias("version"),
         F.col(key).alias("key"), F.col(column).alias("text"),
     )
-    removed = repeated_lines(rows, min_lines, long_line).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("gone"))
+    removed = repeated_lines(rows, min_words).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("gone"))
     joined = rows.join(removed, ["doc_id", "version"], "left").withColumn("lines", F.split("text", "\n"))
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     # The stretches between deleted lines, each taken as one slice.

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from logloom.llm.contamination import find_contamination
 from logloom.llm.credentials import find_credentials
 from logloom.llm.katz import MOST, Discounts, score_texts
 from logloom.llm.language import fit_language_model, identify_languages
-from logloom.llm.lines import delete_repeated_lines
+from logloom.llm.lines import WORD, delete_repeated_lines
 from logloom.llm.mixture import mix_sources
 from logloom.llm.passages import delete_repeated_passages
 from logloom.llm.similar import similar_documents
@@ -91,20 +92,40 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == expected
 
 
-def test_repeated_lines(docs, texts):
-    single, runs, expected = {}, {}, {1: (0, None)}
+def _without_repeated_lines(texts: dict[int, str | None]) -> dict:
+    """(lines deleted, text left), judging every run of up to six lines that are not blank."""
+    runs, expected = {}, {}
     for i in sorted(texts):
         if texts[i] is None:
+            expected[i] = (0, None)
             continue
         lines = texts[i].split("\n")
+        solid = [a for a, line in enumerate(lines) if line.strip()]
         keep = [True] * len(lines)
-        for a, line in enumerate(lines):
-            if single.setdefault(line, (i, a)) != (i, a) and len(line) >= 100:
-                keep[a] = False
-            if a + 3 <= len(lines) and runs.setdefault(tuple(lines[a : a + 3]), (i, a)) != (i, a):
-                keep[a : a + 3] = [False] * 3
+        for at in range(len(solid)):
+            for n in range(1, min(6, len(solid) - at) + 1):
+                run = tuple(lines[a] for a in solid[at : at + n])
+                copied = runs.setdefault(run, (i, at)) != (i, at)
+                if copied and sum(len(re.findall(WORD, line)) for line in run) >= 3:
+                    for a in range(solid[at], solid[at + n - 1] + 1):
+                        keep[a] = False
         expected[i] = (keep.count(False), "\n".join(x for x, k in zip(lines, keep, strict=True) if k))
-    assert {r.doc_id: (r.n_removed, r.kept_text) for r in delete_repeated_lines(docs).collect()} == expected
+    return expected
+
+
+def test_repeated_lines(docs, texts):
+    assert {r.doc_id: (r.n_removed, r.kept_text) for r in delete_repeated_lines(docs).collect()} == _without_repeated_lines(texts)
+
+
+def test_short_repeated_lines(spark):
+    rows = {
+        1: "All rights reserved.\nfirst\n\nRead more\nnow\n我们都喜欢读书\n" + "x" * 50, 2: "second\nAll rights reserved.\n\nRead more",
+        3: "third\nRead more\n\nnow\n\nend", 4: "fourth\n我们都喜欢读书\n" + "x" * 50, 5: "now\nfirst\n\n",
+    }
+    found = delete_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING")).collect()
+    kept = {r.doc_id: r.kept_text for r in found}
+    assert kept == {1: rows[1], 2: "second\n\nRead more", 3: "third\n\nend", 4: "fourth", 5: rows[5]}
+    assert {r.doc_id: (r.n_removed, r.kept_text) for r in found} == _without_repeated_lines(rows)
 
 
 def test_token_files_round_trip(docs, texts, scratch):
