@@ -1,21 +1,22 @@
 """Score texts with a Katz backoff language model of the corpus itself.
 
-The model predicts each word from the one before it. A pair of words that was
-seen in training gets its share of the counts, discounted by Good-Turing: a
-pair seen r times counts as r * d(r), with d taken from how many pairs were
-seen once, twice and so on. What the discounts free is given to all words not
-seen after that context, in proportion to their unigram probability; the
-backoff weight alpha makes the probabilities after every context sum to one.
-Unigrams are discounted in the same way, and what they free is the
-probability of a word that training never saw. Counts above ``MOST`` lose as
-much as a count of ``MOST`` does, so that no context is left without a share
-for unseen words. Where counts are too few for Good-Turing, every count loses
-one half.
+The model predicts each word from the ``order`` - 1 words before it. An n-gram
+that was seen in training gets its share of the counts of its context,
+discounted by Good-Turing: one seen r times counts as r * d(r), with d taken
+from how many n-grams of that length were seen once, twice and so on. What the
+discounts free is given to all words not seen after that context, in proportion
+to their probability after the context without its first word, which is found in
+the same way, down to single words. The backoff weight alpha makes the
+probabilities after every context sum to one. Single words are discounted in the
+same way, and what they free is the probability of a word that training never
+saw. Counts above ``MOST`` lose as much as a count of ``MOST`` does, so that no
+context is left without a share for unseen words. Where counts are too few for
+Good-Turing, every count loses one half.
 
 Texts are encoded once into blocks of a few megabytes, stored by block. Each
-block sends its distinct words, then its distinct pairs, to the hash partition
-that counts them, and gets the totals back; a frequent context is split over
-several partitions. So counts cover all training texts, no table of them is
+block sends its distinct words, then its distinct pairs, and so on up to the
+order, to the hash partition that counts them, and gets the totals back; a
+frequent context is split over several partitions. So counts cover all training texts, no table of them is
 broadcast or gathered, and only sums travel for very frequent words. The first
 answer also numbers the words, frequent ones low, so that pairs travel as short
 numbers instead of hashes.
@@ -44,7 +45,7 @@ from logloom.session import new_work_dir
 #: The largest count with a Good-Turing discount of its own.
 MOST = 5
 _BEGIN, _END = np.uint64(1), np.uint64(2)
-#: Bytes of text in a block; words and pairs that repeat within it travel once.
+#: Bytes of text in a block; n-grams that repeat within it travel once.
 BLOCK_BYTES = 8 << 20
 _BLOCK = "block bigint, doc_ids array<bigint>, train binary, bounds binary, tokens binary, vocabulary binary"
 _ANSWER = "block bigint, bucket int, counts binary, ids binary, kinds binary, mass binary, stats array<bigint>"
@@ -84,7 +85,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """One block of texts, with its distinct words and pairs of words."""
+    """One block of texts, with its distinct words."""
 
     def __init__(self, row: dict) -> None:
         self.doc_ids = row["doc_ids"]
@@ -108,32 +109,6 @@ class Block:
             found[order[cuts[a["bucket"]] : cuts[a["bucket"] + 1]]] = unpacked(a[name], np.int64)
         return found
 
-    def pairs(self) -> None:
-        """Find the distinct pairs; ``which`` is the pair that ends at each token but a text's first."""
-        self.later = np.ones(len(self.tokens), bool)
-        self.later[self.bounds[:-1]] = False
-        at = np.flatnonzero(self.later)
-        width = len(self.vocabulary)
-        coded, self.which = np.unique(self.tokens[at - 1].astype(np.int64) * width + self.tokens[at], return_inverse=True)
-        self.context, self.word = coded // width, coded % width
-        self.pair_train = np.bincount(self.which[self.train[at]], minlength=len(coded)).astype(np.int32)
-
-    def pair_request(self, totals: np.ndarray, buckets: int, tokens: int):
-        """Where pairs and contexts go: a context with more than a bucket's share of tokens is split."""
-        parts = 1 + totals * buckets // max(tokens, 1)
-        own = np.unique(self.context)
-        heads = np.repeat(own, parts[own])
-        sub = np.arange(len(heads)) - np.repeat(np.cumsum(parts[own]) - parts[own], parts[own])
-        head_target = self._target(heads, sub, buckets)
-        part = (mix(self.vocabulary[self.word] + np.uint64(9)) % parts[self.context].astype(np.uint64)).astype(np.int64)
-        target = self._target(self.context, part, buckets)
-        head_order, order = np.argsort(head_target, kind="stable"), np.argsort(target, kind="stable")
-        every = np.arange(buckets + 1)
-        return heads[head_order], np.searchsorted(head_target[head_order], every), order, np.searchsorted(target[order], every)
-
-    def _target(self, context: np.ndarray, part: np.ndarray, buckets: int) -> np.ndarray:
-        return (mix(self.vocabulary[context] ^ mix(part.astype(np.uint64))) % np.uint64(buckets)).astype(np.int64)
-
 
 class Discounts:
     """What a count keeps after Good-Turing discounting."""
@@ -166,6 +141,86 @@ class Unigrams:
         return np.where(totals > 0, self.discounts.kept(totals) / max(self.tokens, 1), self.unseen)
 
 
+class Singles:
+    """The words of a block as n-grams of length one.
+
+    ``at`` is the n-gram that ends at each token, or -1 if its text starts too
+    late for one; ``totals``, ``names`` and ``chance`` are each n-gram's training
+    count, its name in all blocks, and its last word's probability after the others.
+    """
+
+    def __init__(self, block: Block, row: dict, buckets: int, unigrams: Unigrams) -> None:
+        self.at = block.tokens.astype(np.int64)
+        self.totals, self.names = (block.word_answers(row["answers_1"], buckets, name) for name in ("counts", "ids"))
+        self.chance = unigrams.probability(self.totals)
+
+
+class Longer:
+    """The distinct n-grams of a block that are one word longer than those ``below``."""
+
+    def __init__(self, block: Block, words: Singles, below: Singles | Longer) -> None:
+        self.words, self.below = words, below
+        inside = np.ones(len(block.tokens), bool)
+        inside[block.bounds[:-1]] = False
+        inside[1:] &= below.at[:-1] >= 0
+        ends = np.flatnonzero(inside)
+        width = len(words.totals)
+        coded, first, which = np.unique(below.at[ends - 1] * width + words.at[ends], return_index=True, return_inverse=True)
+        self.context, self.word = coded // width, coded % width
+        #: The same n-gram without its first word.
+        self.shorter = below.at[ends[first]]
+        self.at = np.full(len(block.tokens), -1)
+        self.at[ends] = which
+        self.train = np.bincount(which[block.train[ends]], minlength=len(coded)).astype(np.int32)
+        self.names = mix(below.names[self.context].astype(np.uint64) + mix(words.names[self.word].astype(np.uint64))).astype(np.int64)
+
+    def request(self, buckets: int, tokens: int):
+        """Where n-grams and contexts go: a context with more than a bucket's share of tokens is split."""
+        parts = 1 + self.below.totals * buckets // max(tokens, 1)
+        own = np.unique(self.context)
+        heads = np.repeat(own, parts[own])
+        sub = np.arange(len(heads)) - np.repeat(np.cumsum(parts[own]) - parts[own], parts[own])
+        head_target = self._target(heads, sub, buckets)
+        names = self.words.names[self.word].astype(np.uint64)
+        part = (mix(names + np.uint64(9)) % parts[self.context].astype(np.uint64)).astype(np.int64)
+        target = self._target(self.context, part, buckets)
+        head_order, order = np.argsort(head_target, kind="stable"), np.argsort(target, kind="stable")
+        every = np.arange(buckets + 1)
+        return heads[head_order], np.searchsorted(head_target[head_order], every), order, np.searchsorted(target[order], every)
+
+    def _target(self, context: np.ndarray, part: np.ndarray, buckets: int) -> np.ndarray:
+        return (mix(mix(self.below.names[context].astype(np.uint64)) ^ mix(part.astype(np.uint64))) % np.uint64(buckets)).astype(np.int64)
+
+    def learn(self, answers: list[dict], buckets: int, tokens: int, discounts: Discounts) -> None:
+        """Take the totals from the answers, and from them the probabilities."""
+        heads, head_cuts, order, cuts = self.request(buckets, tokens)
+        before = self.below.totals
+        self.totals = np.zeros(len(order), np.int64)
+        kinds, mass = np.zeros((len(before), MOST + 1)), np.zeros(len(before))
+        for a in answers:
+            b = a["bucket"]
+            self.totals[order[cuts[b] : cuts[b + 1]]] = unpacked(a["counts"], np.int64)
+            # One bucket may hold two parts of a context; they get the same sums once.
+            head, once = np.unique(heads[head_cuts[b] : head_cuts[b + 1]], return_index=True)
+            kinds[head] += unpacked(a["kinds"], np.int32).reshape(-1, MOST + 1)[once]
+            mass[head] += unpacked(a["mass"], np.float64)[once]
+        freed = kinds @ discounts.lost[1:]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            alpha = np.where(before > 0, freed / before / np.maximum(1 - mass, 1e-12), 1.0)
+            known = discounts.kept(self.totals) / before[self.context]
+        self.chance = np.where(self.totals > 0, known, alpha[self.context] * self.below.chance[self.shorter])
+
+
+def _grams(block: Block, row: dict, buckets: int, unigrams: Unigrams, discounts: list[Discounts]) -> list[Singles | Longer]:
+    """The block's n-grams of each length that has been counted, from one word up."""
+    found: list[Singles | Longer] = [Singles(block, row, buckets, unigrams)]
+    for length, lost in enumerate(discounts, 2):
+        longer = Longer(block, found[0], found[-1])
+        longer.learn(row[f"answers_{length}"], buckets, unigrams.tokens, lost)
+        found.append(longer)
+    return found
+
+
 def _stats(counts: np.ndarray) -> list[int]:
     """Tokens, kinds, and kinds seen once, twice, ... up to ``MOST`` + 1 times."""
     return [int(counts.sum()), int((counts > 0).sum()), *np.bincount(np.minimum(counts, MOST + 2), minlength=MOST + 3)[1 : MOST + 2].tolist()]
@@ -175,9 +230,9 @@ def _record(rows: list[dict], schema: list[tuple[str, pa.DataType]]) -> pa.Recor
     return pa.record_batch([pa.array([r.get(n) for r in rows], t) for n, t in schema], [n for n, _ in schema])
 
 
-_ASK = [("bucket", pa.int32()), ("block", pa.int64()), ("heads", pa.binary()), ("sizes", pa.binary()), ("words", pa.binary()), ("totals", pa.binary()), ("counts", pa.binary())]
+_ASK = [("bucket", pa.int32()), ("block", pa.int64()), ("heads", pa.binary()), ("sizes", pa.binary()), ("words", pa.binary()), ("chances", pa.binary()), ("counts", pa.binary())]
 _REPLY = [("block", pa.int64()), ("bucket", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary()), ("kinds", pa.binary()), ("mass", pa.binary()), ("stats", pa.list_(pa.int64()))]
-_REQUEST = "bucket int, block bigint, heads binary, sizes binary, words binary, totals binary, counts binary"
+_REQUEST = "bucket int, block bigint, heads binary, sizes binary, words binary, chances binary, counts binary"
 
 
 def _ask_words(buckets: int):
@@ -218,29 +273,30 @@ def _count_words(buckets: int):
     return count
 
 
-def _ask_pairs(buckets: int, unigrams: Unigrams):
+def _ask_longer(buckets: int, unigrams: Unigrams, discounts: list[Discounts]):
+    """Ask for the n-grams one word longer than those counted so far."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                totals, ids = (block.word_answers(row["word_answers"], buckets, name) for name in ("counts", "ids"))
-                block.pairs()
-                heads, head_cuts, order, cuts = block.pair_request(totals, buckets, unigrams.tokens)
+                grams = _grams(block, row, buckets, unigrams, discounts)
+                ids, below = grams[0].names, grams[-1]
+                longer = Longer(block, grams[0], below)
+                heads, head_cuts, order, cuts = longer.request(buckets, unigrams.tokens)
                 for bucket in np.flatnonzero(np.diff(head_cuts)).tolist():
                     own, head = order[cuts[bucket] : cuts[bucket + 1]], heads[head_cuts[bucket] : head_cuts[bucket + 1]]
-                    # Pairs are sent context by context, in the order of the contexts sent.
-                    place = np.searchsorted(head, block.context[own])
-                    words = block.word[own]
+                    # N-grams are sent context by context, in the order of the contexts sent.
+                    place = np.searchsorted(head, longer.context[own])
                     yield _record([{
-                        "bucket": bucket, "block": row["block"], "heads": packed(ids[head]),
-                        "sizes": packed(np.bincount(place, minlength=len(head)).astype(np.int32)),
-                        "words": packed(ids[words]), "totals": packed(totals[words]), "counts": packed(block.pair_train[own]),
+                        "bucket": bucket, "block": row["block"], "heads": packed(below.names[head]),
+                        "sizes": packed(np.bincount(place, minlength=len(head)).astype(np.int32)), "words": packed(ids[longer.word[own]]),
+                        "chances": packed(below.chance[longer.shorter[own]]), "counts": packed(longer.train[own]),
                     }], _ASK)
 
     return ask
 
 
-def _count_pairs(unigrams: Unigrams):
+def _count_longer():
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = [row for batch in batches for row in batch.to_pylist()]
         if not asked:
@@ -256,8 +312,8 @@ def _count_pairs(unigrams: Unigrams):
         seen = np.flatnonzero(totals)
         after, share = context[first[seen]], np.minimum(totals[seen], MOST + 1) - 1
         table = np.bincount(after * (MOST + 1) + share, minlength=len(contexts) * (MOST + 1)).reshape(-1, MOST + 1).astype(np.int32)
-        word_totals = np.concatenate([unpacked(r["totals"], np.int64) for r in asked])[first[seen]]
-        mass = np.bincount(after, unigrams.probability(word_totals), len(contexts))
+        chances = np.concatenate([unpacked(r["chances"], np.float64) for r in asked])[first[seen]]
+        mass = np.bincount(after, chances, len(contexts))
         at = head_at = 0
         for r, own_heads, own_sizes in zip(asked, heads, sizes, strict=True):
             size, many = int(own_sizes.sum()), len(own_heads)
@@ -272,33 +328,22 @@ def _count_pairs(unigrams: Unigrams):
     return count
 
 
-def _score(buckets: int, unigrams: Unigrams, discounts: Discounts):
+def _score(buckets: int, unigrams: Unigrams, discounts: list[Discounts]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                totals = block.word_answers(row["word_answers"], buckets, "counts")
-                block.pairs()
-                heads, head_cuts, order, cuts = block.pair_request(totals, buckets, unigrams.tokens)
-                pair = np.zeros(len(order), np.int64)
-                kinds, mass = np.zeros((len(totals), MOST + 1)), np.zeros(len(totals))
-                for a in row["pair_answers"]:
-                    b = a["bucket"]
-                    pair[order[cuts[b] : cuts[b + 1]]] = unpacked(a["counts"], np.int64)
-                    head = heads[head_cuts[b] : head_cuts[b + 1]]
-                    # One bucket may hold two parts of a context; they get the same sums once.
-                    head, once = np.unique(head, return_index=True)
-                    kinds[head] += unpacked(a["kinds"], np.int32).reshape(-1, MOST + 1)[once]
-                    mass[head] += unpacked(a["mass"], np.float64)[once]
-                freed = kinds @ discounts.lost[1:]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    alpha = np.where(totals > 0, freed / totals / np.maximum(1 - mass, 1e-12), 1.0)
-                    known = np.log10(discounts.kept(pair) / totals[block.context])
-                    backed = np.log10(alpha[block.context] * unigrams.probability(totals)[block.word])
-                each = np.where(pair > 0, known, backed)[block.which]
+                grams = _grams(block, row, buckets, unigrams, discounts)
+                totals, later = grams[0].totals, np.ones(len(block.tokens), bool)
+                later[block.bounds[:-1]] = False
+                # Each token is judged by the longest n-gram that its text has room for.
+                chance = np.zeros(len(later))
+                for g in grams:
+                    chance = np.where(g.at >= 0, g.chance[g.at] if len(g.chance) else 0, chance)
+                each = np.log10(chance[later])
                 # Sums over each text's tokens, without its begin mark.
                 starts = block.bounds - np.arange(len(block.bounds))
-                count = totals[block.tokens[block.later]]
+                count = totals[block.tokens[later]]
                 n_tokens = np.diff(starts)
                 base = np.add.reduceat(np.log10(count + 1.0), starts[:-1]) - n_tokens * np.log10(unigrams.tokens + unigrams.words + 1)
                 columns = [
@@ -323,12 +368,13 @@ def _with_answers(blocks: DataFrame, buckets: int, answers: DataFrame, name: str
     return blocks.join(of_block.hint("merge"), "block")
 
 
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text", order: int = 3) -> DataFrame:
     """(key, trained, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
     ``training`` marks the rows that the model learns from. ``score`` is the
-    model's log10 probability of the text; ``base_score`` is that of single
-    tokens with one added to every count.
+    model's log10 probability of the text, each word judged by up to ``order`` - 1
+    words before it; ``base_score`` is that of single tokens with one added to
+    every count.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("train"), F.col(column).alias("text"))
@@ -342,12 +388,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", column:
     asked = blocks.mapInArrow(_ask_words(buckets), _REQUEST).repartitionById(buckets, "bucket")
     words = stored(asked.mapInArrow(_count_words(buckets), _ANSWER), "words")
     unigrams = Unigrams(_sums(words))
-    known = _with_answers(blocks, buckets, words, "word_answers", "counts", "ids")
-    asked = known.mapInArrow(_ask_pairs(buckets, unigrams), _REQUEST).repartitionById(buckets, "bucket")
-    pairs = stored(asked.mapInArrow(_count_pairs(unigrams), _ANSWER), "pairs")
-    discounts = Discounts(_sums(pairs)[2:])
-    known = _with_answers(blocks, buckets, words, "word_answers", "counts")
-    known = _with_answers(known, buckets, pairs, "pair_answers", "counts", "kinds", "mass")
+    known = _with_answers(blocks, buckets, words, "answers_1", "counts", "ids")
+    discounts: list[Discounts] = []
+    for length in range(2, order + 1):
+        asked = known.mapInArrow(_ask_longer(buckets, unigrams, discounts), _REQUEST).repartitionById(buckets, "bucket")
+        longer = stored(asked.mapInArrow(_count_longer(), _ANSWER), "longer")
+        discounts = [*discounts, Discounts(_sums(longer)[2:])]
+        known = _with_answers(known, buckets, longer, f"answers_{length}", "counts", "kinds", "mass")
     schema = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = known.mapInArrow(_score(buckets, unigrams, discounts), schema)
     return scored.withColumnRenamed("doc_id", key)

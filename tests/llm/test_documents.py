@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -162,40 +163,44 @@ def test_contamination(docs, texts, spark):
     assert expected[7] == [1] and expected[4] == [5] and len(expected[20]) == 1
 
 
-def test_probabilities_of_texts(docs, texts):
-    """Scores equal a word-by-word evaluation, whose probabilities after each context sum to one."""
-    tokens = {i: [w.lower() for w in _words(t)] + [b"end mark"] for i, t in texts.items()}
-    training = [i for i in texts if i % 4]
-    words, pairs, contexts = Counter(), Counter(), Counter()
-    for i in training:
-        words.update(tokens[i])
-        before = [b"begin mark", *tokens[i][:-1]]
-        contexts.update(before)
-        pairs.update(zip(before, tokens[i], strict=True))
-    total = sum(words.values())
-
-    def discounted(counts: Counter) -> dict:
-        lost = Discounts([sum(c == r for c in counts.values()) for r in range(1, MOST + 2)])
-        return {k: float(lost.kept(np.array(c))) for k, c in counts.items()}
-
-    kept, kept_pairs = discounted(words), discounted(pairs)
-    unseen = 1 - sum(kept.values()) / total
-    single = {w: c / total for w, c in kept.items()}
-    after: dict = {}
-    for (v, w), c in kept_pairs.items():
-        after.setdefault(v, {})[w] = c / contexts[v]
-    alpha = {v: (1 - sum(ps.values())) / (1 - sum(single[w] for w in ps)) for v, ps in after.items()}
-    for v in list(after)[:20]:
-        everything = sum(after[v].get(w, alpha[v] * single[w]) for w in single) + alpha[v] * unseen
-        assert everything == pytest.approx(1) and alpha[v] > 0
-    for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect():
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_of_texts(docs, texts, order):
+    """Scores equal a recursive word-by-word evaluation, whose probabilities after each context sum to one."""
+    tokens = {i: [b"begin mark", *(w.lower() for w in _words(t)), b"end mark"] for i, t in texts.items()}
+    counts = [Counter() for _ in range(order + 1)]
+    for i in texts:
+        for n in range(1, order + 1) if i % 4 else []:
+            counts[n].update(tuple(tokens[i][a : a + n]) for a in range(n == 1, len(tokens[i]) - n + 1))
+    words, total = counts[1], sum(counts[1].values())
+    kept, contexts, after = {}, Counter(), {}
+    for n in range(1, order + 1):
+        lost = Discounts([sum(c == r for c in counts[n].values()) for r in range(1, MOST + 2)])
+        for gram, c in counts[n].items():
+            kept[gram] = float(lost.kept(np.array(c)))
+            contexts[gram[:-1]] += c
+            after.setdefault(gram[:-1], []).append(gram[-1])
+    unseen = 1 - sum(kept[w] for w in words) / total
+
+    @functools.cache
+    def alpha(context: tuple) -> float:
+        if context not in after:
+            return 1.0
+        seen = sum(kept[*context, w] for w in after[context]) / contexts[context]
+        return (1 - seen) / (1 - sum(chance(context[1:], w) for w in after[context]))
+
+    def chance(context: tuple, word: bytes) -> float:
+        if (*context, word) in kept:
+            return kept[*context, word] / contexts[context]
+        return alpha(context) * chance(context[1:], word) if context else unseen
+
+    for context in [c for c in after if len(c) == order - 1][:20]:
+        everything = sum(chance(context, w) for (w,) in words) + chance(context, b"never seen")
+        assert everything == pytest.approx(1) and alpha(context) > 0
+    for r in score_texts(docs, F.col("doc_id") % 4 != 0, order=order).collect():
         own = tokens[r.doc_id]
-        score = sum(
-            math.log10(after.get(v, {}).get(w) or alpha.get(v, 1) * single.get(w, unseen))
-            for v, w in zip([b"begin mark", *own[:-1]], own, strict=True)
-        )
-        base = sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in own)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in words for w in own), total)
+        score = sum(math.log10(chance(tuple(own[max(0, a - order + 1) : a]), own[a])) for a in range(1, len(own)))
+        base = sum(math.log10((words[w,] + 1) / (total + len(words) + 1)) for w in own[1:])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own) - 1, sum((w,) in words for w in own[1:]), total)
         assert (r.score, r.base_score) == (pytest.approx(score), pytest.approx(base))
 
 
