@@ -8,10 +8,10 @@ target recall is reached: the stopping distance is measured beforehand on
 vectors moved exactly as far as the threshold allows. Visitors are compared
 with all vectors of the cell, in double precision.
 
-Vectors with equal components are one node with a weight, and a crowded cell
-is split into parts that every visitor of the cell sees, so neither copies nor
-dense cells gather in one task, and pairs are counted inside the tasks rather
-than written out.
+Vectors with equal components are one node with a weight. The vectors of a
+crowded cell and its visitors are both dealt into parts, and each part of the
+one meets each part of the other on its own, so neither copies nor dense cells
+gather in one task. Pairs are counted inside the tasks rather than written out.
 
 Odd input: vectors that are NULL, zero, empty, or hold NULL or non-finite
 components link with nothing, as do those with a NULL label or id; vectors of
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import grouped, stored
@@ -33,8 +33,9 @@ from logloom.llm.components import components
 
 #: Vectors that the codebooks and the stopping distance are fitted on.
 SAMPLE = 20_000
-#: Vectors of one cell compared in one task.
-PART = 512
+#: Vectors of one cell, and visitors of it, that are compared at once.
+PART = 2048
+_MEETING = ["length", "label", "cell", "part", "visitors"]
 
 
 def _codebook(rows: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -127,9 +128,9 @@ def _visit(shared):
 
 
 def _compare(cosine: float):
-    """Count links and join groups, for the vectors of one part of a cell and its visitors."""
+    """Count links and join groups, for one part of a cell's vectors and one part of its visitors."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in grouped(batches, ["length", "label", "cell", "part"]):
+        for table in grouped(batches, _MEETING):
             home = table["home"].to_numpy()
             node, weight = table["node"].to_numpy(), table["weight"].to_numpy()
             units = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(node), -1)
@@ -156,6 +157,25 @@ def _compare(cosine: float):
     return compare
 
 
+def meetings(placed: DataFrame) -> DataFrame:
+    """A row for each vector in each comparison that it takes part in, at home or as a visitor."""
+    visits = placed.select("*", F.explode("visited").alias("cell")).withColumn("home", F.col("cell") == F.get("visited", F.lit(0)))
+    cells = visits.groupBy("length", "label", "cell").agg(
+        F.ceil(F.count_if("home") / PART).cast("int").alias("parts"), F.ceil(F.count("*") / PART).cast("int").alias("visitor_parts")
+    )
+    visits = visits.join(stored(cells.where("parts > 0"), "cells"), ["length", "label", "cell"])
+
+    def one(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    visitors = visits.withColumn("home", F.lit(False)).withColumn("part", every("parts")).withColumn("visitors", one("visitor_parts"))
+    homes = visits.where("home").withColumn("part", one("parts")).withColumn("visitors", every("visitor_parts"))
+    return visitors.unionByName(homes).drop("parts", "visitor_parts")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, key: str = "vec_id", column: str = "embedding", label: str = "label", cosine: float = 0.93, recall: float = 0.995
 ) -> DataFrame:
@@ -183,15 +203,8 @@ def near_duplicate_vectors(
 
     schema = "label bigint, unit binary, node bigint, weight bigint, visited array<int>"
     placed = stored(nodes.mapInArrow(_visit(shared), schema).withColumn("length", F.octet_length("unit")), "visits")
-    cells = placed.groupBy("length", "label", F.get("visited", F.lit(0)).alias("cell")).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    cells = stored(cells, "cells")
-    visits = placed.select("*", F.explode("visited").alias("cell")).join(cells, ["length", "label", "cell"])
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    visitors = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("home", F.lit(False))
-    homes = visits.where("cell = visited[0]").withColumn("part", part).withColumn("home", F.lit(True))
-    keys = ["length", "label", "cell", "part"]
-    dealt = visitors.unionByName(homes).drop("parts").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-    met = stored(dealt.sortWithinPartitions(*keys).mapInArrow(_compare(cosine), "node bigint, links bigint, with bigint"), "met")
+    dealt = meetings(placed).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_MEETING)
+    met = stored(dealt.sortWithinPartitions(*_MEETING).mapInArrow(_compare(cosine), "node bigint, links bigint, with bigint"), "met")
 
     groups = components(met.select(F.col("node").alias("a"), F.col("with").alias("b")))
     counts = met.groupBy("node").agg(F.sum("links").alias("links"))

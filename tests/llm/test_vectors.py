@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from logloom.llm import vectors
 from logloom.llm.vectors import near_duplicate_vectors
 
 
@@ -28,3 +30,21 @@ def test_links_and_groups(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(700, 706), 800])
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_dense_cell_is_compared_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART", 50)
+    met = []
+
+    def watched(placed):
+        met.append(meetings(placed))
+        return met[-1]
+
+    meetings = vectors.meetings
+    monkeypatch.setattr(vectors, "meetings", watched)
+    rng = np.random.default_rng(4)
+    rows = [(i, (np.ones(16) + rng.normal(size=16) * 0.01).tolist(), 0) for i in range(1000)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"), recall=1.0).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(999, 0)}
+    largest = met[0].groupBy("length", "label", "cell", "part", "visitors").count().agg(F.max("count")).first()[0]
+    assert largest <= 4 * 50
