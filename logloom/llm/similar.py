@@ -16,8 +16,11 @@ case. Two documents link when 100 * |intersection| >= 100 * threshold *
 3. The remaining nodes bring their sets to their hub, in cells of bounded size.
    There the tree is searched again, and surviving pairs are verified on the
    exact sets, except pairs that other links have already joined.
-4. Members of a split hub that did not join the hub's own group are compared
-   with the hub's other cells too, so no link between groups is lost.
+4. Members of a split hub that did not join the hub's own group are its guests.
+   They and all members are dealt into blocks, and every block of guests meets
+   every block of members: first as points, then those with a possible partner in
+   another group with their sets. So no link between groups is lost, and no task
+   holds more than two blocks.
 
 Odd input: a NULL text, or one without words, has an empty set and links with
 nothing; a text with fewer words than ``size`` has its whole word sequence as
@@ -42,6 +45,8 @@ FREQUENT = 100_000
 #: Members of a hub whose sets, or whose points, are compared in one cell.
 CELL = 64
 POINTS_CELL = 4096
+#: Members of a split hub, and guests, whose sets meet at once.
+BLOCK = 512
 _LEAF = 16
 _SKETCH = "doc_id bigint, n_shingles bigint, node bigint, check bigint, counts binary, shingle bigint, times bigint"
 
@@ -298,6 +303,36 @@ def _compare(percent: int):
     return compare
 
 
+def _possible(percent: int):
+    """Guests whose points allow a link to another group, and the members they may link to."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, ["hub", "cell"]):
+            once = np.unique(table["node"].to_numpy(), return_index=True)[1]
+            table = table.take(once)
+            label, kept = table["label"].to_numpy(), np.zeros(len(once), bool)
+            near = partners([np.frombuffer(c, np.uint16) for c in table["counts"].to_pylist()], percent)
+            for i in np.flatnonzero(table["guest"].to_numpy()).tolist():
+                others = near[i][label[near[i]] != label[i]]
+                kept[others] = True
+                kept[i] |= len(others) > 0
+            yield from table.select(["hub", "node", "guest", "label"]).filter(pa.array(kept)).combine_chunks().to_batches()
+
+    return possible
+
+
+def meetings(members: DataFrame, each: int) -> DataFrame:
+    """Cells in which every guest of a hub meets every member, with about ``each`` guests and ``each`` members at most."""
+    sizes = members.groupBy("hub").agg(
+        F.ceil(F.count("*") / each).alias("blocks"), F.ceil(F.count_if("guest") / each).alias("guest_blocks")
+    )
+    dealt = members.join(sizes.where("guest_blocks > 0"), "hub")
+    block, guest_block = (F.pmod(F.xxhash64("node"), name) for name in ("blocks", "guest_blocks"))
+    hosts = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("guest_blocks") - 1), lambda other: block * F.col("guest_blocks") + other)
+    guests = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: other * F.col("guest_blocks") + guest_block)
+    columns = ["hub", "node", "guest", "label"]
+    return dealt.select(*columns, F.explode(hosts).alias("cell")).unionByName(dealt.where("guest").select(*columns, F.explode(guests).alias("cell")))
+
+
 def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     dealt = cells.join(sets, "node").repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hub", "cell")
     return dealt.sortWithinPartitions("hub", "cell").mapInArrow(_compare(percent), "a bigint, b bigint")
@@ -345,17 +380,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", column: str = "text"
     links = stored(_links(first, sets, percent), "links")
     groups = components(links)
 
-    # Members of split hubs that are not in their hub's group also visit the other cells.
+    # Members of split hubs that are not in their hub's group also meet the hub's other members.
     split = placed.where("cells > 1").join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    split = stored(split.select("hub", "node", "cells", "own", "label"), "split")
+    split = stored(split.select("hub", "node", "label"), "split")
     centre = split.where("hub = node").select("hub", F.col("label").alias("centre"))
     split = split.join(centre, "hub").withColumn("guest", F.col("label") != F.col("centre"))
-    open_hubs = split.where("guest").select("hub").distinct()
-    if not open_hubs.isEmpty():
-        again = split.join(open_hubs, "hub", "left_semi").select(
-            "hub", "node", F.explode(F.when(F.col("guest"), everywhere).otherwise(alone)).alias("cell"), "guest", "label"
-        )
-        groups = components(links.unionByName(_links(again, sets, percent)))
+    if not split.where("guest").isEmpty():
+        points = meetings(split, POINTS_CELL).join(named.select("node", "counts"), "node")
+        met = points.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "hub", "cell").sortWithinPartitions("hub", "cell")
+        possible = met.mapInArrow(_possible(percent), "hub bigint, node bigint, guest boolean, label bigint").distinct()
+        groups = components(links.unionByName(_links(meetings(stored(possible, "possible"), BLOCK), sets, percent)))
 
     of_set = named.join(groups, "node", "left").select(
         "node", "check", "n_shingles", F.coalesce("component", "node").alias("component"), "first_id"

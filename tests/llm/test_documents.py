@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.llm import similar
 from logloom.llm.contamination import find_contamination
 from logloom.llm.credentials import find_credentials
 from logloom.llm.katz import MOST, Discounts, score_texts
@@ -66,7 +67,10 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_similar_documents(docs, texts):
+@pytest.mark.parametrize("small", [False, True])
+def test_similar_documents(docs, texts, monkeypatch, small):
+    for name in ("CELL", "BLOCK", "POINTS_CELL") if small else ():
+        monkeypatch.setattr(similar, name, 4 if name != "POINTS_CELL" else 8)
     sets, group = {i: _shingles(t) for i, t in texts.items()}, {i: i for i in texts}
     for i in texts:
         for j in texts:
@@ -79,6 +83,16 @@ def test_similar_documents(docs, texts):
     assert len(set(group.values())) < len(texts) - 20
 
 
+def test_guests_of_a_hub_meet_all_members_in_bounded_cells(spark):
+    members = spark.range(900).select(F.lit(5).alias("hub"), F.col("id").alias("node"), (F.col("id") % 3 > 0).alias("guest"), F.col("id").alias("label"))
+    cells: dict = {}
+    for r in similar.meetings(members, 100).collect():
+        cells.setdefault(r.cell, set()).add(r.node)
+    assert max(map(len, cells.values())) <= 300
+    met = {(a, b) for c in cells.values() for a in c if a % 3 for b in c}
+    assert len(met) == 600 * 900
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = {}, {}
     for i in sorted(texts):
