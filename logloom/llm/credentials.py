@@ -10,7 +10,7 @@ A fourth kind, ``random``, uses token efficiency. A vocabulary learnt from
 text packs several characters of a word, path or name into one token, but few
 characters of a random string. A long unbroken string with a low ratio of
 characters to tokens is reported, unless it is a digest or an identifier of a
-known form, a plain word or number, or overlaps a span found by pattern.
+known form, a number, or overlaps a span found by pattern.
 
 Spans are ``kind:start:end`` in code points, the end exclusive. Odd input: a
 NULL or empty text has no spans; every row is judged by itself.
@@ -39,10 +39,10 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: UUIDs, digests of the usual lengths, numbers, and words or names joined by separators.
+#: UUIDs, digests of the usual lengths, and numbers.
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
-    r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9+/_=-]+|([A-Z]?[a-z]+|[A-Z]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*"
+    r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9+/_=-]+"
 )
 
 

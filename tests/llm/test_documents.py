@@ -225,10 +225,11 @@ def test_credentials(spark):
     rows = {
         1: 'é PassWord = "hunter2hunter" token: abc', 2: "AKIA" + "Z9" * 8 + " AKIASHORT", 3: "id " + "0123456789abcdef" * 2,
         4: "key xQ7vK2pLz9TfW4rJ8mYb3NcD6 end", 5: "123e4567-e89b-42d3-a456-426614174000", 6: None, 7: "internationalization-of-documents",
+        8: "key qzxvkjwpfhgbqzdtxkvw end",
     }
     found = {r.doc_id: r for r in find_credentials(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING"), ranks).collect()}
     assert {i: r.spans for i, r in found.items()} == {
-        1: "assign:2:27", 2: "access:0:20", 3: "hex:3:35", 4: "random:4:29", 5: "", 6: "", 7: "",
+        1: "assign:2:27", 2: "access:0:20", 3: "hex:3:35", 4: "random:4:29", 5: "", 6: "", 7: "", 8: "random:4:24",
     }
     assert found[1].base_sha256 == hashlib.sha256(b"assign:2:27").hexdigest()
 
