@@ -22,6 +22,7 @@ from logloom.llm.passages import delete_repeated_passages
 from logloom.llm.similar import similar_documents
 from logloom.llm.tokens import read_token_files, token_checksums, write_token_files
 from logloom.llm.vectors import near_duplicate_vectors
+from logloom.llm.whitening import whiten_vectors
 from logloom.session import checkpoint_dir, new_work_dir
 
 #: Prose gets four times the tokens of tables; English three times those of another language.
@@ -104,3 +105,8 @@ def credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links to embeddings of the same label with cosine 0.93 or more."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding."""
+    return whiten_vectors(_table(spark, tables_dir, "embeddings"))
