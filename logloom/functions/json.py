@@ -24,6 +24,14 @@ KINDS = ("string", "number", "boolean", "object", "array", "null")
 
 _STRUCT_COL = "__json_fields"
 
+# Decimal number text. Casts to DOUBLE also take suffixes such as 12d, and names such as NaN.
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def number_of(text: Column) -> Column:
+    """The DOUBLE that a text spells out in decimal digits; NULL for any other text."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
 
 def variant_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value; NULL when the value itself is absent."""

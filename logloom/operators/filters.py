@@ -31,11 +31,12 @@ from dataclasses import field as dc_field
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import JsonFields, with_json_fields
+from ..functions.json import JsonFields, number_of, with_json_fields
 from ..functions.time import rfc3339_literal
 
 LEAF_OPS = ("eq", "ne", "gt", "gte", "lt", "lte", "contains", "match")
@@ -130,13 +131,13 @@ def Not(child: Filter) -> Filter:
 
 
 def check_pattern(pattern: str) -> None:
-    """Raise FilterError for a regular expression that the session's SQL functions cannot use."""
+    """Raise FilterError for a regular expression that Spark cannot compile (checked where a session is active)."""
     spark = SparkSession.getActiveSession()
     if spark is not None:
         try:
-            spark.range(1).select(F.lit("").rlike(pattern)).collect()
-        except Exception as e:
-            raise FilterError(f"unreadable pattern {pattern!r}") from e
+            spark._jvm.java.util.regex.Pattern.compile(pattern)
+        except IllegalArgumentException as e:
+            raise FilterError(f"unreadable pattern {pattern!r}: {e}") from e
 
 
 def parse_filter(spec: str | dict | None) -> Filter:
@@ -253,7 +254,7 @@ def _leaf(f: Filter, r: FieldResolver) -> Column:
         text = r.text(name)
         as_long = text.try_cast("bigint")
         return F.when(as_long.isNotNull(), cmp(as_long, F.lit(v).cast("bigint"))).otherwise(
-            cmp(text.try_cast("double"), F.lit(float(v)))
+            cmp(number_of(text), F.lit(float(v)))
         )
     if isinstance(v, float):
         num = r.number_column(name)
@@ -261,7 +262,7 @@ def _leaf(f: Filter, r: FieldResolver) -> Column:
             return cmp(num.cast("double"), F.lit(v))
         if isinstance(r.dtype(name), (T.TimestampNTZType, T.TimestampType)):
             return F.lit(None).cast("boolean")
-        return cmp(r.text(name).try_cast("double"), F.lit(v))
+        return cmp(number_of(r.text(name)), F.lit(v))
     if isinstance(v, str):
         if isinstance(r.dtype(name), (T.TimestampNTZType, T.TimestampType)):
             ts = rfc3339_literal(v)

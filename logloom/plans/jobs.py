@@ -95,20 +95,22 @@ def load_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inferred.load_inferred(_logs(spark, tables_dir))
 
 
-def load_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log table from JSON-array export files; what is rejected is written to a quarantine table."""
+def _load_arrays(spark: SparkSession, tables_dir: str) -> json_array.ArrayLoad:
     configure(spark)
     files = read_table(spark, tables_dir, "array_files")
-    loaded = json_array.load_json_array(spark, files, _mappings(spark, tables_dir))
+    return json_array.load_json_array(spark, files, _mappings(spark, tables_dir), new_work_dir(spark, "array-elements"))
+
+
+def load_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log table from JSON-array export files; what is rejected is written to a quarantine table."""
+    loaded = _load_arrays(spark, tables_dir)
     loaded.quarantine.write.parquet(new_work_dir(spark, "array-quarantine"))
     return loaded.logs
 
 
 def json_array_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected array files and non-object elements."""
-    configure(spark)
-    files = read_table(spark, tables_dir, "array_files")
-    return json_array.load_json_array(spark, files, _mappings(spark, tables_dir)).quarantine
+    return _load_arrays(spark, tables_dir).quarantine
 
 
 def load_multi_file(spark: SparkSession, tables_dir: str) -> DataFrame:

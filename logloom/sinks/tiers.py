@@ -91,12 +91,7 @@ class IncrementalLogTable:
         self.files = BatchTable(spark, f"{self.root}/files", FILES_SCHEMA)
 
     def table(self) -> DataFrame:
-        committed = set(self.files.committed())
-        parts = [b for b in self.rows.committed() if b in committed]
-        if not parts:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        dirs = [read_small_text(self.spark, f"{self.root}/rows/_commits/{b}") for b in parts]
-        return self.spark.read.schema(LOG_SCHEMA).parquet(*dirs)
+        return self.rows.read(set(self.files.committed()))
 
     def loaded_files(self) -> DataFrame:
         return self.files.read()

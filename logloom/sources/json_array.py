@@ -2,18 +2,25 @@
 
 Every file is one row (path, content). A file whose content is not exactly
 one JSON array is rejected whole; in an accepted file every object element
-is a record, and other elements are quarantined. Files are processed in
-parallel; the elements of one file stay together, as they arrive together.
+is a record, and other elements are quarantined. Elements are cut out of the
+text, not rendered anew, so numbers and escapes stay as they were written.
+Files are processed in parallel; the elements of one file stay together, as
+they arrive together.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import record_kind_checks
 from ..operators.ids import assign_ids
 from .ndjson import (
     LOG_COLUMNS,
@@ -23,7 +30,13 @@ from .ndjson import (
     with_core_columns,
 )
 
-QUARANTINE_COLUMNS = ["path", "line_no", "reason", "element"]
+# Files are cut into elements in Python workers, which need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ELEMENTS_SCHEMA = "path STRING, line_no BIGINT, reason STRING, element STRING"
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+_STRING_OR_SPACE = re.compile(r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+')
 
 
 @dataclass
@@ -32,52 +45,71 @@ class ArrayLoad:
     quarantine: DataFrame
 
 
-def explode_array_files(files: DataFrame, mappings: list[FieldMapping]) -> tuple[DataFrame, DataFrame]:
-    """Records (without ids) and quarantine rows of array files (path, content).
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def array_elements(text: str) -> list[str] | None:
+    """Each element's text without white space outside strings; None if ``text`` is not exactly one JSON array."""
+    decode = json.JSONDecoder(parse_constant=_refuse, parse_int=len, parse_float=len).raw_decode
+    text = text.strip(WHITESPACE)
+    found: list[str] = []
+    if not text.startswith("["):
+        return None
+    at = _SPACE.match(text, 1).end()
+    try:
+        while text[at] != "]" or found:
+            _, end = decode(text, at)
+            found.append(_STRING_OR_SPACE.sub(r"\1", text[at:end]))
+            at = _SPACE.match(text, end).end()
+            if text[at] == "]":
+                break
+            if text[at] != ",":
+                return None
+            at = _SPACE.match(text, at + 1).end()
+    except (ValueError, IndexError, RecursionError):
+        return None
+    return found if at == len(text) - 1 else None
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            elements = array_elements(content.as_py() or "")
+            if elements is None:
+                rows = [(path, None, "not_array", None)]
+            else:
+                rows = [(path, i, None if e[0] == "{" else "not_object", e) for i, e in enumerate(elements, 1)]
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.string(), pa.string()), strict=True)]
+                yield pa.record_batch(columns, ["path", "line_no", "reason", "element"])
+
+
+def array_file_elements(files: DataFrame) -> DataFrame:
+    """(path, line_no, reason, element) for every element, and for every file that is not an array.
 
-    Element text comes from Jackson, which keeps each element's keys in their
-    original order; the element's kind comes from a parse into VARIANT.
+    ``reason`` is NULL for records.
     """
-    text = F.trim(F.col("content"), F.lit(WHITESPACE))
-    wrapped, keyed_ok = record_kind_checks(text)
-    checked = files.select("path", text.alias("__text"), wrapped.alias("__wrapped"), keyed_ok.alias("__keyed_ok"))
-    is_array = F.col("__wrapped").isNotNull() & F.col("__keyed_ok") & F.col("__text").startswith("[")
-    flagged = checked.withColumn("__ok", is_array)
-    rejected = flagged.where(~F.col("__ok")).select(
-        "path", F.lit(None).cast("bigint").alias("line_no"), F.lit("not_array").alias("reason"),
-        F.lit(None).cast("string").alias("element"),
-    )
-    accepted = flagged.where(F.col("__ok")).select(
-        "path",
-        F.variant_get(F.col("__wrapped"), "$[0]", "array<variant>").alias("__values"),
-        F.from_json(F.col("__text"), "array<string>").alias("__texts"),
-    )
-    elements = accepted.select(
-        "path",
-        F.posexplode(F.arrays_zip(F.col("__values").alias("v"), F.col("__texts").alias("t"))).alias("pos", "e"),
-    ).select(
-        F.col("path").alias("source"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.col("e.v").alias("__v"),
-        F.col("e.t").alias("__t"),
-    )
-    kinded = elements.withColumn("__schema", F.schema_of_variant("__v"))
-    is_object = F.col("__schema").startswith("OBJECT")
-    bad = kinded.where(~is_object).select(
-        F.col("source").alias("path"), "line_no", F.lit("not_object").alias("reason"),
-        F.to_json("__v").alias("element"),
-    )
-    objects = kinded.where(is_object).withColumn("__service", service_of(F.col("source")))
-    core = with_core_columns(objects, "__v", "__service", mappings)
-    records = core.select(
-        "source", "line_no", "timestamp", "level", "message", F.col("__t").alias("raw")
+    return files.select("path", "content").mapInArrow(_split, ELEMENTS_SCHEMA)
+
+
+def split_elements(elements: DataFrame, mappings: list[FieldMapping]) -> tuple[DataFrame, DataFrame]:
+    """Records (without ids) and quarantine rows."""
+    records = elements.where("reason is null").select(
+        F.col("path").alias("source"), "line_no", F.col("element").alias("raw"),
+        F.try_parse_json("element").alias("__v"), service_of(F.col("path")).alias("__service"),
     )
-    return records, rejected.unionByName(bad)
+    core = with_core_columns(records, "__v", "__service", mappings)
+    return core.select("source", "line_no", "timestamp", "level", "message", "raw"), elements.where("reason is not null")
 
 
-def load_json_array(spark: SparkSession, files: DataFrame, mappings: list[FieldMapping]) -> ArrayLoad:
-    """The canonical log table from array files, with ids by (path, element position)."""
-    records, quarantine = explode_array_files(files.select("path", "content"), mappings)
+def load_json_array(spark: SparkSession, files: DataFrame, mappings: list[FieldMapping], elements_path: str) -> ArrayLoad:
+    """The canonical log table from array files, with ids by (path, element position).
+
+    The elements are written to ``elements_path`` once; both results read them from there.
+    """
+    array_file_elements(files).write.parquet(elements_path)
+    records, quarantine = split_elements(spark.read.schema(ELEMENTS_SCHEMA).parquet(elements_path), mappings)
     return ArrayLoad(assign_ids(records).select(*LOG_COLUMNS), quarantine)
 
 

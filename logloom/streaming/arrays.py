@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.ids import assign_ids
 from ..session import configure
 from ..sinks.tables import BatchTable
-from ..sources.json_array import explode_array_files
+from ..sources.json_array import array_file_elements, split_elements
 from ..sources.ndjson import LOG_COLUMNS, FieldMapping
 
 ARRAY_FILES_SCHEMA = T.StructType(
@@ -64,9 +64,13 @@ def follow_arrays(
     rejects = BatchTable(spark, f"{root}/quarantine", REJECTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = explode_array_files(batch.select("path", "content"), mappings)
-        rejects.write(bad, f"{batch_id:012d}")
-        records.write(rows, f"{batch_id:012d}")
+        elements = array_file_elements(batch).persist()
+        try:
+            rows, bad = split_elements(elements, mappings)
+            rejects.write(bad, f"{batch_id:012d}")
+            records.write(rows, f"{batch_id:012d}")
+        finally:
+            elements.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.operators.filters import Filter, LEAF_OPS, parse_filter
+from logloom.operators.filters import LEAF_OPS, Filter, FilterError, parse_filter
 from logloom.streaming.rotating import split_lines
 
 field_names = st.text(min_size=1, max_size=8)
@@ -16,9 +17,9 @@ literals = st.one_of(st.text(max_size=8), st.integers(-10**12, 10**12), st.boole
 def leaves():
     comparison = st.builds(lambda op, f, v: Filter(op, f, v), st.sampled_from(["eq", "ne", "gt", "gte", "lt", "lte"]),
                            field_names, literals)
-    text = st.builds(lambda op, f, v: Filter(op, f, v), st.sampled_from(["contains", "match"]), field_names,
-                     st.text(max_size=8))
-    return st.one_of(comparison, text)
+    text = st.builds(lambda f, v: Filter("contains", f, v), field_names, st.text(max_size=8))
+    pattern = st.builds(lambda f, v: Filter("match", f, v), field_names, st.text(alphabet="ab .^$|0é", max_size=8))
+    return st.one_of(comparison, text, pattern)
 
 
 trees = st.recursive(
@@ -40,6 +41,11 @@ def test_filter_trees_survive_json(tree):
     assert set(again.fields()) == {f.field for f in _leaves(tree)}
 
 
+def test_unreadable_pattern_is_refused(spark):
+    with pytest.raises(FilterError, match="unreadable pattern"):
+        parse_filter({"op": "match", "field": "level", "value": "a{"})
+
+
 def _leaves(f):
     if f.op in LEAF_OPS:
         yield f
