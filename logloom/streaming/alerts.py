@@ -1,12 +1,18 @@
-"""Windowed alert and error counts over a live log stream.
+"""Windowed alerts and error counts over a live log stream.
 
 Every line is expanded into one row per rule it matches, carrying the
 rule's tumbling window (aligned to 1970-01-01) and group values; one
-streaming aggregation counts all rules at once. The watermark allows lines
-to arrive up to ``lateness`` behind the newest one plus the longest window,
-so late lines still count; state for older windows is dropped. Counts are
-written in update mode with an atomic commit per micro-batch, and the latest
-count of each window is the one that stands.
+streaming aggregation counts all rules at once.
+
+``run_alerts`` writes each alert once, with its final count, in the micro-batch
+that closes its window. A window closes when no line of it can arrive any more:
+lines come in order of arrival, and a line's own time is at most ``lateness``
+before its arrival. So the watermark follows the time of arrival, and a line
+with a time far ahead does not close windows early. ``end_of_input`` gives the
+record that closes all windows left when a stream ends.
+
+``run_counts`` writes the running count of every window instead, each time it
+changes; the latest count of each window is the one that stands.
 """
 
 from __future__ import annotations
@@ -62,20 +68,19 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
+#: Time of arrival of the record that ends a stream.
+END = dt.datetime(9999, 6, 1)
+
+
 def rule_hits(logs: DataFrame, rules: list[AlertRule]) -> DataFrame:
-    """One row per (line, matching rule): rule_id, window_start, window_end, group_values, event_time."""
-    names: list[str] = []
-    for r in rules:
-        for n in r.filter.fields() + list(r.group_by):
-            if n not in names:
-                names.append(n)
+    """One row per (line, matching rule): rule_id, window_start, window_end, group_values, threshold."""
+    names = dict.fromkeys(n for r in rules for n in [*r.filter.fields(), *r.group_by])
     parsed, res = prepare(logs.where(F.col("timestamp").isNotNull()), names)
     secs = F.unix_micros(F.col("timestamp").cast("timestamp")) / F.lit(1_000_000)
     entries = []
     for r in rules:
         width = r.window_minutes * 60
         start_s = F.floor(secs / F.lit(width)) * F.lit(width)
-        start = F.timestamp_seconds(start_s).cast("timestamp_ntz")
         groups = F.array(*[res.text(g) for g in r.group_by]) if r.group_by else F.array().cast("array<string>")
         matched = F.coalesce(compile_filter(r.filter, res), F.lit(False))
         entries.append(
@@ -83,9 +88,10 @@ def rule_hits(logs: DataFrame, rules: list[AlertRule]) -> DataFrame:
                 matched,
                 F.struct(
                     F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                    start.alias("window_start"),
+                    F.timestamp_seconds(start_s).cast("timestamp_ntz").alias("window_start"),
                     F.timestamp_seconds(start_s + F.lit(width)).cast("timestamp_ntz").alias("window_end"),
                     groups.alias("group_values"),
+                    F.lit(r.threshold).cast("bigint").alias("threshold"),
                 ),
             )
         )
@@ -93,7 +99,73 @@ def rule_hits(logs: DataFrame, rules: list[AlertRule]) -> DataFrame:
     return parsed.select(F.explode(hits).alias("h")).select("h.*")
 
 
-def alert_counts(stream_logs: DataFrame, rules: list[AlertRule], lateness: dt.timedelta) -> DataFrame:
+def closing_counts(stream: DataFrame, logs: DataFrame, rules: list[AlertRule], lateness: dt.timedelta, arrival: str) -> DataFrame:
+    """Streaming counts per (rule, window, group), each given once, when its window has closed.
+
+    ``logs`` holds the valid lines of ``stream``. The union's first part only
+    tells Spark the time: each minute in which lines arrived, as a group
+    without a rule. It alone carries a watermark, and groups are kept until
+    that passes the end of their window.
+    """
+    hits = rule_hits(logs, rules).withColumn("closes", F.col("window_end").cast("timestamp"))
+    arrived = F.date_trunc("minute", F.col(arrival).cast("timestamp"))
+    clock = stream.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in hits.schema.fields if f.name != "closes"], arrived.alias("closes"))
+    return (
+        clock.withWatermark("closes", f"{int(lateness.total_seconds())} seconds").unionByName(hits)
+        .groupBy("closes", "rule_id", "window_start", "window_end", "group_values", "threshold")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .drop("closes")
+    )
+
+
+def end_of_input(spark: SparkSession) -> DataFrame:
+    """One line record that arrives after all others. In the stream's input, it closes every window still open."""
+    return spark.range(1).select(
+        F.lit("").alias("path"), F.lit(0).cast("bigint").alias("line_no"), F.lit(END).cast("timestamp_ntz").alias("written_at"), F.lit("{}").alias("line")
+    )
+
+
+def run_alerts(
+    spark: SparkSession,
+    stream: DataFrame,
+    mappings: list[FieldMapping],
+    rules: list[AlertRule],
+    sink_root: str,
+    checkpoint: str,
+    lateness: dt.timedelta = dt.timedelta(hours=6),
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    arrival: str = "written_at",
+) -> StreamingQuery:
+    """Start the alert job over a stream of line records with their time of ``arrival``.
+
+    Windows whose count reached their rule's threshold are written as they
+    close. ``state_partitions`` sets how many partitions hold the window state
+    (default: the session's ``spark.sql.shuffle.partitions``).
+    """
+    configure(spark)
+    valid = classify_lines(stream, mappings).where(F.col("reason").isNull()).drop("reason", "line")
+    counts = closing_counts(stream, valid, rules, lateness, arrival)
+    table = BatchTable(spark, sink_root, COUNTS_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reached = batch.where(F.col("n") >= F.col("threshold"))
+        table.write(reached.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{batch_id:012d}")
+
+    writer = (
+        counts.writeStream.outputMode("append").foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    return start_with_partitions(spark, state_partitions, writer.start)
+
+
+def fired_alerts(spark: SparkSession, sink_root: str) -> DataFrame:
+    """The alerts written so far, with the number of the micro-batch that closed each window."""
+    return BatchTable(spark, sink_root, COUNTS_SCHEMA).read()
+
+
+def running_counts(stream_logs: DataFrame, rules: list[AlertRule], lateness: dt.timedelta) -> DataFrame:
     """Streaming counts per (rule, window, group), with a watermark on the window start."""
     longest = max((r.window_minutes for r in rules), default=0)
     delay = int((lateness + dt.timedelta(minutes=longest)).total_seconds())
@@ -106,7 +178,7 @@ def alert_counts(stream_logs: DataFrame, rules: list[AlertRule], lateness: dt.ti
     )
 
 
-def run_alerts(
+def run_counts(
     spark: SparkSession,
     stream: DataFrame,
     mappings: list[FieldMapping],
@@ -117,14 +189,10 @@ def run_alerts(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the counting job over a stream of line records.
-
-    ``state_partitions`` sets how many partitions hold the window state
-    (default: the session's ``spark.sql.shuffle.partitions``).
-    """
+    """Start the job that keeps the running count of every rule's windows."""
     configure(spark)
     valid = classify_lines(stream, mappings).where(F.col("reason").isNull()).drop("reason", "line")
-    counts = alert_counts(valid, rules, lateness)
+    counts = running_counts(valid, rules, lateness)
     table = BatchTable(spark, sink_root, COUNTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -143,13 +211,3 @@ def latest_counts(spark: SparkSession, sink_root: str) -> DataFrame:
     table = BatchTable(spark, sink_root, COUNTS_SCHEMA).read()
     key = ["rule_id", "window_start", "window_end", "group_values"]
     return table.groupBy(*key).agg(F.max_by("n", "batch").alias("n"))
-
-
-def fired_alerts(spark: SparkSession, sink_root: str, rules: list[AlertRule]) -> DataFrame:
-    """Windows whose count reached their rule's threshold."""
-    thresholds = spark.createDataFrame([(r.rule_id, r.threshold) for r in rules], "rule_id BIGINT, threshold BIGINT")
-    counts = latest_counts(spark, sink_root)
-    # One row per rule.
-    return counts.join(F.broadcast(thresholds), "rule_id").where(F.col("n") >= F.col("threshold")).select(
-        "rule_id", "window_start", "window_end", "group_values", "n"
-    )

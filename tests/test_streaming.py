@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pandas as pd
@@ -78,14 +79,46 @@ def test_alert_counts_include_late_lines(spark, scratch):
     land(spark, f"{scratch}/in", LINES, 6)
     rule = alerts.AlertRule(1, "errors", Match("level", r"(?i)^error\z"), 5, 2, ("app_id",))
     any_rule = alerts.AlertRule(2, "all", Eq("level", "info"), 60, 1, ())
-    q = alerts.run_alerts(spark, follow.read_line_stream(spark, f"{scratch}/in", 1), [], [rule, any_rule], f"{scratch}/sink", f"{scratch}/ck")
+    q = alerts.run_counts(spark, follow.read_line_stream(spark, f"{scratch}/in", 1), [], [rule, any_rule], f"{scratch}/sink", f"{scratch}/ck")
     q.awaitTermination()
     counts = {(r.rule_id, str(r.window_start), tuple(r.group_values)): r.n for r in alerts.latest_counts(spark, f"{scratch}/sink").collect()}
     assert counts[(1, "2025-03-01 00:00:00", ("b",))] == 2
     assert counts[(1, "2025-03-01 00:00:00", ("a",))] == 1
     assert counts[(2, "2025-03-01 00:00:00", ())] == 1
-    fired = [(r.rule_id, tuple(r.group_values), r.n) for r in alerts.fired_alerts(spark, f"{scratch}/sink", [rule, any_rule]).collect()]
-    assert sorted(fired) == [(1, ("b",), 2), (2, (), 1)]
+
+
+def test_each_alert_once_when_its_window_closes(spark, scratch):
+    configure(spark)
+    rule = alerts.AlertRule(1, "errors", Match("level", r"(?i)^error\z"), 5, 2, ("app_id",))
+
+    def arrive(name, at, *lines):
+        """Land made-up lines, given as time, level and service, that arrive together."""
+        texts = [json.dumps({"ts": f"{t}Z", "level": level, "app_id": app}) for t, level, app in lines]
+        rows = [("/logs/a/1.log", i, dt.datetime.fromisoformat(at), t) for i, t in enumerate(texts)]
+        frame = spark.createDataFrame(rows, "path STRING, line_no BIGINT, written_at TIMESTAMP_NTZ, line STRING")
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        return run()
+
+    def run():
+        """Consume what is there and return the alerts written since the last call."""
+        stream = follow.read_line_stream(spark, f"{scratch}/in*")
+        alerts.run_alerts(spark, stream, [], [rule], f"{scratch}/sink", f"{scratch}/ck", state_partitions=2).awaitTermination()
+        found = {(str(r.window_start)[:16], r.group_values[0], r.n, r.batch) for r in alerts.fired_alerts(spark, f"{scratch}/sink").collect()}
+        new = {f[:3] for f in found - seen}
+        seen.update(found)
+        return new
+
+    seen: set = set()
+    ahead = ("2031-01-01T00:00:00", "error", "b")
+    assert arrive("in", "2025-03-01T00:02:00", ("2025-03-01T00:01:00", "ERROR", "a"), ("2025-03-01T00:01:00", "error", "b"), ahead) == set()
+    # Late by almost six hours, and still counted.
+    assert arrive("in", "2025-03-01T06:00:00", ("2025-03-01T00:04:59", "error", "a"), ("2025-03-01T06:00:00", "error", "a")) == set()
+    # No line of the first window can come any more, though the new line itself matches no rule.
+    assert arrive("in", "2025-03-01T06:05:00", ("2025-03-01T06:05:00", "info", "a")) == {("2025-03-01 00:00", "a", 2)}
+    assert arrive("in", "2025-03-01T06:06:00", ("2025-03-01T06:01:00", "error", "a"), ahead) == set()
+    alerts.end_of_input(spark).write.mode("append").parquet(f"{scratch}/in")
+    assert run() == {("2025-03-01 06:00", "a", 2), ("2031-01-01 00:00", "b", 2)}
+    assert len(seen) == 3
 
 
 def brute_rotation(ops):
