@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from ..functions.json import with_json_fields
 from ..functions.text import fixed_width, format_timestamp, value_to_string
 from ..functions.time import DEFAULT_NOW, as_timestamp_literal
-from ..operators import analytics, fields, filters, reports, views
+from ..operators import analytics, deployments, fields, filters, reports, times, views
 from ..operators.filters import And, Contains, Eq, Filter, Gt, Gte, Lt, Lte, Match, Ne, Not, Or
 from ..session import configure, new_work_dir
 from ..sinks import files as sink_files
+from ..sinks.store import LogStore
 from ..sinks.tiers import IncrementalLogTable, TieredLogTable
 from ..sources import inferred, json_array, ndjson
 from .tables import log_table, read_table, replace_log_table, stored_logs
@@ -113,6 +114,23 @@ def json_array_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_arrays(spark, tables_dir).quarantine
 
 
+def build_log_store(spark: SparkSession, tables_dir: str, layout: str = "requests", root: str | None = None) -> DataFrame:
+    """Log files and array exports in one table by day, with a layout's fields as columns; what is rejected is quarantined."""
+    configure(spark)
+    store = LogStore(spark, root or new_work_dir(spark, "store"))
+    lines, files = read_table(spark, tables_dir, "log_lines"), read_table(spark, tables_dir, "array_files")
+    store.build(lines, files, _mappings(spark, tables_dir), _layout(spark, tables_dir, layout))
+    return store.table()
+
+
+def audit_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service how many times are missing, wrong, unreadable, out of order or late; rows without one are written out."""
+    lines = read_table(spark, tables_dir, "log_lines")
+    audit = times.audit_times(_logs(spark, tables_dir), lines, _mappings(spark, tables_dir))
+    audit.untimed.write.parquet(new_work_dir(spark, "untimed"))
+    return audit.services
+
+
 def load_multi_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All services' and hosts' lines in one table, with the source file and service of each."""
     return _logs(spark, tables_dir).select("id", "source", ndjson.service_of(F.col("source")).alias("service"), "line_no")
@@ -163,6 +181,11 @@ def slow_requests(spark: SparkSession, tables_dir: str, ms: float = 250) -> Data
     return reports.slow_requests(_logs(spark, tables_dir), ms=ms)
 
 
+def compare_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deployment's error rate, its change since the one before, and error messages never seen before."""
+    return deployments.compare_deployments(_logs(spark, tables_dir))
+
+
 def p95_latency_by_endpoint(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, interval=dt.timedelta(hours=1)) -> DataFrame:
     """Exact P95 request duration per endpoint over the last hour."""
     return reports.p95_latency_by_endpoint(_recent_days(spark, tables_dir, now, interval), now=now, interval=interval)
