@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of tables. All but the last return the columns of ``documents``;
 the last writes token files and returns a checksum of each document in them.
-Documents are rows with doc_id, text, lang and source; other columns pass through.
+Documents are rows with doc_id, text, lang and source; other columns, whatever
+their names, pass through unchanged.
 """
 
 from __future__ import annotations
@@ -20,13 +21,27 @@ from logloom.llm.tokens import read_token_files, token_checksums, write_token_fi
 from logloom.session import checkpoint_dir, new_work_dir
 
 
+USED = ("doc_id", "text", "lang", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage uses in one, out of the way of the columns that operators add."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*USED, *([F.struct(*others).alias("__others")] if others else []))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c in USED else F.col("__others")[c].alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a language more likely than all others together.
 
     A document without a language label gets the one found.
     """
-    found = identify_languages(docs, fit_language_model(docs)).where("lang_pred != 'und' and score > 0.5")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(_set_aside(docs), fit_language_model(docs)).where("lang_pred != 'und' and score > 0.5")
+    return _restored(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +54,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_contamination(docs, benchmark).where(F.size("item_ids") == 0).select(docs.columns)
+    return _restored(find_contamination(_set_aside(docs), benchmark).where(F.size("item_ids") == 0), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by domain, language and source, some of them several times."""
-    return mix_sources(docs, mixture_levels(), MIXTURE_WEIGHTS).select(docs.columns)
+    return _restored(mix_sources(_set_aside(docs), mixture_levels(), MIXTURE_WEIGHTS), docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def mix_sources(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], tokens: Column | None = None,
     budget: float | None = None, max_epochs: float = 4.0, seed: int = 0, key: str = "doc_id",
 ) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes, with ``epoch`` (from 1) and ``n_tokens``.
+    """The rows of ``docs`` that the mixture takes, with ``epoch`` (from 1) and ``n_tokens``, which replace columns of those names.
 
     ``levels`` names the tree's levels from the root and how a row gets its
     branch; ``weights`` maps a path of branches to its weight among its
@@ -122,12 +122,12 @@ def mix_sources(
     plan = stored(plan.join(ends, _all([F.col(f"p{p}").eqNullSafe(F.col(f"e{p}")) for p in path]), "left"), "cuts").drop(*[f"e{p}" for p in path])
 
     # A leaf without a last bin has room for all that is left, which is nothing or everything.
-    chosen = marked.withColumnRenamed("__id", "id").join(plan, own)
+    chosen = marked.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *path, "__tokens", F.col("__id").alias("id")).join(plan, own)
     early = F.coalesce(binned < F.col("last_bin"), F.col("rest") > 1e-3)
     last = (binned == F.col("last_bin")) & (F.struct(turn.alias("turn"), F.col("id").alias("id")) <= F.col("cut"))
     copies = F.col("whole") + F.when(early | F.coalesce(last, F.lit(False)), 1).otherwise(0)
     taken = chosen.withColumn("__copies", copies).where("__copies > 0")
     return taken.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "n_tokens")],
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in ("epoch", "n_tokens")],
         F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("epoch"), F.col("__tokens").alias("n_tokens"),
     )

@@ -16,13 +16,15 @@ documents share does not swell its bucket.
 
 Words are runs of characters other than ASCII white space, compared as they
 are. Odd input: a NULL text has no words; texts shorter than a window stay
-whole; rows that repeat an id count as one document, whose copies are all
-kept; a NULL id is never compared and its text stays.
+whole; rows that repeat an id and a text count as one document, whose copies
+are all kept; rows that repeat an id with another text are documents of their
+own; a NULL id is never compared and its text stays.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +39,8 @@ from logloom.llm.arrays import Words, bucket_count, mix, sequences, slices, text
 #: Words in the runs whose smallest hash is a window's minimiser.
 MINIMISER_WORDS = 5
 
-_PACKED = "bucket int, strings binary, lengths binary, docs binary, starts binary, repeats binary"
-_REPEAT = np.dtype([("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+_PACKED = "bucket int, strings binary, lengths binary, docs binary, versions binary, starts binary, repeats binary"
+_REPEAT = np.dtype([("doc", "<i8"), ("version", "<u4"), ("start", "<i4"), ("stop", "<i4")])
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,7 +74,10 @@ def _pack(window: int, buckets: int, key: str, column: str):
         squeeze = zstandard.ZstdCompressor(level=1)
         for batch in slices(batches, column, 8 << 20):
             batch = batch.filter(pc.is_valid(batch[key]))
-            batch = batch.take(pc.sort_indices(batch[key]))
+            # Texts under one id are told apart by a checksum.
+            versions = pa.array([zlib.crc32(t.as_buffer()) if t.is_valid else 0 for t in batch[column].cast(pa.binary())], pa.uint32())
+            batch = pa.record_batch([batch[key], batch[column], versions], [key, column, "__version"])
+            batch = batch.take(pc.sort_indices(batch, [(key, "ascending"), ("__version", "ascending")]))
             data, bounds = text_bytes(batch[column])
             words = Words(data, bounds)
             text, begins, ends, least = _runs(words, window)
@@ -87,15 +92,15 @@ def _pack(window: int, buckets: int, key: str, column: str):
             inside = np.repeat(words.starts - at[:-1], sizes) + np.arange(at[-1])
             joined[solid] = data[inside[solid]]
             line = joined.tobytes()
-            docs = batch[key].to_numpy(zero_copy_only=False)[text]
+            docs, versions = (batch[n].to_numpy(zero_copy_only=False)[text] for n in (key, "__version"))
             starts = begins - words.first[text]
             spans = list(zip(at[begins].tolist(), (at[ends] - 1).tolist(), strict=True))
             seen: dict[bytes, int] = {}
             first = np.fromiter((seen.setdefault(line[a:b], i) for i, (a, b) in enumerate(spans)), np.int64, len(spans))
             fresh = first == np.arange(len(first))
-            again = ~fresh & ((docs != docs[first]) | (starts != starts[first]))
+            again = ~fresh & ((docs != docs[first]) | (versions != versions[first]) | (starts != starts[first]))
             repeats = np.zeros(int(again.sum()), _REPEAT)
-            repeats["doc"], repeats["start"] = docs[again], starts[again]
+            repeats["doc"], repeats["version"], repeats["start"] = docs[again], versions[again], starts[again]
             repeats["stop"] = repeats["start"] + (ends - begins)[again]
             # What is already known to repeat only passes through, dealt by document.
             passing = (mix(repeats["doc"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
@@ -106,19 +111,18 @@ def _pack(window: int, buckets: int, key: str, column: str):
             order = np.argsort(passing, kind="stable")
             marks = np.searchsorted(passing[order], np.arange(buckets + 1))
             rows = []
-            for bucket in range(buckets):
+            for bucket in np.flatnonzero((np.diff(cuts) > 0) | (np.diff(marks) > 0)).tolist():
                 own, known = kept[cuts[bucket] : cuts[bucket + 1]], order[marks[bucket] : marks[bucket + 1]]
-                if len(own) or len(known):
-                    strings = [line[slice(*spans[i])] for i in own.tolist()]
-                    rows.append((
-                        bucket, squeeze.compress(b"".join(strings)),
-                        np.fromiter(map(len, strings), np.int32, len(strings)).tobytes(),
-                        docs[own].astype(np.int64).tobytes(), starts[own].astype(np.int32).tobytes(),
-                        repeats[known].tobytes(),
-                    ))
+                strings = [line[slice(*spans[i])] for i in own.tolist()]
+                rows.append((
+                    bucket, squeeze.compress(b"".join(strings)),
+                    np.fromiter(map(len, strings), np.int32, len(strings)).tobytes(),
+                    docs[own].astype(np.int64).tobytes(), versions[own].tobytes(), starts[own].astype(np.int32).tobytes(),
+                    repeats[known].tobytes(),
+                ))
             if rows:
-                types = [pa.int32()] + [pa.binary()] * 5
-                names = ["bucket", "strings", "lengths", "docs", "starts", "repeats"]
+                types = [pa.int32()] + [pa.binary()] * 6
+                names = ["bucket", "strings", "lengths", "docs", "versions", "starts", "repeats"]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     return pack
@@ -139,10 +143,11 @@ def _find(window: int, key: str):
                 which = np.repeat(np.arange(len(counts)), counts)
                 place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
                 at = words.first[which] + place
-                found = np.empty(len(which), [("a", "<u8"), ("b", "<u8"), ("doc", "<i8"), ("start", "<i4")])
+                found = np.empty(len(which), [("a", "<u8"), ("b", "<u8"), ("doc", "<i8"), ("version", "<u4"), ("start", "<i4")])
                 found["a"] = sequences(words.hashes, window)[at]
                 found["b"] = sequences(words.hashes ^ np.uint64(0x5851F42D4C957F2D), window)[at]
                 found["doc"] = np.frombuffer(row["docs"], np.int64)[which]
+                found["version"] = np.frombuffer(row["versions"], np.uint32)[which]
                 found["start"] = np.frombuffer(row["starts"], np.int32)[which] + place
                 parts.append(found)
         if parts:
@@ -166,23 +171,24 @@ def _later(parts: list[np.ndarray], window: int) -> np.ndarray:
     if not chosen:
         return np.zeros(0, _REPEAT)
     rows = np.concatenate(chosen)
-    rows = rows[np.lexsort((rows["start"], rows["doc"], rows["b"], rows["a"]))]
+    rows = rows[np.lexsort((rows["start"], rows["version"], rows["doc"], rows["b"], rows["a"]))]
     new = np.ones(len(rows), bool)
     new[1:] = (rows["a"][1:] != rows["a"][:-1]) | (rows["b"][1:] != rows["b"][:-1])
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    rows = rows[(rows["doc"] != rows["doc"][first]) | (rows["start"] != rows["start"][first])]
+    place = rows[["doc", "version", "start"]]
+    rows = rows[place != place[first]]
     out = np.zeros(len(rows), _REPEAT)
-    out["doc"], out["start"], out["stop"] = rows["doc"], rows["start"], rows["start"] + window
+    out["doc"], out["version"], out["start"], out["stop"] = rows["doc"], rows["version"], rows["start"], rows["start"] + window
     return out
 
 
 def _rows(ranges: np.ndarray, key: str) -> Iterator[pa.RecordBatch]:
     """One row for each document: its ranges, overlapping ones joined."""
-    ranges = ranges[np.lexsort((ranges["start"], ranges["doc"]))]
+    ranges = ranges[np.lexsort((ranges["start"], ranges["version"], ranges["doc"]))]
     if not len(ranges):
         return
     other = np.ones(len(ranges), bool)
-    other[1:] = ranges["doc"][1:] != ranges["doc"][:-1]
+    other[1:] = (ranges["doc"][1:] != ranges["doc"][:-1]) | (ranges["version"][1:] != ranges["version"][:-1])
     # Ends rise with starts within a document once the largest so far is carried on.
     group = np.cumsum(other)
     reach = np.maximum.accumulate(ranges["stop"].astype(np.int64) + (group << 33)) - (group << 33)
@@ -191,25 +197,25 @@ def _rows(ranges: np.ndarray, key: str) -> Iterator[pa.RecordBatch]:
     begins = np.flatnonzero(new)
     ends = np.append(begins[1:], len(ranges)) - 1
     pairs = np.stack([ranges["start"][begins], reach[ends].astype(np.int32)], 1)
-    docs = ranges["doc"][begins]
-    cuts = np.append(np.flatnonzero(np.append(True, docs[1:] != docs[:-1])), len(docs))
+    docs, versions = ranges["doc"][begins], ranges["version"][begins].astype(np.int64)
+    cuts = np.append(np.flatnonzero(other[begins]), len(docs))
     for low in range(0, len(cuts) - 1, 20_000):
         some = cuts[low : low + 20_001]
         blobs = [pairs[a:b].tobytes() for a, b in zip(some[:-1].tolist(), some[1:].tolist(), strict=True)]
-        yield pa.record_batch([pa.array(docs[some[:-1]]), pa.array(blobs, pa.binary())], [key, "ranges"])
+        yield pa.record_batch([pa.array(docs[some[:-1]]), pa.array(versions[some[:-1]]), pa.array(blobs, pa.binary())], [key, "version", "ranges"])
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", column: str = "text", window: int = 20) -> DataFrame:
-    """(key, ranges): word ranges [start, stop) that repeat an earlier text, as pairs of int32.
+    """(key, version, ranges): word ranges [start, stop) that repeat an earlier text, as pairs of int32.
 
-    A document has one row for each bucket that found something; ranges of
+    ``version`` is the text's crc32. A document has one row for each bucket that found something; ranges of
     different rows may overlap.
     """
     rows = docs.select(F.col(key).cast("bigint").alias(key), column)
     buckets = bucket_count(docs.sparkSession, rows, column)
     packed = rows.mapInArrow(_pack(window, buckets, key, column), _PACKED)
     dealt = packed.repartitionById(buckets, "bucket")
-    return dealt.mapInArrow(_find(window, key), f"{key} bigint, ranges binary")
+    return dealt.mapInArrow(_find(window, key), f"{key} bigint, version bigint, ranges binary")
 
 
 def _delete(column: str, names: list[str]):
@@ -246,7 +252,8 @@ def delete_repeated_passages(docs: DataFrame, key: str = "doc_id", column: str =
     ``kept_text`` is the words that stay, joined by one space; the digest is
     that of its UTF-8 bytes.
     """
-    ranges = repeated_ranges(docs, key, column, window).groupBy(key).agg(F.collect_list("ranges").alias("ranges"))
-    rows = docs.select(F.col(key).cast("bigint").alias(key), column).join(ranges, key, "left")
+    ranges = repeated_ranges(docs, key, column, window).groupBy(key, "version").agg(F.collect_list("ranges").alias("ranges"))
+    version = F.coalesce(F.crc32(F.col(column).cast("binary")), F.lit(0)).alias("version")
+    rows = docs.select(F.col(key).cast("bigint").alias(key), column, version).join(ranges, [key, "version"], "left").drop("version")
     schema = f"{key} bigint, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string"
     return rows.mapInArrow(_delete(column, [key]), schema)

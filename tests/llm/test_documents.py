@@ -259,3 +259,20 @@ def test_null_and_repeated_ids(spark, texts):
     passages = {(r.doc_id, r.n_removed > 0) for r in delete_repeated_passages(table).collect()}
     assert passages == {(1, False), (None, False), (2, True)}
     assert delete_repeated_lines(table).count() == 4
+
+
+def test_passages_of_texts_under_one_id(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    rows = [(5, first), (5, second), (5, f"{second} end"), (7, first)]
+    found = delete_repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    removed = sorted((r.doc_id, r.n_words, r.n_removed) for r in found)
+    # Only one of the two texts that share a passage loses it, and the text of its own loses nothing.
+    assert removed in ([(5, 30, 0), (5, 30, 0), (5, 31, 30), (7, 30, 30)], [(5, 30, 0), (5, 30, 30), (5, 31, 0), (7, 30, 30)])
+
+
+def test_mixture_keeps_columns_of_any_name(spark):
+    names = ["id", "rest", "bins", "whole", "cut", "last_bin", "room", "row", "tokens"]
+    rows = [(i, "a b c", "en", "web", *[f"{n}{i}" for n in names]) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, " + ", ".join(f"{n} STRING" for n in names))
+    mixed = mix_sources(table, {"source": F.col("source")}, {})
+    assert sorted(tuple(r)[: len(rows[0])] for r in mixed.collect()) == rows
