@@ -8,6 +8,9 @@ target recall is reached: the stopping distance is measured beforehand on
 vectors moved exactly as far as the threshold allows. Visitors are compared
 with all vectors of the cell, in double precision.
 
+The grid has a cell for every 200 vectors, however many there are. A vector
+then visits more cells, about as the square root of their number.
+
 Vectors with equal components are one node with a weight. The vectors of a
 crowded cell and its visitors are both dealt into parts, and each part of the
 one meets each part of the other on its own, so neither copies nor dense cells
@@ -57,7 +60,7 @@ class MultiIndex:
     """Codebooks for the two halves of unit vectors, and how far to look around a vector."""
 
     def __init__(self, sample: np.ndarray, cells: int, cosine: float, recall: float) -> None:
-        size = max(1, min(int(math.sqrt(cells)), len(sample)))
+        size = max(1, min(int(math.sqrt(cells)), len(sample) // 16))
         self.half = sample.shape[1] // 2
         self.books = [_codebook(sample[:, : self.half], size), _codebook(sample[:, self.half :], size)]
         self.reach = 0.0
@@ -67,15 +70,13 @@ class MultiIndex:
         away -= (away * some).sum(1, keepdims=True) * some
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
         moved = cosine * some + math.sqrt(1 - cosine**2) * away
-        a, b = self._sums(some), self._sums(moved)
-        gap = np.take_along_axis(a, b.argmin(1)[:, None], 1)[:, 0] - a.min(1)
+        # The nearest cell is that of the nearest centroids, so the halves are looked at one by one.
+        gap = np.zeros(len(some))
+        for part, book in zip((slice(self.half), slice(self.half, None)), self.books, strict=True):
+            own, other = _distances(some[:, part], book), _distances(moved[:, part], book)
+            gap += np.take_along_axis(own, other.argmin(1)[:, None], 1)[:, 0] - own.min(1)
         self.reach = float(np.quantile(gap, recall)) + 1e-9
 
-    def _sums(self, rows: np.ndarray) -> np.ndarray:
-        """Summed distance to every cell of the product grid."""
-        left, right = _distances(rows[:, : self.half], self.books[0]), _distances(rows[:, self.half :], self.books[1])
-        return (left[:, :, None] + right[:, None, :]).reshape(len(rows), -1)
-
     def visits(self, row: np.ndarray) -> list[int]:
         """Cells in order of distance, the vector's own first, up to the reach."""
         left, right = (_distances(x[None], book)[0] for x, book in zip((row[: self.half], row[self.half :]), self.books, strict=True))
@@ -198,7 +199,7 @@ def near_duplicate_vectors(
         chosen = own.where(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) < SAMPLE / count * 1_000_003).select("unit").toPandas()["unit"]
         if length > 1 and len(chosen) > 1:
             sample = np.frombuffer(b"".join(map(bytes, chosen))).reshape(-1, length)
-            indexes[length] = MultiIndex(sample, min(max(count // 200, 1), len(sample) // 16 + 1), cosine, recall)
+            indexes[length] = MultiIndex(sample, max(count // 200, 1), cosine, recall)
     shared = spark.sparkContext.broadcast(indexes)
 
     schema = "label bigint, unit binary, node bigint, weight bigint, visited array<int>"
