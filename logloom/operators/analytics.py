@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import re
 import time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,7 +126,8 @@ def correlate_linked_ids(logs: DataFrame, keys: tuple[str, ...] = ("request_id",
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
 
 
-def _fold_terms(terms) -> list[str]:
+def fold_terms(terms) -> list[str]:
+    """The distinct tokens of search terms, lower-cased."""
     out = []
     for t in terms:
         for tok in re.split(r"[^\w]+|_", str(t).lower()):
@@ -141,19 +144,26 @@ def search_messages(logs: DataFrame, terms=("cache", "miss", "timeout"), mode: s
     highest first, computed over the few distinct hit counts rather than over
     all rows.
     """
+    folded = fold_terms(terms)
+    tokens = F.array_distinct(F.split(F.lower(F.col("message")), TOKEN_PATTERN))
+    term_arr = F.array(*[F.lit(t) for t in folded]) if folded else F.array().cast("array<string>")
+    found = logs.where(F.col("message").isNotNull()).select("id", "message")
+    if not any(c in t for t in folded for c in "σς"):
+        # Cheap to test, and most messages hold no term. A sigma is lower-cased by what follows it.
+        held = [F.contains(F.lower("message"), F.lit(t)) for t in folded]
+        found = found.where(reduce(or_, held, F.lit(False)))
+    return ranked_hits(found.select("id", "message", F.size(F.array_intersect(tokens, term_arr)).alias("hits")), len(folded), mode)
+
+
+def ranked_hits(scored: DataFrame, terms: int, mode: str) -> DataFrame:
+    """Rows whose ``hits`` fulfil the mode, with the dense rank of their hits, highest first."""
     if mode not in ("any", "all"):
         raise ValueError("mode must be 'any' or 'all'")
-    folded = _fold_terms(terms)
-    term_arr = F.array(*[F.lit(t) for t in folded]) if folded else F.array().cast("array<string>")
-    tokens = F.array_distinct(F.split(F.lower(F.col("message")), TOKEN_PATTERN))
-    hits = F.size(F.array_intersect(tokens, term_arr))
-    scored = logs.where(F.col("message").isNotNull()).select("id", "message", hits.cast("int").alias("hits"))
-    need = len(folded) if mode == "all" else 1
-    matched = scored.where(F.col("hits") >= F.lit(max(need, 1)))
-    levels = matched.select("hits").distinct()
-    ranked = levels.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("hits"))).cast("int"))
-    # At most len(terms) distinct hit counts.
-    return matched.join(F.broadcast(ranked), "hits").select("id", "message", "hits", "rank")
+    matched = scored.where(F.col("hits") >= max(terms if mode == "all" else 1, 1)).withColumn("hits", F.col("hits").cast("int"))
+    # At most one rank for each number of terms.
+    counts = matched.groupBy("hits").count()
+    ranks = F.broadcast(counts.select("hits", F.dense_rank().over(Window.orderBy(F.desc("hits"))).cast("int").alias("rank")))
+    return matched.join(ranks, "hits").select(*[c for c in matched.columns if c != "hits"], "hits", "rank")
 
 
 # Field usage stated in SQL over the query-log table, as an independent check.

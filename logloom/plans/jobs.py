@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from ..functions.json import with_json_fields
 from ..functions.text import fixed_width, format_timestamp, value_to_string
 from ..functions.time import DEFAULT_NOW, as_timestamp_literal
-from ..operators import analytics, deployments, fields, filters, reports, times, views
+from ..operators import analytics, deployments, fields, filters, reports, timeline, times, views
 from ..operators.filters import And, Contains, Eq, Filter, Gt, Gte, Lt, Lte, Match, Ne, Not, Or
 from ..session import configure, new_work_dir
 from ..sinks import files as sink_files
+from ..sinks.search_index import SearchIndex
 from ..sinks.store import LogStore
+from ..sinks.tables import list_names, touch
 from ..sinks.tiers import IncrementalLogTable, TieredLogTable
 from ..sources import inferred, json_array, ndjson
-from .tables import log_table, read_table, replace_log_table, stored_logs
+from .tables import log_table, promoted_log_table, read_table, replace_log_table, stored_logs
 
 
 def _logs(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
@@ -290,7 +292,8 @@ def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top:
     usage = analytics.field_usage(read_table(spark, tables_dir, "query_log"))
     chosen = analytics.auto_promote(usage, min_uses=min_uses, top=top)
     names = [r["field"] for r in chosen.collect()]
-    logs = _logs(spark, tables_dir)
+    # Fields promoted before keep their columns.
+    logs = promoted_log_table(spark, tables_dir)
     safe = []
     for n in names:
         try:
@@ -405,6 +408,13 @@ def search_messages(spark, tables_dir, terms=("cache", "miss", "timeout"), mode=
     return analytics.search_messages(_logs(spark, tables_dir), terms, mode)
 
 
+def build_search_index(spark, tables_dir, path=None):
+    """A stored word index of all messages, read back; ``SearchIndex.search`` answers searches from it."""
+    index = SearchIndex(spark, path or new_work_dir(spark, "search-index"))
+    index.write(_logs(spark, tables_dir))
+    return index.entries()
+
+
 def message_templates(spark, tables_dir):
     """Log messages grouped by template, so that messages that differ only in numbers and ids count as one."""
     return analytics.message_templates(_logs(spark, tables_dir))
@@ -499,10 +509,16 @@ def export_view_page(spark, tables_dir, layout: str = "default"):
     rendered = fields.render_layout_report(rows, cols, keep=["view_id", "pos"])
     base = new_work_dir(spark, "view-pages")
     (
-        rendered.select("view_id", F.col("pos").cast("string").alias("pos"), *[F.col(f"`{c}`") for c in visible])
+        rendered.select("view_id", "pos", *[F.col(f"`{c}`") for c in visible])
         .repartition("view_id").sortWithinPartitions("view_id", "pos")
         .write.partitionBy("view_id").options(**sink_files.CSV_OPTIONS).csv(base)
     )
+    # A view whose page is empty has a file with the header alone.
+    header = sink_files.csv_header(["pos", *visible])
+    written = set(list_names(spark, base))
+    for view in saved:
+        if f"view_id={view.view_id}" not in written:
+            touch(spark, f"{base}/view_id={view.view_id}/empty-page.csv", header)
     schema_cols = ", ".join(f"`{c}` STRING" for c in visible)
     back = (
         spark.read.schema(f"pos STRING, {schema_cols}, view_id BIGINT").options(**sink_files.CSV_OPTIONS)
@@ -532,6 +548,17 @@ def request_response_spans(spark, tables_dir):
     return analytics.request_response_spans(_logs(spark, tables_dir))
 
 
+def merge_timeline(spark, tables_dir):
+    """The lines of all files in one order of time; lines without a time stay beside their neighbours."""
+    configure(spark)
+    return timeline.merge_timeline(read_table(spark, tables_dir, "log_lines"), _mappings(spark, tables_dir))
+
+
+def error_context(spark, tables_dir, before: int = 5, after: int = 5):
+    """Each error line with the lines around it in its file."""
+    return timeline.error_context(_logs(spark, tables_dir), read_table(spark, tables_dir, "log_lines"), before, after)
+
+
 def run_saved_query(spark, tables_dir, name: str = "levels_since", **params):
     """A named SQL template over the log table."""
     if not params and name == "levels_since":
