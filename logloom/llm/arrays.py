@@ -8,7 +8,6 @@ array operations replaces a Python loop over words.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,21 +37,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def release_memory() -> None:
-    """Give memory that is no longer used back to the system.
-
-    Spark's Python workers live on for the tasks of later stages, and would keep
-    what the largest batch so far has needed beside the executor's own memory.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of the batches with about ``limit`` bytes of text each; no text is cut."""
-    release_memory()
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
@@ -61,7 +47,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
-    release_memory()
 
 
 def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
