@@ -108,28 +108,45 @@ def test_repeated_passages(docs, texts):
 
 
 def _without_repeated_lines(texts: dict[int, str | None]) -> dict:
-    """(lines deleted, text left), judging every run of up to six lines that are not blank."""
+    """(lines deleted, maximal later copies deleted, text left), judging every run of lines that are not blank."""
     runs, expected = {}, {}
     for i in sorted(texts):
         if texts[i] is None:
-            expected[i] = (0, None)
+            expected[i] = (0, 0, None)
             continue
         lines = texts[i].split("\n")
         solid = [a for a, line in enumerate(lines) if line.strip()]
-        keep = [True] * len(lines)
+        copied = []
         for at in range(len(solid)):
-            for n in range(1, min(6, len(solid) - at) + 1):
-                run = tuple(lines[a] for a in solid[at : at + n])
-                copied = runs.setdefault(run, (i, at)) != (i, at)
-                if copied and sum(len(re.findall(WORD, line)) for line in run) >= 3:
-                    for a in range(solid[at], solid[at + n - 1] + 1):
-                        keep[a] = False
-        expected[i] = (keep.count(False), "\n".join(x for x, k in zip(lines, keep, strict=True) if k))
+            for stop in range(at + 1, len(solid) + 1):
+                if runs.setdefault(tuple(lines[a] for a in solid[at:stop]), (i, at)) != (i, at):
+                    copied.append((at, stop))
+        maximal = [(a, b) for a, b in copied if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in copied)]
+        deleted = [(a, b) for a, b in maximal if sum(len(re.findall(WORD, lines[x])) for x in solid[a:b]) >= 3]
+        gone = {x for a, b in deleted for x in range(solid[a], solid[b - 1] + 1)}
+        expected[i] = (len(gone), len(deleted), "\n".join(line for x, line in enumerate(lines) if x not in gone))
     return expected
 
 
-def test_repeated_lines(docs, texts):
-    assert {r.doc_id: (r.n_removed, r.kept_text) for r in delete_repeated_lines(docs).collect()} == _without_repeated_lines(texts)
+def _line_results(spark, rows: dict[int, str | None]) -> dict:
+    found = delete_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING")).collect()
+    return {r.doc_id: (r.n_removed, r.n_runs, r.kept_text) for r in found}
+
+
+def test_repeated_lines(spark, texts):
+    assert _line_results(spark, texts) == _without_repeated_lines(texts)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_maximal_line_runs_of_any_length(spark, seed):
+    """Few different lines, so that copies of many lengths overlap, also within one text."""
+    rng = random.Random(seed)
+    base = [rng.choice(["a b", "c", "d e f", "", "g"]) for _ in range(60)]
+    rows: dict[int, str | None] = {0: "\n".join(base), 1: "c\n" * 37, 2: "c\n" * 37}
+    for i in range(3, 16):
+        start = rng.randrange(40)
+        rows[i] = "\n".join([*base[start : start + rng.randrange(1, 30)], *rng.choices(["a b", "c", "new"], k=4), *base[: rng.randrange(20)]])
+    assert _line_results(spark, rows) == _without_repeated_lines(rows)
 
 
 def test_short_repeated_lines(spark):
@@ -137,10 +154,10 @@ def test_short_repeated_lines(spark):
         1: "All rights reserved.\nfirst\n\nRead more\nnow\n我们都喜欢读书\n" + "x" * 50, 2: "second\nAll rights reserved.\n\nRead more",
         3: "third\nRead more\n\nnow\n\nend", 4: "fourth\n我们都喜欢读书\n" + "x" * 50, 5: "now\nfirst\n\n",
     }
-    found = delete_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING")).collect()
-    kept = {r.doc_id: r.kept_text for r in found}
+    found = _line_results(spark, rows)
+    kept = {i: text for i, (_, _, text) in found.items()}
     assert kept == {1: rows[1], 2: "second\n\nRead more", 3: "third\n\nend", 4: "fourth", 5: rows[5]}
-    assert {r.doc_id: (r.n_removed, r.kept_text) for r in found} == _without_repeated_lines(rows)
+    assert found == _without_repeated_lines(rows)
 
 
 def test_token_files_round_trip(docs, texts, scratch):
@@ -258,7 +275,9 @@ def test_null_and_repeated_ids(spark, texts):
     assert sorted(r.component_id or 0 for r in similar_documents(table).collect()) == [0, 1, 1, 1]
     passages = {(r.doc_id, r.n_removed > 0) for r in delete_repeated_passages(table).collect()}
     assert passages == {(1, False), (None, False), (2, True)}
-    assert delete_repeated_lines(table).count() == 4
+    # The text under no id sorts first; each row of the repeated id is the same later copy of it.
+    lines = {(r.doc_id, r.n_lines, r.n_removed, r.n_runs) for r in delete_repeated_lines(table).collect()}
+    assert lines == {(None, 20, 0, 0), (1, 20, 20, 1), (2, 20, 19, 1)}
 
 
 def test_passages_of_texts_under_one_id(spark):
