@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.json import with_json_fields
 from ..functions.text import fixed_width, format_timestamp, value_to_string
 from ..functions.time import DEFAULT_NOW, as_timestamp_literal
-from ..operators import analytics, deployments, fields, filters, reports, timeline, times, views
+from ..operators import analytics, configurations, deployments, fields, filters, reports, timeline, times, views
 from ..operators.filters import And, Contains, Eq, Filter, Gt, Gte, Lt, Lte, Match, Ne, Not, Or
 from ..session import configure, new_work_dir
 from ..sinks import files as sink_files
@@ -188,6 +188,11 @@ def compare_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deployments.compare_deployments(_logs(spark, tables_dir))
 
 
+def config_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings added, removed or changed between one start of a service and the next in the same file."""
+    return configurations.config_changes(_logs(spark, tables_dir))
+
+
 def p95_latency_by_endpoint(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, interval=dt.timedelta(hours=1)) -> DataFrame:
     """Exact P95 request duration per endpoint over the last hour."""
     return reports.p95_latency_by_endpoint(_recent_days(spark, tables_dir, now, interval), now=now, interval=interval)
