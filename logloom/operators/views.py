@@ -10,6 +10,7 @@ sum over the partition counts gives every partition's first position.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,41 +189,75 @@ def saved_view(views: list[SavedView], view_id: int) -> tuple[SavedView, View]:
     raise KeyError(f"no saved view {view_id}")
 
 
-def evaluate_views(logs: DataFrame, views: list[SavedView]) -> DataFrame:
-    """Matching row counts of many views in one scan of the table.
+def _equal_values(flt: Filter, schema: T.StructType) -> tuple[tuple[str, str], ...] | None:
+    """(field, text) pairs if the filter asks for nothing but these texts, one per field; else None."""
+    times = {f.name for f in schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))}
+    leaves = flt.children if flt.op == "and" else (flt,)
+    if not leaves or any(x.op != "eq" or not isinstance(x.value, str) or x.field in times for x in leaves):
+        return None
+    pairs = tuple(sorted({(x.field, x.value) for x in leaves}))
+    return pairs if len({name for name, _ in pairs}) == len(pairs) else None
 
-    All filters that parse are compiled into one aggregation of
-    ``count_if`` columns over a single parse of the needed JSON fields.
+
+def _looked_up_counts(logs: DataFrame, wanted: dict[int, tuple[tuple[str, str], ...]]) -> DataFrame:
+    """(number, n_rows) of views that ask for given texts; each row of the log looks up the views it matches.
+
+    A row makes one key for every set of fields that views use together, and
+    keys that no view asks for drop out at once. So the work of a row depends on
+    the number of such sets, not on the number of views.
+    """
+    sets = {names: i for i, names in enumerate(sorted({tuple(name for name, _ in pairs) for pairs in wanted.values()}))}
+    parsed, r = prepare(logs, sorted({name for names in sets for name in names}))
+    keys = [F.struct(F.lit(i).alias("fields"), F.array(*[r.text(name) for name in names]).alias("texts")) for names, i in sets.items()]
+    rows = parsed.select(F.explode(F.array(*keys)).alias("key")).select("key.*")
+    index = logs.sparkSession.createDataFrame(
+        [(number, sets[tuple(name for name, _ in pairs)], [text for _, text in pairs]) for number, pairs in wanted.items()],
+        "number INT, fields INT, texts ARRAY<STRING>",
+    )
+    # The number of saved views is bounded when they are read.
+    asked = F.broadcast(index.select("fields", "texts").distinct())
+    counts = rows.join(asked, ["fields", "texts"]).groupBy("fields", "texts").agg(F.count(F.lit(1)).alias("n"))
+    return index.join(counts, ["fields", "texts"], "left").select("number", F.coalesce("n", F.lit(0)).alias("n_rows"))
+
+
+def _compiled_counts(logs: DataFrame, filters: dict[int, Filter]) -> DataFrame:
+    """(number, n_rows) of any views, as one aggregate over one parse of the JSON fields they need."""
+    parsed, r = prepare(logs, list(dict.fromkeys(name for flt in filters.values() for name in flt.fields())))
+    counts = parsed.agg(*[F.count_if(F.coalesce(compile_filter(flt, r), F.lit(False))).alias(f"v{i}") for i, flt in filters.items()])
+    stack = ", ".join(f"{i}, v{i}" for i in filters)
+    return counts.selectExpr(f"stack({len(filters)}, {stack}) as (number, n_rows)")
+
+
+def evaluate_views(logs: DataFrame, views: list[SavedView], at_once: int = 500) -> DataFrame:
+    """(view_id, name, n_rows, error): the number of rows that each view matches, counted in one job.
+
+    Up to ``at_once`` filters are compiled into one aggregate, which takes one
+    scan. If there are more views, those that only ask for given texts are looked
+    up by field and text in one more scan, however many they are, and the others
+    are compiled in groups.
     """
     spark = logs.sparkSession
-    compiled: list[tuple[SavedView, Filter | None, str | None]] = []
-    names: list[str] = []
-    for v in views:
+    filters: dict[int, Filter] = {}
+    named = []
+    for number, view in enumerate(views):
+        error = None
         try:
-            flt = parse_filter(v.filter_text)
-            compiled.append((v, flt, None))
-            for n in flt.fields():
-                if n not in names:
-                    names.append(n)
+            filters[number] = parse_filter(view.filter_text)
         except FilterError as e:
-            compiled.append((v, None, str(e)))
-    parsed, r = prepare(logs, names)
-    aggs = [
-        F.count_if(F.coalesce(compile_filter(flt, r), F.lit(False))).alias(f"v{i}")
-        for i, (v, flt, err) in enumerate(compiled) if flt is not None
-    ]
-    if aggs:
-        counts_row = parsed.agg(*aggs)
-        stack = ", ".join(
-            f"{v.view_id}L, v{i}" for i, (v, flt, err) in enumerate(compiled) if flt is not None
-        )
-        counts = counts_row.selectExpr(f"stack({len(aggs)}, {stack}) as (view_id, n_rows)")
-    else:
-        counts = spark.createDataFrame([], "view_id BIGINT, n_rows BIGINT")
-    meta = spark.createDataFrame(
-        [(v.view_id, v.name, err) for v, flt, err in compiled], "view_id BIGINT, name STRING, error STRING"
-    )
-    return meta.join(counts, "view_id", "left").select("view_id", "name", "n_rows", "error")
+            error = str(e)
+        named.append((number, view.view_id, view.name, error))
+    parts = []
+    if len(filters) > at_once:
+        wanted = {number: pairs for number, flt in filters.items() if (pairs := _equal_values(flt, logs.schema))}
+        if wanted:
+            parts.append(_looked_up_counts(logs, wanted))
+        filters = {number: flt for number, flt in filters.items() if number not in wanted}
+    numbers = list(filters)
+    for start in range(0, len(numbers), at_once):
+        parts.append(_compiled_counts(logs, {number: filters[number] for number in numbers[start : start + at_once]}))
+    counts = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "number INT, n_rows BIGINT")
+    found = spark.createDataFrame(named, "number INT, view_id BIGINT, name STRING, error STRING")
+    return found.join(counts, "number", "left").select("view_id", "name", "n_rows", "error")
 
 
 def _sort_text(r: FieldResolver, s: Sort) -> Column:
