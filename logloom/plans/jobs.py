@@ -292,9 +292,12 @@ def open_with_layout(spark: SparkSession, tables_dir: str, layout: str = "defaul
     return spark.read.schema(promoted.schema).parquet(path)
 
 
-def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top: int = 10) -> DataFrame:
-    """Fields to promote by query usage; the stored log table gets a new version with them promoted."""
-    usage = analytics.field_usage(read_table(spark, tables_dir, "query_log"))
+def auto_promote(spark: SparkSession, tables_dir: str, min_uses: int = 100, top: int = 10, query_log: DataFrame | None = None) -> DataFrame:
+    """Fields to promote by query usage; the stored log table gets a new version with them promoted.
+
+    Usage is counted in the folder's ``query_log``, or in the one given.
+    """
+    usage = analytics.field_usage(read_table(spark, tables_dir, "query_log") if query_log is None else query_log)
     chosen = analytics.auto_promote(usage, min_uses=min_uses, top=top)
     names = [r["field"] for r in chosen.collect()]
     # Fields promoted before keep their columns.
