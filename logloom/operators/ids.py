@@ -18,6 +18,40 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 20
 
+PARQUET_PACKING = 8
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
+def partition_count(df: DataFrame) -> int:
+    """Partitions for a table made from the inputs of ``df``.
+
+    About one adaptive advisory size (64 MiB by default) per partition, and at
+    least one per core, so partitions keep their size however much there is.
+    Log records take about ``PARQUET_PACKING`` times as much in memory as in Parquet.
+    """
+    spark = df.sparkSession
+    advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    try:
+        # The sizes of what is read; estimates of joins multiply those of their sides.
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [
+            int(str(leaf.stats().sizeInBytes())) * (PARQUET_PACKING if leaf.toString().rstrip().endswith(" parquet") else 1)
+            for leaf in map(leaves.apply, range(leaves.size()))
+        ]
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if any(size >= 1 << 60 for size in sizes):
+        # Spark's mark for an input of unknown size.
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, -(-sum(sizes) // max(advisory, 1)))
+
 
 def running_totals(df: DataFrame, order: list[str], weight: str, name: str = "__before") -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows before this one in ``order`` (a total order).
@@ -54,11 +88,12 @@ def assign_ids(
     ``block_col`` names an existing column holding ``block_of(line_no)``;
     when ``df`` is already hash-partitioned on (path, block_col), the block
     counts and the numbering window reuse that partitioning and add no
-    shuffle of their own.
+    shuffle of their own. Otherwise rows are dealt into partitions small enough
+    to be sorted in memory.
     """
     if block_col is None:
-        keyed = df.withColumn("__block", block_of(line_no, block_size))
         block_col = "__block"
+        keyed = df.withColumn(block_col, block_of(line_no, block_size)).repartition(partition_count(df), path, block_col)
     else:
         keyed = df
     in_block = Window.partitionBy(path, block_col).orderBy(F.col(line_no))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.ndjson import FieldMapping, classify_lines, clean_line, partition_count
-from .ids import DEFAULT_BLOCK_SIZE, assign_ids, block_of
+from ..sources.ndjson import FieldMapping, classify_lines, clean_line
+from .ids import DEFAULT_BLOCK_SIZE, assign_ids, block_of, partition_count
 from .reports import is_error
 from .views import with_position
 

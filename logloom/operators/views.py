@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..session import new_work_dir
 from .filters import Filter, FilterError, FieldResolver, compile_filter, parse_filter, prepare
+from .ids import partition_count
 
 
 @dataclass(frozen=True)
@@ -95,15 +96,17 @@ def filtered_with_keys(logs: DataFrame, view: View) -> tuple[DataFrame, list[Col
 def with_position(df: DataFrame, order: list[Column], name: str = "pos", keep: list[str] | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order), in parallel.
 
-    ``orderBy`` range-partitions on sampled bounds and sorts each partition;
-    a monotonically increasing id then numbers rows inside each partition.
+    Rows are range-partitioned on sampled bounds, into partitions small enough
+    to be sorted in memory; a monotonically increasing id then numbers the rows
+    inside each partition.
     The sorted rows are stored once, because another run of the sort may draw
     other bounds; the partition counts (one row per partition) and the result
     are both read from that copy. ``keep`` names the columns to store.
     """
     spark = df.sparkSession
     columns = [F.col(f"`{c}`") for c in (keep or df.columns)]
-    ordered = df.orderBy(*order).select(*columns, F.monotonically_increasing_id().alias("__row"))
+    dealt = df.repartitionByRange(partition_count(df), *order).sortWithinPartitions(*order)
+    ordered = dealt.select(*columns, F.monotonically_increasing_id().alias("__row"))
     path = new_work_dir(spark, "sorted")
     ordered.write.parquet(path)
     rows = spark.read.schema(ordered.schema).parquet(path).withColumn("__part", F.shiftright("__row", 33))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:8]}")
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Run a block with one session setting changed, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def start_with_partitions(spark: SparkSession, partitions: int | None, start):
     """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to ``partitions``.
 

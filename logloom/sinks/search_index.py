@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.analytics import TOKEN_PATTERN, fold_terms, ranked_hits
-from ..sources.ndjson import partition_count
+from ..operators.ids import partition_count
 
 SCHEMA = "token STRING, id BIGINT, n BIGINT, bucket INT"
 

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from ..functions.json import record_kind_checks, variant_text
 from ..functions.time import parse_rfc3339
-from ..operators.ids import assign_ids, block_of
-from ..session import configure
+from ..operators.ids import assign_ids, block_of, partition_count
+from ..session import configure, setting
 
 LOG_COLUMNS = ["id", "source", "line_no", "timestamp", "level", "message", "raw"]
 
@@ -59,6 +59,9 @@ DEFAULT_KEYS = ("ts", "level", "msg")
 # The longest JSON number at the start of a text (RFC 8259 number grammar).
 JSON_NUMBER_PREFIX = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
+# Days that a task writes without sorting its rows; with more, the rest of them are sorted.
+OPEN_DAYS = 32
+
 # A cap on the configuration table of per-service key names; it is read on the driver.
 MAX_FIELD_MAPPINGS = 100_000
 
@@ -244,34 +247,6 @@ def partition_by_block(rows: DataFrame, path: str = "source") -> DataFrame:
     return keyed.repartition(partition_count(rows), path, "__block")
 
 
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().rstrip("b") or "0"
-    if t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
-def partition_count(df: DataFrame) -> int:
-    """Partitions for a table made from the inputs of ``df``.
-
-    About one adaptive advisory size (64 MiB by default) per partition, and at
-    least one per core, so partitions keep their size however much there is.
-    """
-    spark = df.sparkSession
-    advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    try:
-        # The sizes of what is read; estimates of joins multiply those of their sides.
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if any(size >= 1 << 60 for size in sizes):
-        # Spark's mark for an input of unknown size.
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, -(-sum(sizes) // max(advisory, 1)))
-
-
 def number_valid(classified: DataFrame, start: int = 0) -> DataFrame:
     """The log table from classified lines: valid rows, partitioned by block and numbered."""
     valid = classified.where(F.col("reason").isNull()).drop("reason", "line")
@@ -292,10 +267,13 @@ def write_by_day(logs: DataFrame, path: str, mode: str = "errorifexists") -> Non
     """Store a log table partitioned by ``log_date`` (UTC day; NULL timestamps in a NULL day).
 
     Rows are gathered by day first, and adaptive execution splits large days
-    and joins small ones, so a day has as many files as its size needs.
+    and joins small ones, so a day has as many files as its size needs. A task
+    keeps the files of its few days open side by side; otherwise Spark would
+    sort whole records by day before writing, and spill them.
     """
     dated = logs.withColumn("log_date", F.to_date("timestamp"))
-    dated.hint("rebalance", F.col("log_date")).write.mode(mode).partitionBy("log_date").parquet(path)
+    with setting(logs.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DAYS)):
+        dated.hint("rebalance", F.col("log_date")).write.mode(mode).partitionBy("log_date").parquet(path)
 
 
 def ingest_log_lines(

@@ -96,3 +96,27 @@ def test_promoted_fields_are_stored_and_core_readers_do_not_change(spark):
     assert after.columns == before.columns and after.exceptAll(before).isEmpty() and after.count() == before.count()
     assert chosen and set(promoted.columns) - set(after.columns) <= set(chosen)
     assert promoted.count() == after.count()
+
+
+def test_days_are_written_without_sorting_records(spark, stored, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(key, "0")), write(self, *a, **k))[1])
+    ndjson.write_by_day(stored, f"{scratch}/days")
+    assert int(seen[0]) > 1 and spark.conf.get(key, None) == before
+    back = ndjson.read_log_table(spark, f"{scratch}/days")
+    assert back.count() == stored.count() and back.exceptAll(stored).isEmpty()
+
+
+def test_records_are_sorted_in_partitions_that_fit_in_memory(spark, stored):
+    from logloom.operators.ids import assign_ids
+    from logloom.session import setting
+
+    size = sum(int(str(x.stats().sizeInBytes())) for x in [stored._jdf.queryExecution().optimizedPlan().collectLeaves().head()])
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{size // 4}b"):
+        plan = plan_of(assign_ids(stored.drop("id")))
+    # Records take more room in memory than in Parquet, so there are more partitions than the files' size asks for.
+    counts = [int(l.rsplit("__block", 1)[1].split(",")[1].split(")")[0]) for l in plan.splitlines() if "REPARTITION_BY_NUM" in l and "__block" in l]
+    assert counts and min(counts) >= 32
