@@ -281,14 +281,47 @@ def _sort_text(r: FieldResolver, s: Sort) -> Column:
     return F.coalesce(F.concat(F.lit("0"), digits, F.lit("~" if s.desc else " ")), F.lit("1"))
 
 
+#: Pages that end by this position are found without sorting whole views.
+#: Spark cuts each task's rows to the first ones of a window only up to 1000.
+NEAR = 1000
+
+
+def _ordered_matches(logs: DataFrame, pages: list[tuple[SavedView, View]]) -> DataFrame:
+    """(id, view_id, key): for every row of the table one row for each view that it matches, with its sort key as text."""
+    parsed, r = prepare(logs, list(dict.fromkeys(n for _, v in pages for n in v.fields())))
+    matches = [
+        F.when(compile_filter(v.filter, r), F.struct(
+            F.lit(sv.view_id).cast("bigint").alias("view_id"), F.concat(F.lit(""), *[_sort_text(r, s) for s in v.sorts]).alias("key")
+        ))
+        for sv, v in pages
+    ]
+    return parsed.select("id", F.explode(F.array_compact(F.array(*matches))).alias("match")).select("id", "match.view_id", "match.key")
+
+
+def _near_positions(logs: DataFrame, pages: list[tuple[SavedView, View]]) -> DataFrame:
+    """(view_id, id, pos) of the first rows of each view; each task gives only its own first ones to the others."""
+    last = max(sv.page_offset + sv.page_size for sv, _ in pages)
+    place = F.row_number().over(Window.partitionBy("view_id").orderBy("key", "id"))
+    return _ordered_matches(logs, pages).select("view_id", "id", place.alias("pos")).where(F.col("pos") <= last)
+
+
+def _all_positions(logs: DataFrame, pages: list[tuple[SavedView, View]]) -> DataFrame:
+    """(view_id, id, pos) of all rows of each view, from one parallel sort by view and key."""
+    placed = with_position(_ordered_matches(logs, pages), [F.col("view_id"), F.col("key"), F.col("id")], "__at", keep=["view_id", "id"])
+    # One row per saved view.
+    first = placed.groupBy("view_id").agg(F.min("__at").alias("__start"))
+    return placed.join(F.broadcast(first), "view_id").select("view_id", "id", (F.col("__at") - F.col("__start") + 1).alias("pos"))
+
+
 def pages_of_views(logs: DataFrame, saved: list[SavedView]) -> DataFrame:
-    """(view_id, pos, id) of every saved view's page, from one scan and one sort.
+    """(view_id, pos, id) of every saved view's page.
 
-    Each row of the table gives one row for every view that it matches, with
-    that view's sort key as text. One parallel sort by view and key numbers
-    them all; a view's positions count from its own first row.
+    Pages near the start of their views come from one scan. Of the others, the
+    views' rows are counted first, and only views that reach their page are
+    sorted in full, all in one sort.
     """
-    pages, names = [], []
+    spark = logs.sparkSession
+    pages = []
     for sv in saved:
         try:
             view = View.of(sv.filter_text, sv.sorts)
@@ -296,23 +329,17 @@ def pages_of_views(logs: DataFrame, saved: list[SavedView]) -> DataFrame:
             continue
         if sv.page_size:
             pages.append((sv, view))
-            names += [n for n in view.fields() if n not in names]
-    if not pages:
-        return logs.sparkSession.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
-    parsed, r = prepare(logs, names)
-    matches = [
-        F.when(compile_filter(v.filter, r), F.struct(
-            F.lit(sv.view_id).cast("bigint").alias("view_id"), F.concat(F.lit(""), *[_sort_text(r, s) for s in v.sorts]).alias("key")
-        ))
-        for sv, v in pages
-    ]
-    rows = parsed.select("id", F.explode(F.array_compact(F.array(*matches))).alias("match")).select("id", "match.view_id", "match.key")
-    placed = with_position(rows, [F.col("view_id"), F.col("key"), F.col("id")], "__at", keep=["view_id", "id"])
-    # One row per saved view.
-    first = placed.groupBy("view_id").agg(F.min("__at").alias("__start"))
-    bounds = logs.sparkSession.createDataFrame(
-        [(sv.view_id, sv.page_offset, sv.page_size) for sv, _ in pages], "view_id BIGINT, __offset BIGINT, __size BIGINT"
+    near = [(sv, v) for sv, v in pages if sv.page_offset + sv.page_size <= NEAR]
+    far = [(sv, v) for sv, v in pages if sv.page_offset + sv.page_size > NEAR]
+    if far:
+        sizes = {r.number: r.n_rows for r in _compiled_counts(logs, {i: v.filter for i, (_, v) in enumerate(far)}).collect()}
+        far = [page for i, page in enumerate(far) if sizes[i] > page[0].page_offset]
+    parts = [find(logs, group) for find, group in ((_near_positions, near), (_all_positions, far)) if group]
+    if not parts:
+        return spark.createDataFrame([], "view_id BIGINT, pos BIGINT, id BIGINT")
+    bounds = spark.createDataFrame(
+        [(sv.view_id, sv.page_offset, sv.page_size) for sv, _ in [*near, *far]], "view_id BIGINT, __offset BIGINT, __size BIGINT"
     )
-    wanted = placed.join(F.broadcast(first.join(bounds, "view_id")), "view_id")
-    wanted = wanted.withColumn("pos", F.col("__at") - F.col("__start") + 1)
-    return wanted.where((F.col("pos") > F.col("__offset")) & (F.col("pos") - F.col("__offset") <= F.col("__size"))).select("view_id", "pos", "id")
+    placed = reduce(DataFrame.unionByName, parts).join(F.broadcast(bounds), "view_id")
+    inside = (F.col("pos") > F.col("__offset")) & (F.col("pos") - F.col("__offset") <= F.col("__size"))
+    return placed.where(inside).select("view_id", F.col("pos").cast("bigint").alias("pos"), "id")

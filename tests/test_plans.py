@@ -120,3 +120,19 @@ def test_records_are_sorted_in_partitions_that_fit_in_memory(spark, stored):
     # Records take more room in memory than in Parquet, so there are more partitions than the files' size asks for.
     counts = [int(l.rsplit("__block", 1)[1].split(",")[1].split(")")[0]) for l in plan.splitlines() if "REPARTITION_BY_NUM" in l and "__block" in l]
     assert counts and min(counts) >= 32
+
+
+def test_pages_near_the_start_move_only_first_rows(spark, stored):
+    from logloom.operators import views
+
+    saved = [
+        views.SavedView(i, f"v{i}", '{"op": "ne", "field": "level", "value": "debug"}', (("message", desc),), offset, 20)
+        for i, (offset, desc) in enumerate([(0, False), (100, True), (1_100, True), (10**9, False)])
+    ]
+    assert "WindowGroupLimit" in plan_of(views.pages_of_views(stored, saved))
+    got = sorted(tuple(r) for r in views.pages_of_views(stored, saved).collect())
+    expected = []
+    for sv in saved:
+        page = views.get_page(stored, views.View.of(sv.filter_text, sv.sorts), sv.page_offset, sv.page_size)
+        expected += [(sv.view_id, r.pos, r.id) for r in page.collect()]
+    assert len(got) == 40 + 20 * (stored.where("level != 'debug'").count() > 1_120) and got == sorted(expected)
