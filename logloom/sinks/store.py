@@ -20,7 +20,7 @@ from ..operators.fields import LayoutColumn, layout_promotions
 from ..operators.ids import assign_ids
 from ..session import configure
 from ..sources.json_array import array_file_elements
-from ..sources.ndjson import LOG_COLUMNS, LOG_SCHEMA, QUARANTINE_SCHEMA, FieldMapping, classify_lines, write_by_day
+from ..sources.ndjson import LOG_COLUMNS, LOG_SCHEMA, QUARANTINE_SCHEMA, FieldMapping, classify_lines, store_classified, write_by_day
 from .tables import list_names, read_small_text, touch
 
 _DATED = [*LOG_COLUMNS, "log_date"]
@@ -61,17 +61,13 @@ class LogStore:
         records = lines.select("path", "line_no", "line", F.lit(0).alias("kind")).unionByName(
             elements.where("reason is null").select("path", "line_no", F.col("element").alias("line"), F.lit(1).alias("kind"))
         )
-        parsed = classify_lines(records, mappings, keep=("kind",)).withColumns(
-            {"valid": F.col("reason").isNull(), "line": F.when(F.col("reason").isNotNull(), F.col("line"))}
-        )
-        parsed.write.partitionBy("valid").parquet(f"{folder}/parsed")
-        parsed = self.spark.read.schema(parsed.schema).parquet(f"{folder}/parsed")
+        parsed = store_classified(classify_lines(records, mappings, keep=("kind",)), f"{folder}/parsed")
 
-        bad = parsed.where("not valid").select(F.col("source").alias("path"), "line_no", "reason", "line").unionByName(
+        bad = parsed.where("reason is not null").select(F.col("source").alias("path"), "line_no", "reason", "line").unionByName(
             elements.where("reason is not null").withColumnRenamed("element", "line")
         )
         bad.write.parquet(f"{folder}/quarantine")
-        placed = parsed.where("valid").withColumn("__place", F.col("line_no") * 2 + F.col("kind"))
+        placed = parsed.where("reason is null").withColumn("__place", F.col("line_no") * 2 + F.col("kind"))
         numbered = assign_ids(placed, line_no="__place")
         found, fields = with_json_fields(numbered, promoted)
         write_by_day(found.select(*LOG_COLUMNS, *[fields.text(p).alias(p) for p in promoted]), f"{folder}/logs")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import as_timestamp_literal
-from ..sources.ndjson import LOG_SCHEMA, classify_lines, number_valid, read_field_mappings
+from ..session import new_work_dir
+from ..sources.ndjson import LOG_SCHEMA, classify_lines, number_valid, read_field_mappings, store_classified
 from .tables import BatchTable, list_names, read_small_text, touch
 
 
@@ -107,13 +107,10 @@ class IncrementalLogTable:
         top = current.agg(F.max("id")).collect()[0][0] or 0
         mappings = read_field_mappings(field_mappings)
         fresh = lines.join(new_files, "path", "left_semi")
-        classified = classify_lines(fresh, mappings).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            numbered = number_valid(classified, start=int(top))
-            batch = uuid.uuid4().hex[:12]
-            # Rows first, then the file list; a batch counts only when both are committed.
-            self.rows.write(numbered, batch)
-            self.files.write(new_files, batch)
-        finally:
-            classified.unpersist()
+        classified = store_classified(classify_lines(fresh, mappings), new_work_dir(self.spark, "parsed"))
+        numbered = number_valid(classified, start=int(top))
+        batch = uuid.uuid4().hex[:12]
+        # Rows first, then the file list; a batch counts only when both are committed.
+        self.rows.write(numbered, batch)
+        self.files.write(new_files, batch)
         return new_paths

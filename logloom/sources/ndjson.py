@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from ..functions.json import record_kind_checks, variant_text
 from ..functions.time import parse_rfc3339
 from ..operators.ids import assign_ids, block_of, partition_count
-from ..session import configure, setting
+from ..session import configure, new_work_dir, setting
 
 LOG_COLUMNS = ["id", "source", "line_no", "timestamp", "level", "message", "raw"]
 
@@ -232,6 +231,18 @@ def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[s
     )
 
 
+def store_classified(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified lines to ``path`` and open them, so that several steps use one parse.
+
+    Files take a fraction of the memory that a cache of whole records does, which
+    later steps need for their rows, and a step reads only the columns it uses. The
+    text of a valid line is in ``raw``; ``line`` is kept for rejected lines alone.
+    """
+    kept = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    kept.write.parquet(path)
+    return classified.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def partition_by_block(rows: DataFrame, path: str = "source") -> DataFrame:
     """Hash-partition rows on (path, block of line numbers), adding ``__block``.
 
@@ -294,17 +305,13 @@ def ingest_log_lines(
     if lines.limit(1).count() == 0:
         raise ValueError("no input lines: nothing to ingest")
     mappings = read_field_mappings(field_mappings)
-    classified = classify_lines(lines.select("path", "line_no", "line"), mappings)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            classified.where(F.col("reason").isNotNull())
-            .select(F.col("source").alias("path"), "line_no", "reason", "line")
-            .write.mode(mode).parquet(quarantine_path)
-        )
-        write_by_day(number_valid(classified), table_path, mode)
-    finally:
-        classified.unpersist()
+    classified = store_classified(classify_lines(lines.select("path", "line_no", "line"), mappings), new_work_dir(spark, "parsed"))
+    (
+        classified.where(F.col("reason").isNotNull())
+        .select(F.col("source").alias("path"), "line_no", "reason", "line")
+        .write.mode(mode).parquet(quarantine_path)
+    )
+    write_by_day(number_valid(classified), table_path, mode)
     return IngestResult(
         logs=read_log_table(spark, table_path),
         quarantine=spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path),

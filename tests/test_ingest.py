@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +115,38 @@ def test_text_files_get_line_numbers(spark, scratch):
         fh.write('{"msg":"a"}\r\n\n{"msg":"b"}\nlast')
     got = sorted((r.line_no, r.line) for r in ndjson.read_ndjson_files(spark, path).collect())
     assert got == [(1, '{"msg":"a"}\r'), (2, ""), (3, '{"msg":"b"}'), (4, "last")]
+
+
+def test_no_records_are_cached_while_the_table_is_written(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("/logs/a/1", 1, '{"msg":"line"}'), ("/logs/a/1", 2, "junk")], "path STRING, line_no BIGINT, line STRING")
+    cached, write = [], ndjson.write_by_day
+
+    def held():
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    def watched(*args):
+        cached.append(held() - before)
+        write(*args)
+
+    before = held()
+    monkeypatch.setattr(ndjson, "write_by_day", watched)
+    result = ndjson.ingest_log_lines(spark, lines, f"{scratch}/l", f"{scratch}/q")
+    assert cached == [set()]
+    assert [(r.id, r.message) for r in result.logs.collect()] == [(1, "line")]
+    assert [(r.line_no, r.line) for r in result.quarantine.collect()] == [(2, "junk")]
+
+
+def test_no_task_reads_much_packed_text(spark, scratch):
+    # Random bytes, made up for the test: 120 row groups of 1 MB.
+    table = pa.table({"data": [os.urandom(1 << 20) for _ in range(120)]})
+    pq.write_table(table, f"{scratch}/noise.parquet", row_group_size=1)
+    configure(spark)
+    assert spark.read.parquet(f"{scratch}/noise.parquet").rdd.getNumPartitions() >= 7
+
+
+def test_one_long_file_is_numbered_by_several_tasks(spark):
+    configure(spark)
+    lines = spark.range(1, 200_001).select(F.lit("/logs/a/1").alias("source"), F.col("id").alias("line_no"))
+    numbered = assign_ids(lines).withColumn("task", F.spark_partition_id())
+    assert numbered.where("id != line_no").isEmpty()
+    assert numbered.select("task").distinct().count() > 1
