@@ -3,7 +3,7 @@
 Every job calls :func:`configure` first. The settings it pins are ones the
 log semantics depend on: timestamps are read and written as UTC wall-clock
 values, and JSON records with duplicate keys keep the last value instead of
-being rejected.
+being rejected. It also keeps the rows of one task small enough for its memory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ _SETTINGS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Log text takes about ten times as much memory as in Parquet. A task that reads
+    # Spark's usual 128 MB would have over 1 GB of rows to shuffle, and spill them.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 _RUN_ID = uuid.uuid4().hex[:12]
