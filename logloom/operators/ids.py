@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 20
+#: Lines in a block; whole records of so many are sorted in a task's memory.
+DEFAULT_BLOCK_SIZE = 1 << 16
 
 PARQUET_PACKING = 8
 
