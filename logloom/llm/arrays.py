@@ -57,6 +57,11 @@ def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return (_LOWER[data] if lower else data), offsets - offsets[0]
 
 
+def word_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes of all words, one word right after the other."""
+    return data[~_SPACE[data]]
+
+
 class Words:
     """The words of several texts.
 

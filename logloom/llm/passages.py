@@ -34,7 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import Words, bucket_count, mix, sequences, slices, text_bytes
+from logloom.llm.arrays import Words, bucket_count, mix, sequences, slices, text_bytes, word_bytes
 
 #: Words in the runs whose smallest hash is a window's minimiser.
 MINIMISER_WORDS = 5
@@ -89,9 +89,9 @@ def _pack(window: int, buckets: int, key: str, column: str):
             solid = np.ones(at[-1], bool)
             solid[at[1:] - 1] = False
             joined = np.full(at[-1], 32, np.uint8)
-            inside = np.repeat(words.starts - at[:-1], sizes) + np.arange(at[-1])
-            joined[solid] = data[inside[solid]]
+            joined[solid] = word_bytes(data)
             line = joined.tobytes()
+            del joined, solid
             docs, versions = (batch[n].to_numpy(zero_copy_only=False)[text] for n in (key, "__version"))
             starts = begins - words.first[text]
             spans = list(zip(at[begins].tolist(), (at[ends] - 1).tolist(), strict=True))

@@ -8,14 +8,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.llm import similar
+from logloom.llm import passages, similar
 from logloom.llm.contamination import find_contamination
 from logloom.llm.credentials import find_credentials
 from logloom.llm.katz import MOST, Discounts, score_texts
@@ -133,6 +135,22 @@ def _line_results(spark, rows: dict[int, str | None]) -> dict:
     return {r.doc_id: (r.n_removed, r.n_runs, r.kept_text) for r in found}
 
 
+def test_packing_windows_takes_little_more_than_the_text():
+    # Words and texts are made up for the test.
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(8_000)]
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        for _ in passages._pack(20, 64, "doc_id", "text")(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 22 * sum(map(len, texts))
+
+
 def test_repeated_lines(spark, texts):
     assert _line_results(spark, texts) == _without_repeated_lines(texts)
 
