@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.ndjson import FieldMapping, classify_lines, clean_line
+from ..session import new_work_dir
+from ..sources.ndjson import FieldMapping, classify_lines, clean_line, store_classified
 from .ids import DEFAULT_BLOCK_SIZE, assign_ids, block_of, partition_count
 from .reports import is_error
 from .views import with_position
@@ -20,24 +21,26 @@ def merge_timeline(lines: DataFrame, mappings: list[FieldMapping], block_size: i
     come last. Times are carried within blocks of a file's lines and then from
     block to block, so a huge file is spread over many tasks.
     """
-    own = classify_lines(lines.select("path", "line_no", "line"), mappings)
-    own = own.select("source", "line_no", "timestamp", clean_line(F.col("line")).alias("text"), block_of("line_no", block_size).alias("__block"))
+    parsed = classify_lines(lines.select("path", "line_no", "line"), mappings).select("source", "line_no", "timestamp", "raw", "reason", "line")
+    # Read several times below: for the blocks, for the bounds of the sort, and for the lines.
+    own = store_classified(parsed, new_work_dir(lines.sparkSession, "parsed"))
+    text = F.coalesce("raw", clean_line(F.col("line")))
+    own = own.select("source", "line_no", "timestamp", text.alias("text"), block_of("line_no", block_size).alias("__block"))
     rows = own.repartition(partition_count(lines), "source", "__block")
-    inside = Window.partitionBy("source", "__block").orderBy("line_no")
-    carried = rows.withColumns({
-        "__before": F.last("timestamp", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "__after": F.first("timestamp", ignorenulls=True).over(inside.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-    })
+    inside = Window.partitionBy("source", "__block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.withColumn("__before", F.last("timestamp", ignorenulls=True).over(inside))
     timed = F.when(F.col("timestamp").isNotNull(), F.col("line_no"))
     blocks = rows.groupBy("source", "__block").agg(F.min_by("timestamp", timed).alias("first"), F.max_by("timestamp", timed).alias("last"))
-    # One row per block of lines.
+    # One row per block of lines. Spark adds up frames that shrink anew for each row, so what comes later is looked at backwards.
     order = Window.partitionBy("source").orderBy("__block")
+    backwards = Window.partitionBy("source").orderBy(F.desc("__block"))
     blocks = blocks.select(
         "source", "__block", F.last("last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
-        F.first("first", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
+        # A line without a time before it in its block comes before the block's first time.
+        F.last("first", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__later"),
     )
     found = carried.join(blocks, ["source", "__block"]).select(
-        "source", "line_no", F.coalesce("timestamp", "__before", "__earlier", "__after", "__later").alias("time"),
+        "source", "line_no", F.coalesce("timestamp", "__before", "__earlier", "__later").alias("time"),
         F.col("timestamp").isNull().alias("inherited"), "text",
     )
     placed = with_position(found, [F.col("time").asc_nulls_last(), F.col("source"), F.col("line_no")])
