@@ -165,6 +165,15 @@ def chosen_keys(service: Column, mappings: list[FieldMapping]) -> dict[str, Colu
     return out
 
 
+def log_frame_parsed_once(lines: DataFrame, mappings: list[FieldMapping]) -> DataFrame:
+    """The log table of lines that are already spread over the cluster, parsed into files once.
+
+    Numbering reads the parsed lines twice; a lazy parse, and all that leads to ``lines``, would run as often.
+    """
+    parsed = classify_lines(lines.select("path", "line_no", "line"), mappings, dealt=True)
+    return number_valid(store_classified(parsed, new_work_dir(lines.sparkSession, "parsed")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that arrives in fewer partitions than the cluster has cores.
 
@@ -180,14 +189,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_lines(lines: DataFrame, mappings: list[FieldMapping], keep: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
     """Parse each non-blank line once and classify it.
 
     Output: source, line_no, timestamp, level, message, raw, reason, line,
     then the ``keep`` columns. ``reason`` is NULL for valid object lines,
-    else ``not_json``, ``trailing_text`` or ``not_object``.
+    else ``not_json``, ``trailing_text`` or ``not_object``. Lines that come from
+    a join are ``dealt`` already; counting their partitions would run the join.
     """
-    source = lines if keep else spread(lines)
+    source = lines if keep or dealt else spread(lines)
     cleaned = source.select(
         F.col("path").alias("source"),
         F.col("line_no"),
@@ -349,7 +359,8 @@ def number_split_lines(tagged: DataFrame) -> DataFrame:
     Each split's rows are contiguous in one partition and in file order, so
     a line's position in its split is its id minus the split's first id. A
     running sum of split counts per file gives each split's first line
-    number; the split table has one row per file split.
+    number. The split table has one row per file split, so it is sent to the
+    lines; a split holds megabytes of them, and no line has to be shuffled.
     """
     splits = tagged.groupBy("path", "__split").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__m0")
@@ -361,7 +372,7 @@ def number_split_lines(tagged: DataFrame) -> DataFrame:
         "path", "__split", "__m0",
         (F.sum("__n").over(per_file) - F.col("__n")).alias("__before"),
     )
-    return tagged.join(splits, ["path", "__split"]).select(
+    return tagged.join(F.broadcast(splits), ["path", "__split"]).select(
         "path",
         (F.col("__before") + F.col("__m") - F.col("__m0") + 1).alias("line_no"),
         "line",

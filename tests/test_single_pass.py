@@ -20,7 +20,7 @@ LINES = [("/logs/a/1.log", 1, '{"ts":"2025-03-01T00:00:00Z","level":"info","msg"
 SCHEMA = "path string, line_no bigint, line string"
 
 
-@pytest.mark.parametrize("job", [merge_timeline])
+@pytest.mark.parametrize("job", [merge_timeline, ndjson.log_frame_parsed_once])
 def test_lines_are_read_once(spark, job):
     configure(spark)
     read = spark.sparkContext.accumulator(0)
