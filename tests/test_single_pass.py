@@ -33,3 +33,19 @@ def test_lines_are_read_once(spark, job):
     lines = spark.createDataFrame(LINES, SCHEMA).repartition(4).mapInArrow(count, SCHEMA)
     assert job(lines, []).count() == (3 if job is merge_timeline else 2)
     assert read.value == 3
+
+
+def test_a_batch_that_stops_leaves_no_rejected_lines(spark, scratch):
+    configure(spark)
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    table = follow.FollowedLogTable(spark, f"{scratch}/t")
+
+    def stop(batch_id):
+        raise RuntimeError("stopped inside a batch write")
+
+    with pytest.raises(RuntimeError):
+        table.write_batch(lines, 0, [], on_written=stop)
+    assert (table.stored().count(), table.quarantine().count()) == (0, 0)
+    table.write_batch(lines, 0, [], promote=("msg",))
+    assert [(r.line_no, r.batch) for r in table.stored().orderBy("line_no").collect()] == [(1, 0), (3, 0)]
+    assert [tuple(r) for r in table.quarantine().collect()] == [("/logs/a/1.log", 2, "not_json", "no record")]
