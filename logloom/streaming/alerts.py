@@ -95,8 +95,9 @@ def rule_hits(logs: DataFrame, rules: list[AlertRule]) -> DataFrame:
                 ),
             )
         )
-    hits = F.filter(F.array(*entries), lambda x: x.isNotNull())
-    return parsed.select(F.explode(hits).alias("h")).select("h.*")
+    # Rules that do not match are dropped behind the explode: a filter inside the array, or one that Spark derives
+    # from a plain explode, would evaluate all rules again for every line, and without generated code.
+    return parsed.select(F.explode_outer(F.array(*entries)).alias("h")).where("h is not null").select("h.*")
 
 
 def closing_counts(stream: DataFrame, logs: DataFrame, rules: list[AlertRule], lateness: dt.timedelta, arrival: str) -> DataFrame:

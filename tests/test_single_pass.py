@@ -49,3 +49,11 @@ def test_a_batch_that_stops_leaves_no_rejected_lines(spark, scratch):
     table.write_batch(lines, 0, [], promote=("msg",))
     assert [(r.line_no, r.batch) for r in table.stored().orderBy("line_no").collect()] == [(1, 0), (3, 0)]
     assert [tuple(r) for r in table.quarantine().collect()] == [("/logs/a/1.log", 2, "not_json", "no record")]
+
+
+def test_rules_are_evaluated_once_for_each_line(spark):
+    configure(spark)
+    logs = ndjson.build_log_frame(spark.createDataFrame(LINES, SCHEMA), [])
+    hits = alerts.rule_hits(logs, [alerts.AlertRule(1, "one level", Eq("level", "error"), 5, 1, ())])
+    assert hits.count() == 1
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("= error") == 1
