@@ -57,3 +57,11 @@ def test_rules_are_evaluated_once_for_each_line(spark):
     hits = alerts.rule_hits(logs, [alerts.AlertRule(1, "one level", Eq("level", "error"), 5, 1, ())])
     assert hits.count() == 1
     assert hits._jdf.queryExecution().optimizedPlan().toString().count("= error") == 1
+
+
+def test_compressed_json_reads_back(spark, scratch):
+    configure(spark)
+    logs = ndjson.build_log_frame(spark.createDataFrame(LINES, SCHEMA), [])
+    back = files.export_json(logs, f"{scratch}/json", compression="gzip")
+    assert sorted(back.collect()) == sorted(logs.collect())
+    assert glob.glob(f"{scratch}/json/*.json.gz") and back.where(F.col("id").isNull()).isEmpty()
